@@ -30,3 +30,20 @@ def clamp(x: Column, lo: float, hi: float) -> Column:
     """Hold ``x`` in [lo, hi]; null and NaN stay null instead of becoming a bound."""
     return (F.when(x.isNull() | F.isnan(x), F.lit(None).cast("double"))
             .otherwise(F.greatest(F.lit(float(lo)), F.least(F.lit(float(hi)), x))))
+
+
+def mean_half_up_1dp(x: Column, scale: int) -> Column:
+    """Aggregate: mean of a decimal column with ``scale`` places, rounded to one place
+    half away from zero, exactly (integer arithmetic on the unscaled sum).
+
+    With p = sum of unscaled values and q = count * 10**(scale - 1), the mean
+    times ten is p / q; rounding half away from zero is sign(p) * ((2|p| + q) div 2q).
+    """
+    unscaled = (x * F.lit(10 ** scale)).cast("long")
+    p = F.sum(unscaled)
+    q = F.count(x).cast("long") * F.lit(10 ** (scale - 1)) if scale >= 1 else F.count(x).cast("long")
+    if scale < 1:
+        p = p * F.lit(10)
+    r = F.signum(p).cast("long") * F.call_function("div", F.abs(p) * F.lit(2) + q, q * F.lit(2))
+    r = F.when(q > 0, r)
+    return (r.cast("decimal(18,0)") / F.lit(10)).cast("decimal(10,1)")

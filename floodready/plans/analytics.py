@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodready.functions.cities import city_key
-from floodready.functions.numbers import round_half_up
-from floodready.plans.common import DEFAULT_AS_OF, FIVE_YEARS_SECONDS, seconds, ts, write_table
+from floodready.functions.numbers import mean_half_up_1dp
+from floodready.plans.common import resolve_output, DEFAULT_AS_OF, FIVE_YEARS_SECONDS, seconds, ts, write_table
 from floodready.plans.feeds import city_flood_history
 from floodready.plans.live import live_ranking
-from floodready.plans.wards import latest_snapshot
+from floodready.plans.wards import LATEST_SNAPSHOT_SQL, latest_snapshot
 from floodready.sources.tables import Tables
 
 RED, WATCH, SAFE = "RED_ALERT", "WATCH_ZONE", "SAFE_ZONE"
@@ -25,9 +25,9 @@ def _count_if(cond) -> "F.Column":
     return F.count(F.when(cond, F.lit(1))).cast("long")
 
 
-def _avg_1dp(c, precision: int = 10) -> "F.Column":
-    """Mean over exact decimals, rounded to 1 place half away from zero."""
-    return round_half_up(F.avg(c.cast("decimal(18,2)")), 1, precision)
+def _avg_1dp(c) -> "F.Column":
+    """Mean over exact decimals (2 places), rounded to 1 place half away from zero."""
+    return mean_half_up_1dp(c.cast("decimal(18,2)"), 2)
 
 
 def platform_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -182,6 +182,7 @@ def parse_rainfall_sheet(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def scan_rainfall_csv(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    quarantine = resolve_output(spark, quarantine, "rainfall_sheet_rejected")
     parsed, bad = parse_rainfall_sheet(Tables(spark, base).rainfall_monthly_raw)
     if quarantine:
         write_table(bad, quarantine)
@@ -199,3 +200,91 @@ def peak_rainfall(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     parsed, _ = parse_rainfall_sheet(t.rainfall_monthly_raw)
     return city_peak_rainfall(parsed, t.cities)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+def _sql_mean_1dp(expr: str) -> str:
+    """DuckDB: exact mean of a 2-place value rounded half away from zero to 1 place."""
+    p = f"sum(CAST(({expr}) * 100 AS BIGINT))"
+    q = f"(count({expr}) * 10)"
+    return f"CAST(CAST(sign({p}) * ((2 * abs({p}) + {q}) // (2 * {q})) AS DECIMAL(18,0)) * 0.1 AS DECIMAL(10,1))"
+
+
+PLATFORM_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS total_wards, count(DISTINCT city)::BIGINT AS cities,
+  count(*) FILTER (WHERE risk_class = 'RED_ALERT')::BIGINT AS red_alert,
+  count(*) FILTER (WHERE risk_class = 'WATCH_ZONE')::BIGINT AS watch_zone,
+  count(*) FILTER (WHERE risk_class = 'SAFE_ZONE')::BIGINT AS safe_zone,
+  {_sql_mean_1dp("score")} AS avg_readiness_score,
+  max(rainfall_mm) AS peak_rainfall_mm,
+  count(*) FILTER (WHERE drainage_pct < 30)::BIGINT AS drainage_alerts,
+  sum(population)::BIGINT AS total_population
+FROM ({LATEST_SNAPSHOT_SQL})
+"""
+
+CITY_FLOOD_SUMMARY_SQL = f"""
+WITH g AS (
+  SELECT city, count(*)::BIGINT AS total_wards,
+    count(*) FILTER (WHERE risk_class = 'RED_ALERT')::BIGINT AS red_alert,
+    count(*) FILTER (WHERE risk_class = 'WATCH_ZONE')::BIGINT AS watch_zone,
+    count(*) FILTER (WHERE risk_class = 'SAFE_ZONE')::BIGINT AS safe_zone,
+    {_sql_mean_1dp("score")} AS avg_readiness_score,
+    {_sql_mean_1dp("rainfall_mm")} AS avg_rainfall_mm,
+    max(score) AS max_score, min(score) AS min_score
+  FROM ({LATEST_SNAPSHOT_SQL}) GROUP BY city)
+SELECT *, row_number() OVER (ORDER BY avg_readiness_score NULLS LAST, city NULLS LAST)::BIGINT AS order_rank FROM g
+"""
+
+LIST_CITIES_SQL = f"""
+SELECT c.id AS city_id, c.name, c.state, c.population, count(l.id)::BIGINT AS wards,
+  count(*) FILTER (WHERE l.risk_class = 'RED_ALERT')::BIGINT AS red_alert,
+  {_sql_mean_1dp("l.score")} AS avg_score,
+  {_sql_mean_1dp("l.rainfall_mm")} AS avg_rainfall_mm
+FROM cities c LEFT JOIN ({LATEST_SNAPSHOT_SQL}) l ON l.city = c.name
+GROUP BY c.id, c.name, c.state, c.population
+"""
+
+MONTHLY_RAINFALL_SQL = """
+WITH o AS (SELECT DISTINCT ON (id) id, station_id, observed_at, rainfall_mm FROM rainfall_observations),
+g AS (SELECT s.city, month(o.observed_at) AS m, sum(o.rainfall_mm) AS t
+      FROM o JOIN rainfall_stations s ON o.station_id = s.id WHERE s.city IS NOT NULL GROUP BY 1, 2)
+SELECT city, [""" + ", ".join(
+    f"CAST(coalesce(round(max(t) FILTER (WHERE m = {m}), 2), 0) AS DOUBLE)" for m in range(1, 13)) + """] AS monthly_mm
+FROM g GROUP BY city
+"""
+
+WARD_FLOOD_COUNTS_SQL = """
+SELECT ward_id, count(*)::BIGINT AS events_5yr FROM flood_events
+WHERE ward_id IS NOT NULL
+  AND CAST(event_date AS TIMESTAMP) >= TIMESTAMP '2026-07-01 00:00:00' - to_seconds(157788000)
+  AND CAST(event_date AS TIMESTAMP) <= TIMESTAMP '2026-07-01 00:00:00'
+GROUP BY ward_id
+"""
+
+STATION_DAILY_RAINFALL_SQL = """
+WITH o AS (SELECT DISTINCT ON (id) * FROM rainfall_observations),
+s AS (SELECT id, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city FROM rainfall_stations)
+SELECT s.city, CAST(o.observed_at + INTERVAL 330 MINUTE AS DATE) AS day,
+       CAST(sum(o.rainfall_mm) AS DECIMAL(18,2)) AS rainfall_mm, count(*)::BIGINT AS readings
+FROM o JOIN s ON o.station_id = s.id
+WHERE o.rainfall_mm >= 0 AND s.city IS NOT NULL
+GROUP BY 1, 2
+"""
+
+RAINFALL_SHEET_SQL = """
+SELECT CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, city, TRY_CAST(rainfall_mm AS DOUBLE) AS rainfall_mm,
+       stations, CAST(month(try_strptime(date, '%Y-%m-%d')) AS INTEGER) AS month,
+       CAST(year(try_strptime(date, '%Y-%m-%d')) AS INTEGER) AS year
+FROM rainfall_monthly_raw
+WHERE regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+  AND regexp_full_match(rainfall_mm, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)')
+"""
+
+PEAK_RAINFALL_SQL = f"""
+WITH s AS (SELECT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city, max(rainfall_mm) AS peak
+           FROM ({RAINFALL_SHEET_SQL}) WHERE city IS NOT NULL GROUP BY 1),
+c AS (SELECT DISTINCT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS city FROM cities)
+SELECT coalesce(c.city, s.city) AS city, coalesce(s.peak, 180e0) AS peak_rainfall_mm
+FROM c FULL JOIN s ON c.city = s.city
+"""

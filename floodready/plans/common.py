@@ -24,6 +24,16 @@ def seconds(n: int) -> Column:
     return F.expr(f"INTERVAL {int(n)} SECONDS")
 
 
+def resolve_output(spark, output, name: str):
+    """Where a job writes: ``False`` for nowhere, ``None`` for the session warehouse, else the path given."""
+    if output is False:
+        return None
+    if output is None:
+        from floodready.session import warehouse_path
+        return warehouse_path(spark, name)
+    return output
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     w = df.write.mode(mode)
     if partition_by:

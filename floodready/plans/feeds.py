@@ -16,7 +16,7 @@ from floodready.functions.cities import baseline_drainage, baseline_rain, city_k
 from floodready.functions.geo import lines_length_m
 from floodready.functions.numbers import clamp, round_half_even
 from floodready.functions.scoring import band_elevation, low_lying_pct
-from floodready.plans.common import (DEFAULT_AS_OF, ELEVATION_TTL_SECONDS, FEED_TTL_SECONDS,
+from floodready.plans.common import (resolve_output, DEFAULT_AS_OF, ELEVATION_TTL_SECONDS, FEED_TTL_SECONDS,
                                      FIVE_YEARS_SECONDS, seconds, ts, write_table)
 from floodready.sources import feeds as fp
 from floodready.sources.tables import Tables
@@ -54,6 +54,7 @@ def city_weather(feeds: DataFrame, cities: DataFrame, as_of=DEFAULT_AS_OF) -> Da
 
 def refresh_city_weather(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     """City weather snapshot; written to ``output`` when given."""
+    output = resolve_output(spark, output, "city_weather")
     t = Tables(spark, base)
     df = city_weather(t.feed_payloads, t.cities, as_of)
     if output:
@@ -64,6 +65,7 @@ def refresh_city_weather(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, ou
 
 def parse_forecast(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Every landed weather payload parsed; unparseable ones go to ``quarantine`` when given."""
+    quarantine = resolve_output(spark, quarantine, "weather_payloads_rejected")
     t = Tables(spark, base)
     if quarantine:
         write_table(fp.unparseable(t.feed_payloads, "weather"), quarantine)
@@ -298,3 +300,26 @@ def baseline_tables(spark: SparkSession, base: str) -> DataFrame:
     return c.select("city", baseline_rain(F.col("city")).alias("rain_mm"),
                     baseline_drainage(F.col("city")).alias("drainage_score"),
                     baseline_flood_count(F.col("city")).alias("flood_count"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+ELEVATION_BAND_FALLBACK_SQL = """
+SELECT id AS ward_id,
+  CASE WHEN centroid.lat BETWEEN 12.5 AND 13.5 THEN 6e0 WHEN centroid.lat BETWEEN 18.4 AND 18.7 THEN 550e0
+       WHEN centroid.lat BETWEEN 19.0 AND 19.3 THEN 10e0 WHEN centroid.lat BETWEEN 22.4 AND 22.7 THEN 7e0
+       WHEN centroid.lat BETWEEN 28.5 AND 29.0 THEN 210e0 ELSE 50e0 END AS elevation_m
+FROM wards WHERE centroid IS NOT NULL
+"""
+
+BASELINE_TABLES_SQL = """
+WITH c AS (SELECT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS city FROM cities)
+SELECT city,
+  CASE city WHEN 'mumbai' THEN 168e0 WHEN 'pune' THEN 112e0 WHEN 'delhi' THEN 72e0
+            WHEN 'chennai' THEN 145e0 WHEN 'kolkata' THEN 158e0 ELSE 150e0 END AS rain_mm,
+  CASE city WHEN 'mumbai' THEN 28e0 WHEN 'pune' THEN 56e0 WHEN 'delhi' THEN 34e0
+            WHEN 'chennai' THEN 24e0 WHEN 'kolkata' THEN 30e0 ELSE 35e0 END AS drainage_score,
+  CASE city WHEN 'mumbai' THEN 4 WHEN 'pune' THEN 2 WHEN 'delhi' THEN 3
+            WHEN 'chennai' THEN 5 WHEN 'kolkata' THEN 4 ELSE 0 END AS flood_count
+FROM c
+"""

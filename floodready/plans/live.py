@@ -25,7 +25,7 @@ from floodready.functions.scoring import (class_colour, composite_risk, readines
                                           risk_components, score_from_composite)
 from floodready.operators.latest import newest_per_key, newest_with_ties
 from floodready.operators.ordering import with_position
-from floodready.plans.common import DEFAULT_AS_OF, FEED_TTL_SECONDS, seconds, ts, write_table
+from floodready.plans.common import resolve_output, DEFAULT_AS_OF, FEED_TTL_SECONDS, seconds, ts, write_table
 from floodready.plans.feeds import city_drainage, city_weather
 from floodready.plans.wards import latest_snapshot
 from floodready.sources.tables import Tables
@@ -194,6 +194,7 @@ def alert_message(severity, name, city, score, rainfall_mm) -> "F.Column":
 
 def generate_auto_alerts(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     """Numbered CRITICAL/WARNING alerts from the live ranking; appended to ``output`` when given."""
+    output = resolve_output(spark, output, "auto_alerts")
     r = live_ranking(Tables(spark, base), as_of)
     kept = r.where(F.col("risk_class").isin("RED_ALERT", "WATCH_ZONE"))
     sev = F.when(F.col("risk_class") == "RED_ALERT", F.lit("CRITICAL")).otherwise(F.lit("WARNING"))
@@ -257,6 +258,7 @@ def _apply_generator(df: DataFrame, generator, model_name: str) -> DataFrame:
 def generate_ward_reports(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, generator=None,
                           model_name: str = "caller-generator", output: str | None = None) -> DataFrame:
     """One readiness report per ranked ward; the template stands in when the generator fails."""
+    output = resolve_output(spark, output, "ai_reports")
     t = Tables(spark, base)
     r = live_ranking(t, as_of)
     first = newest_per_key(r.select("ward_id", (-F.col("rank")).alias("neg_rank"), "score_id", "name", "city",
@@ -310,6 +312,8 @@ def append_score_history(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, ou
     the same ``as_of`` replace its own rows only.  Rows with a null input go to
     ``quarantine``.
     """
+    output = resolve_output(spark, output, "score_history")
+    quarantine = resolve_output(spark, quarantine, "score_history_quarantine")
     t = Tables(spark, base)
     rows = rescored_history(t.wards, t.flood_scores, as_of)
     complete = F.col("score").isNotNull()
@@ -344,3 +348,38 @@ def risk_class_job(spark: SparkSession, base: str) -> DataFrame:
     score = readiness_score(*[F.col(c) for c in SCORE_INPUTS])
     return s.select("id", score.alias("score")).select(
         "id", "score", risk_class("score").alias("risk_class"), class_colour(risk_class("score")).alias("colour"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+RISK_COMPONENTS_SQL = """
+SELECT id,
+  CASE WHEN rainfall_mm IS NULL THEN NULL
+       ELSE greatest(0e0, least(1e0, (CAST(rainfall_mm AS DOUBLE) - 50e0) / 300e0)) END AS rain,
+  CASE WHEN elevation_m IS NULL THEN NULL
+       ELSE greatest(0e0, least(1e0, 1e0 - (CAST(elevation_m AS DOUBLE) - 2e0) / 698e0)) END AS elev,
+  CASE WHEN drainage_pct IS NULL THEN NULL
+       ELSE greatest(0e0, least(1e0, 1e0 - (CAST(drainage_pct AS DOUBLE) - 10e0) / 80e0)) END AS drain,
+  CASE WHEN flood_events_5yr IS NULL THEN NULL
+       ELSE greatest(0e0, least(1e0, CAST(flood_events_5yr AS DOUBLE) / 8e0)) END AS hist
+FROM flood_scores
+"""
+
+READINESS_SCORE_SQL = f"""
+WITH c AS ({RISK_COMPONENTS_SQL}),
+k AS (SELECT id, ((rain * 0.4e0 + elev * 0.3e0) + drain * 0.2e0) + hist * 0.1e0 AS composite FROM c)
+SELECT id, composite,
+  CASE WHEN composite IS NULL THEN NULL
+       ELSE CAST(greatest(5e0, least(95e0, round_even((1e0 - composite) * 100e0, 0))) AS INTEGER) END AS score
+FROM k
+"""
+
+RISK_CLASS_SQL = f"""
+WITH s AS ({READINESS_SCORE_SQL}),
+r AS (SELECT id, score, CASE WHEN score IS NULL THEN NULL WHEN score <= 40 THEN 'RED_ALERT'
+                             WHEN score <= 70 THEN 'WATCH_ZONE' ELSE 'SAFE_ZONE' END AS risk_class FROM s)
+SELECT id, score, risk_class,
+  CASE risk_class WHEN 'RED_ALERT' THEN '#ff453a' WHEN 'WATCH_ZONE' THEN '#ff9f0a'
+                  WHEN 'SAFE_ZONE' THEN '#32d74b' END AS colour
+FROM r
+"""

@@ -17,7 +17,7 @@ from floodready.functions.geo import (DEG2_TO_KM2, line_length_m, planar_length,
 from floodready.functions.numbers import round_half_even
 from floodready.functions.scoring import band_elevation, low_lying_pct
 from floodready.operators.spatial import lines_meet_polygons, points_in_polygons, segments_of
-from floodready.plans.common import DEFAULT_AS_OF, ts, write_table
+from floodready.plans.common import resolve_output, DEFAULT_AS_OF, ts, write_table
 from floodready.plans.feeds import centroid_elevation
 from floodready.sources.tables import Tables
 
@@ -115,6 +115,7 @@ def ward_drainage_density(spark: SparkSession, base: str) -> DataFrame:
 
 def ward_drainage_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     """The ward drainage table (overwritten per run when ``output`` is given)."""
+    output = resolve_output(spark, output, "ward_drainage")
     t = Tables(spark, base)
     d = ward_drainage(t.drainage_segments, t.wards)
     out = d.select(
@@ -171,6 +172,7 @@ def zonal_elevation(spark: SparkSession, base: str) -> DataFrame:
 
 def ward_terrain_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     """The ward elevation table (overwritten per run when ``output`` is given)."""
+    output = resolve_output(spark, output, "ward_elevation")
     t = Tables(spark, base)
     z = zonal_stats(t.dem_pixels, t.wards)
 
@@ -215,3 +217,22 @@ def ward_terrain(wards: DataFrame, feeds: DataFrame, pixels: DataFrame, as_of=DE
 def terrain_cascade(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, base)
     return ward_terrain(t.wards, t.feed_payloads, t.dem_pixels, as_of)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+LOW_LYING_PCT_SQL = """
+SELECT id AS ward_id,
+  CASE WHEN cached_elevation_m IS NULL THEN NULL WHEN cached_elevation_m <= 0 THEN 95
+       WHEN cached_elevation_m <= 5 THEN 80 WHEN cached_elevation_m <= 10 THEN 55
+       WHEN cached_elevation_m <= 20 THEN 30 WHEN cached_elevation_m <= 50 THEN 15
+       WHEN cached_elevation_m <= 100 THEN 5 ELSE 1 END AS low_lying_pct
+FROM wards
+"""
+
+VERTEX_SEGMENTS_SQL = """
+SELECT id AS segment_id, CAST(i AS INTEGER) AS position,
+       geometry[i].lon AS lon1, geometry[i].lat AS lat1, geometry[i + 1].lon AS lon2, geometry[i + 1].lat AS lat2
+FROM (SELECT id, geometry, unnest(range(1, len(geometry))) AS i
+      FROM drainage_segments WHERE geometry IS NOT NULL AND len(geometry) >= 2)
+"""

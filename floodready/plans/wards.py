@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from floodready.operators.latest import newest_per_key, newest_with_ties
 from floodready.operators.ordering import with_position
-from floodready.plans.common import ts, write_table
+from floodready.plans.common import resolve_output, ts, write_table
 from floodready.sources.tables import Tables
 
 SNAPSHOT_COLUMNS = ["id", "name", "city", "lat", "lng", "population", "score", "risk_class", "rainfall_mm",
@@ -49,6 +49,7 @@ def materialize_latest_scores(spark: SparkSession, base: str, output: str | None
     The id is checked unique on the written table (it is by construction:
     one row per ward from an aggregate, joined to unique ward ids).
     """
+    output = resolve_output(spark, output, "latest_ward_scores")
     t = Tables(spark, base)
     snap = latest_snapshot(t.wards, t.flood_scores)
     if output:
@@ -127,3 +128,76 @@ def alert_expiry_audit(spark: SparkSession, base: str, as_of="2026-07-01 00:00:0
                 & (F.col("expires_at") <= ts(as_of)))
     hours = (F.unix_micros(ts(as_of).cast("timestamp")) - F.unix_micros(F.col("expires_at").cast("timestamp"))) / F.lit(3.6e9)
     return a.select("id", "ward_id", "expires_at", hours.cast("double").alias("hours_overdue"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+LATEST_ROW_PER_WARD_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY ward_id ORDER BY computed_at DESC NULLS LAST, id DESC) AS rn
+  FROM flood_scores WHERE ward_id IS NOT NULL) WHERE rn = 1
+"""
+
+LATEST_WARD_SCORES_SQL = f"""
+SELECT ward_id, id AS score_id, computed_at, score FROM ({LATEST_ROW_PER_WARD_SQL})
+"""
+
+LATEST_SCORES_WITH_TIES_SQL = """
+SELECT f.id AS score_id, f.ward_id, f.computed_at
+FROM flood_scores f
+JOIN (SELECT ward_id, max(computed_at) AS m FROM flood_scores
+      WHERE ward_id IS NOT NULL AND computed_at IS NOT NULL GROUP BY ward_id) g
+  ON f.ward_id = g.ward_id AND f.computed_at = g.m
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT w.id, w.name, w.city, w.centroid.lat AS lat, w.centroid.lon AS lng, w.population, l.score,
+       l.risk_class, l.rainfall_mm, l.elevation_m, l.drainage_pct, l.flood_events_5yr, l.ml_probability,
+       l.computed_at
+FROM wards w JOIN ({LATEST_ROW_PER_WARD_SQL}) l ON l.ward_id = w.id
+"""
+
+WARDS_WITH_SCORES_SQL = """
+SELECT f.id AS score_id, f.ward_id, w.name, w.city, f.score, f.risk_class, f.computed_at
+FROM flood_scores f JOIN wards w ON f.ward_id = w.id
+"""
+
+ALERTS_WITH_WARDS_SQL = """
+SELECT a.id, a.ward_id, w.name AS ward_name, w.city, a.severity, a.issued_at, a.active
+FROM flood_alerts a JOIN wards w ON a.ward_id = w.id
+"""
+
+OBSERVATIONS_WITH_STATIONS_SQL = """
+SELECT o.id, o.station_id, s.station_id AS station_code, s.city, o.observed_at, o.rainfall_mm
+FROM rainfall_observations o JOIN rainfall_stations s ON o.station_id = s.id
+"""
+
+CITIES_LEFT_JOIN_SQL = f"""
+SELECT c.id AS city_id, c.name AS city, l.id AS ward_id, l.score
+FROM cities c LEFT JOIN ({LATEST_SNAPSHOT_SQL}) l ON l.city = c.name
+"""
+
+RANK_WARDS_SQL = f"""
+SELECT ward_id, score, row_number() OVER (ORDER BY score NULLS LAST, ward_id) AS rank
+FROM ({LATEST_ROW_PER_WARD_SQL})
+"""
+
+ALERT_IDS_SQL = f"""
+SELECT ward_id, score, 99 + row_number() OVER (ORDER BY score NULLS LAST, ward_id) AS alert_id
+FROM ({LATEST_ROW_PER_WARD_SQL}) WHERE risk_class IN ('RED_ALERT', 'WATCH_ZONE')
+"""
+
+ACTIVE_ALERTS_SQL = """
+SELECT * FROM (
+  SELECT a.id, w.name AS ward_name, w.city, a.severity, a.issued_at,
+         CAST(row_number() OVER (ORDER BY a.issued_at DESC NULLS LAST, a.id DESC) AS INTEGER) AS position
+  FROM flood_alerts a JOIN wards w ON a.ward_id = w.id WHERE a.active)
+WHERE position <= 20
+"""
+
+ALERT_EXPIRY_AUDIT_SQL = """
+SELECT id, ward_id, expires_at,
+       (epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(expires_at)) / 3600000000.0 AS hours_overdue
+FROM flood_alerts
+WHERE active AND expires_at IS NOT NULL AND expires_at <= TIMESTAMP '2026-07-01 00:00:00'
+"""

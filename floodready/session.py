@@ -78,3 +78,12 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path = f"{path}-{uuid.uuid4().hex[:12]}"
     return path
+
+
+def warehouse_path(spark: SparkSession, table: str) -> str:
+    """Default location of a written table: ``floodready.warehouse.dir`` if set, else under the
+    shared checkpoint folder."""
+    root = spark.conf.get("floodready.warehouse.dir", None)
+    if root:
+        return os.path.join(root, table)
+    return work_path(spark, "warehouse", table)
