@@ -80,18 +80,21 @@ def utm_zone_meridian(zone: int) -> float:
     return -183.0 + 6.0 * zone
 
 
-def project_point(p: Column, zone: int = 43) -> Column:
-    """Project a lon/lat point to UTM ``zone`` (north): struct<x, y> in metres."""
-    ka, alpha, e = _tm_constants()
+def _conformal(p: Column, zone: int, e: float) -> Column:
+    """First stage per vertex: conformal sphere coordinates struct<xi, eta> (xi', eta')."""
     lam0 = utm_zone_meridian(zone)
     phi = F.radians(p["lat"])
     lam = F.radians(p["lon"] - F.lit(lam0))
     sphi = F.sin(phi)
     t = F.sinh(F.atanh(sphi) - F.lit(e) * F.atanh(F.lit(e) * sphi))
-    xi_p = F.atan2(t, F.cos(lam))
-    eta_p = F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + t * t))
-    xi = xi_p
-    eta = eta_p
+    return F.struct(F.atan2(t, F.cos(lam)).alias("xi"),
+                    F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + t * t)).alias("eta"))
+
+
+def _kruger(c: Column, ka: float, alpha: list) -> Column:
+    """Second stage: the Kruger series from (xi', eta') to easting and northing."""
+    xi_p, eta_p = c["xi"], c["eta"]
+    xi, eta = xi_p, eta_p
     for j, a_j in enumerate(alpha, start=1):
         xi = xi + F.lit(a_j) * F.sin(F.lit(2.0 * j) * xi_p) * F.cosh(F.lit(2.0 * j) * eta_p)
         eta = eta + F.lit(a_j) * F.cos(F.lit(2.0 * j) * xi_p) * F.sinh(F.lit(2.0 * j) * eta_p)
@@ -99,11 +102,20 @@ def project_point(p: Column, zone: int = 43) -> Column:
 
 
 def project_line(points, zone: int = 43) -> Column:
-    return F.transform(_c(points), lambda p: project_point(p, zone))
+    """Project every lon/lat vertex to UTM ``zone`` (north): array<struct<x, y>> in metres.
+
+    Computed in two array passes so each vertex's conformal coordinates are
+    built once and then read as plain fields by the series.
+    """
+    ka, alpha, e = _tm_constants()
+    stage = F.transform(_c(points), lambda p: _conformal(p, zone, e))
+    return F.transform(stage, lambda c: _kruger(c, ka, alpha))
 
 
 def project_polygon(rings, zone: int = 43) -> Column:
-    return F.transform(_c(rings), lambda r: F.transform(r, lambda p: project_point(p, zone)))
+    ka, alpha, e = _tm_constants()
+    return F.transform(_c(rings), lambda r: F.transform(
+        F.transform(r, lambda p: _conformal(p, zone, e)), lambda c: _kruger(c, ka, alpha)))
 
 
 def planar_length(xy_points) -> Column:

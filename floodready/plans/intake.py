@@ -115,7 +115,10 @@ def ingest_rainfall_observations(spark: SparkSession, base: str, output: str | N
     if output or quarantine:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     if output:
-        write_table(ok, output, "overwrite", ["obs_date"])
+        # Range partitions on (day, id) keep each task to a few consecutive days (one file per
+        # day and task) while a day with very many readings still spreads over several tasks.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write_table(ok.repartitionByRange(parts, "obs_date", "id"), output, "overwrite", ["obs_date"])
         ok = spark.read.parquet(output)
     if quarantine:
         write_table(bad, quarantine, "overwrite", ["obs_date"])

@@ -39,13 +39,18 @@ def way_length(spark: SparkSession, base: str) -> DataFrame:
     return s.select(F.col("id").alias("segment_id"), line_length_m("geometry").alias("length_m"))
 
 
-def line_planar_lengths(segments: DataFrame, zone: int = 43) -> DataFrame:
-    return _lines(segments).select("id", planar_length(project_line("geometry", zone)).alias("length_m"))
+def line_planar_lengths(segments: DataFrame, zone: int = 43, extra: list | None = None) -> DataFrame:
+    """Planar length of each line after projection; projected vertices are a column of their own
+    so the pairwise sum reads them instead of re-projecting."""
+    xy = _lines(segments).select("id", *(extra or []), project_line("geometry", zone).alias("_xy"))
+    kept = [c for c in xy.columns if c != "_xy"]
+    return xy.select(*kept, planar_length("_xy").alias("length_m"))
 
 
 def ward_planar_areas(wards: DataFrame, zone: int = 43) -> DataFrame:
     w = wards.where(F.col("boundary").isNotNull() & (F.size("boundary") > 0))
-    return w.select("id", polygon_area(project_polygon("boundary", zone)).alias("area_m2"))
+    xy = w.select("id", project_polygon("boundary", zone).alias("_xy"))
+    return xy.select("id", polygon_area("_xy").alias("area_m2"))
 
 
 def project_geometries(spark: SparkSession, base: str, zone: int = 43) -> DataFrame:
@@ -93,9 +98,8 @@ def drains_in_wards(spark: SparkSession, base: str) -> DataFrame:
 def ward_drainage(segments: DataFrame, wards: DataFrame, zone: int = 43) -> DataFrame:
     """Per ward: whole planar length of touching drains, density in km/km2, blocked and line counts."""
     pairs = drain_ward_pairs(segments, wards)
-    lines = _lines(segments).select(
-        F.col("id").alias("segment_id"), planar_length(project_line("geometry", zone)).alias("length_m"),
-        (F.lower(F.trim(F.col("condition"))) == "blocked").alias("blocked"))
+    blocked = (F.lower(F.trim(F.col("condition"))) == "blocked").alias("blocked")
+    lines = line_planar_lengths(segments, zone, [blocked]).withColumnRenamed("id", "segment_id")
     areas = ward_planar_areas(wards, zone).withColumnRenamed("id", "ward_id")
     per_ward = (pairs.join(lines, "segment_id", "inner")
                 .groupBy("ward_id").agg(F.sum("length_m").alias("total_drain_length"),
