@@ -42,6 +42,11 @@ def build_session(master: str | None = None, app_name: str = "floodready",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Listing a table with many partition folders runs as a Spark job; one task per folder
+    # (the default allows up to 10000) costs more than it saves on small clusters.
+    if "spark.sql.sources.parallelPartitionDiscovery.parallelism" not in conf:
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                       str(max(16, 4 * spark.sparkContext.defaultParallelism)))
     return spark
 
 
