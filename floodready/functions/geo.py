@@ -125,8 +125,8 @@ def planar_length(xy_points) -> Column:
 
 def _ring_signed_area(ring: Column, xf: str, yf: str) -> Column:
     """Shoelace signed area of a closed ring, coordinates shifted to its first vertex."""
-    x0 = F.element_at(ring, 1)[xf]
-    y0 = F.element_at(ring, 1)[yf]
+    x0 = F.try_element_at(ring, F.lit(1))[xf]
+    y0 = F.try_element_at(ring, F.lit(1))[yf]
     twice = _pair_sum(ring, F.lit(0.0), lambda p, q: (p[xf] - x0) * (q[yf] - y0) - (q[xf] - x0) * (p[yf] - y0))
     return twice / F.lit(2.0)
 
@@ -134,7 +134,7 @@ def _ring_signed_area(ring: Column, xf: str, yf: str) -> Column:
 def polygon_area(rings, xf: str = "x", yf: str = "y") -> Column:
     """Area of the outer ring minus the areas of the holes."""
     r = _c(rings)
-    outer = F.abs(_ring_signed_area(F.element_at(r, 1), xf, yf))
+    outer = F.abs(_ring_signed_area(F.try_element_at(r, F.lit(1)), xf, yf))
     holes = F.aggregate(F.slice(r, 2, F.greatest(F.size(r) - 1, F.lit(0))), F.lit(0.0),
                         lambda acc, h: acc + F.abs(_ring_signed_area(h, xf, yf)))
     return F.when(r.isNull() | (F.size(r) == 0), F.lit(None).cast("double")).otherwise(outer - holes)
@@ -147,8 +147,8 @@ def polygon_centroid(rings, xf: str = "lon", yf: str = "lat") -> Column:
     taken, which keeps the cross products small and the result accurate.
     """
     r = _c(rings)
-    x0 = F.element_at(F.element_at(r, 1), 1)[xf]
-    y0 = F.element_at(F.element_at(r, 1), 1)[yf]
+    x0 = F.try_element_at(F.try_element_at(r, F.lit(1)), F.lit(1))[xf]
+    y0 = F.try_element_at(F.try_element_at(r, F.lit(1)), F.lit(1))[yf]
 
     def ring_moments(ring: Column, sign: Column) -> Column:
         def step(acc, i):
