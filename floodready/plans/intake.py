@@ -135,10 +135,6 @@ def _v(df: DataFrame, table: str, rule: str, column: str, id_col: str = "id") ->
                      F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
 
 
-def _not_null(df, table, column):
-    return _v(df.where(F.col(column).isNull()), table, "not_null", column)
-
-
 def _unique_id(df: DataFrame, table: str) -> DataFrame:
     """Ids held by rows that differ; exact copies of one row count once.
 
@@ -162,38 +158,54 @@ def _foreign_key(df: DataFrame, table: str, column: str, parent: DataFrame) -> D
     return _v(orphans, table, "foreign_key", column)
 
 
-def _length(df, table, column, limit):
-    return _v(df.where(F.char_length(F.col(column)) > limit), table, "length", column)
+def _row_rules(df: DataFrame, table: str, rules: list[tuple]) -> DataFrame:
+    """All row-level rules of one table in a single scan: one output row per broken (rule, column)."""
+    hits = F.array(*[F.when(_broken(rule, column, limit),
+                            F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+                     for rule, column, limit in rules])
+    x = df.select(F.col("id").cast("string").alias("row_id"), F.explode(F.array_compact(hits)).alias("h"))
+    return x.select(F.lit(table).alias("table_name"), "row_id", "h.rule", "h.column_name")
+
+
+# Row-level rules per table as (rule, column, limit): NOT NULL columns, text length limits and the
+# score range 0..100.
+ROW_RULES = {
+    "cities": [("not_null", "name", None), ("length", "name", 200)],
+    "wards": [("not_null", "name", None), ("length", "name", 200), ("length", "city", 100)],
+    "rainfall_stations": [("length", "name", 200), ("length", "city", 100)],
+    "rainfall_observations": [("not_null", "observed_at", None), ("not_null", "rainfall_mm", None)],
+    "flood_scores": [("not_null", "score", None), ("not_null", "risk_class", None), ("range", "score", (0, 100))],
+    "flood_events": [("not_null", "event_date", None), ("length", "city", 100)],
+    "drainage_segments": [],
+    "flood_alerts": [("not_null", "severity", None)],
+    "drain_reports": [("not_null", "ticket_id", None), ("length", "city", 100), ("length", "ticket_id", 30)],
+}
+
+
+def _broken(rule: str, column: str, limit) -> "F.Column":
+    c = F.col(column)
+    if rule == "not_null":
+        return c.isNull()
+    if rule == "length":
+        return F.char_length(c) > limit
+    lo, hi = limit
+    return (c < lo) | (c > hi)
+
+
+UNIQUE_VALUES = [("cities", "name"), ("rainfall_stations", "station_id"), ("drain_reports", "ticket_id")]
+FOREIGN_KEYS = [("wards", "city_id", "cities"), ("rainfall_observations", "station_id", "rainfall_stations"),
+                ("flood_scores", "ward_id", "wards"), ("flood_events", "ward_id", "wards"),
+                ("drainage_segments", "ward_id", "wards"), ("flood_alerts", "ward_id", "wards"),
+                ("drain_reports", "ward_id", "wards")]
 
 
 def violations(t: Tables) -> DataFrame:
-    cities, wards, stations = t.cities, t.wards, t.rainfall_stations
-    obs, scores, events = t.rainfall_observations, t.flood_scores, t.flood_events
-    segments, alerts, reports = t.drainage_segments, t.flood_alerts, t.drain_reports
-    parts = [
-        _not_null(cities, "cities", "name"), _not_null(wards, "wards", "name"),
-        _not_null(obs, "rainfall_observations", "observed_at"), _not_null(obs, "rainfall_observations", "rainfall_mm"),
-        _not_null(scores, "flood_scores", "score"), _not_null(scores, "flood_scores", "risk_class"),
-        _not_null(events, "flood_events", "event_date"), _not_null(alerts, "flood_alerts", "severity"),
-        _not_null(reports, "drain_reports", "ticket_id"),
-    ]
-    tables = {"cities": cities, "wards": wards, "rainfall_stations": stations, "rainfall_observations": obs,
-              "flood_scores": scores, "flood_events": events, "drainage_segments": segments,
-              "flood_alerts": alerts, "drain_reports": reports}
+    """Row rules in one scan per table, then id and value uniqueness, then foreign keys (anti joins)."""
+    tables = {name: getattr(t, name) for name in ROW_RULES}
+    parts = [_row_rules(tables[name], name, rules) for name, rules in ROW_RULES.items() if rules]
     parts += [_unique_id(df, name) for name, df in tables.items()]
-    parts += [_unique_value(cities, "cities", "name"), _unique_value(stations, "rainfall_stations", "station_id"),
-              _unique_value(reports, "drain_reports", "ticket_id")]
-    parts += [_foreign_key(wards, "wards", "city_id", cities),
-              _foreign_key(obs, "rainfall_observations", "station_id", stations)]
-    for name in ("flood_scores", "flood_events", "drainage_segments", "flood_alerts", "drain_reports"):
-        parts.append(_foreign_key(tables[name], name, "ward_id", wards))
-    parts.append(_v(scores.where((F.col("score") < 0) | (F.col("score") > 100)), "flood_scores", "range", "score"))
-    for name, df in (("cities", cities), ("wards", wards), ("rainfall_stations", stations)):
-        parts.append(_length(df, name, "name", 200))
-    for name, df in (("wards", wards), ("rainfall_stations", stations), ("flood_events", events),
-                     ("drain_reports", reports)):
-        parts.append(_length(df, name, "city", 100))
-    parts.append(_length(reports, "drain_reports", "ticket_id", 30))
+    parts += [_unique_value(tables[name], name, column) for name, column in UNIQUE_VALUES]
+    parts += [_foreign_key(tables[name], name, column, tables[parent]) for name, column, parent in FOREIGN_KEYS]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
