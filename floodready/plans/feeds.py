@@ -114,7 +114,7 @@ def drain_features(feeds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.lit("Feature").alias("type"),
         F.struct(F.col("w.id").alias("osm_id"), waterway.alias("waterway")).alias("properties"),
         F.struct(F.lit("LineString").alias("type"), coords.alias("coordinates")).alias("geometry"),
-    ))
+    ), {"ignoreNullFields": "false"})
     return ways.select("city", F.col("w.id").alias("osm_id"), waterway.alias("waterway"), feature.alias("feature"))
 
 

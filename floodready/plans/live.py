@@ -17,6 +17,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from floodready.functions.cities import baseline_drainage, baseline_rain, city_key, is_baseline_city
@@ -250,7 +251,7 @@ def _apply_generator(df: DataFrame, generator, model_name: str) -> DataFrame:
                 texts.append(text if isinstance(text, str) and text.strip() else None)
             pdf = pdf.assign(generated=texts)
             yield pdf
-    schema = df.schema.add("generated", "string")
+    schema = StructType(list(df.schema.fields) + [StructField("generated", StringType())])
     out = df.mapInPandas(run, schema)
     return out.withColumn("model_name", F.lit(model_name))
 
@@ -305,7 +306,7 @@ def rescored_history(wards: DataFrame, scores: DataFrame, as_of=DEFAULT_AS_OF) -
 
 def append_score_history(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None,
                          quarantine: str | None = None) -> DataFrame:
-    """Rescore every ward from its latest stored inputs as new history rows.
+    """Rescore every ward from its latest stored inputs as new history rows (the rows returned).
 
     With ``output``, rows are written partitioned by ``score_date`` and a run
     key derived from ``as_of``; dynamic partition overwrite makes a rerun for
@@ -326,7 +327,7 @@ def append_score_history(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, ou
         if quarantine:
             write_table(part.where(~complete).withColumn("reason", F.lit("null score input")), quarantine,
                         "overwrite", ["score_date", "run"])
-    return rows
+    return rows.where(complete)
 
 
 def risk_components_job(spark: SparkSession, base: str) -> DataFrame:
