@@ -85,6 +85,9 @@ def ingest_observations_stream(spark: SparkSession, source: str, stations: DataF
     obs = obs.withColumn("event_time", event_time("observed_at"))
     dedup = obs.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["id"])
     c = classify_observations(dedup.drop("event_time"), stations)
+    # One task per day of a micro-batch writes that day's file, instead of every task writing a
+    # small file into every day it touches.
+    c = c.repartition("obs_date")
     good = (c.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS).writeStream.format("parquet")
              .option("path", output).option("checkpointLocation", f"{checkpoint}/clean").partitionBy("obs_date"))
     bad = (c.where(F.col("reason").isNotNull()).writeStream.format("parquet")
