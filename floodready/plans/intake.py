@@ -244,3 +244,56 @@ SELECT o.id, o.station_id, o.observed_at, o.rainfall_mm, coalesce(o.duration_hrs
 FROM o
 WHERE o.rainfall_mm >= 0 AND o.station_id IN (SELECT id FROM rainfall_stations)
 """
+
+TABLE_VIOLATIONS_SQL = """
+WITH v AS (
+  SELECT 'cities' AS t, id, 'not_null' AS rule, 'name' AS c FROM cities WHERE name IS NULL
+  UNION ALL SELECT 'wards', id, 'not_null', 'name' FROM wards WHERE name IS NULL
+  UNION ALL SELECT 'rainfall_observations', id, 'not_null', 'observed_at' FROM rainfall_observations WHERE observed_at IS NULL
+  UNION ALL SELECT 'rainfall_observations', id, 'not_null', 'rainfall_mm' FROM rainfall_observations WHERE rainfall_mm IS NULL
+  UNION ALL SELECT 'flood_scores', id, 'not_null', 'score' FROM flood_scores WHERE score IS NULL
+  UNION ALL SELECT 'flood_scores', id, 'not_null', 'risk_class' FROM flood_scores WHERE risk_class IS NULL
+  UNION ALL SELECT 'flood_events', id, 'not_null', 'event_date' FROM flood_events WHERE event_date IS NULL
+  UNION ALL SELECT 'flood_alerts', id, 'not_null', 'severity' FROM flood_alerts WHERE severity IS NULL
+  UNION ALL SELECT 'drain_reports', id, 'not_null', 'ticket_id' FROM drain_reports WHERE ticket_id IS NULL
+  UNION ALL SELECT 'cities', id, 'unique', 'id' FROM cities x GROUP BY id HAVING count(DISTINCT x) > 1
+  UNION ALL SELECT 'wards', id, 'unique', 'id' FROM wards x GROUP BY id HAVING count(DISTINCT x) > 1
+  UNION ALL SELECT 'rainfall_stations', id, 'unique', 'id' FROM rainfall_stations x GROUP BY id HAVING count(DISTINCT x) > 1
+  UNION ALL SELECT 'rainfall_observations', id, 'unique', 'id' FROM rainfall_observations x GROUP BY id HAVING count(DISTINCT x) > 1
+  UNION ALL SELECT 'flood_scores', id, 'unique', 'id' FROM flood_scores x GROUP BY id HAVING count(DISTINCT x) > 1
+  UNION ALL SELECT 'flood_events', id, 'unique', 'id' FROM flood_events x GROUP BY id HAVING count(DISTINCT x) > 1
+  UNION ALL SELECT 'drainage_segments', id, 'unique', 'id' FROM drainage_segments x GROUP BY id HAVING count(DISTINCT x) > 1
+  UNION ALL SELECT 'flood_alerts', id, 'unique', 'id' FROM flood_alerts x GROUP BY id HAVING count(DISTINCT x) > 1
+  UNION ALL SELECT 'drain_reports', id, 'unique', 'id' FROM drain_reports x GROUP BY id HAVING count(DISTINCT x) > 1
+  UNION ALL SELECT 'cities', id, 'unique', 'name' FROM cities WHERE name IN (
+    SELECT name FROM cities WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT id) > 1)
+  UNION ALL SELECT 'rainfall_stations', id, 'unique', 'station_id' FROM rainfall_stations WHERE station_id IN (
+    SELECT station_id FROM rainfall_stations WHERE station_id IS NOT NULL GROUP BY station_id HAVING count(DISTINCT id) > 1)
+  UNION ALL SELECT 'drain_reports', id, 'unique', 'ticket_id' FROM drain_reports WHERE ticket_id IN (
+    SELECT ticket_id FROM drain_reports WHERE ticket_id IS NOT NULL GROUP BY ticket_id HAVING count(DISTINCT id) > 1)
+  UNION ALL SELECT 'wards', id, 'foreign_key', 'city_id' FROM wards
+    WHERE city_id IS NOT NULL AND city_id NOT IN (SELECT id FROM cities WHERE id IS NOT NULL)
+  UNION ALL SELECT 'rainfall_observations', id, 'foreign_key', 'station_id' FROM rainfall_observations
+    WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT id FROM rainfall_stations WHERE id IS NOT NULL)
+  UNION ALL SELECT 'flood_scores', id, 'foreign_key', 'ward_id' FROM flood_scores
+    WHERE ward_id IS NOT NULL AND ward_id NOT IN (SELECT id FROM wards WHERE id IS NOT NULL)
+  UNION ALL SELECT 'flood_events', id, 'foreign_key', 'ward_id' FROM flood_events
+    WHERE ward_id IS NOT NULL AND ward_id NOT IN (SELECT id FROM wards WHERE id IS NOT NULL)
+  UNION ALL SELECT 'drainage_segments', id, 'foreign_key', 'ward_id' FROM drainage_segments
+    WHERE ward_id IS NOT NULL AND ward_id NOT IN (SELECT id FROM wards WHERE id IS NOT NULL)
+  UNION ALL SELECT 'flood_alerts', id, 'foreign_key', 'ward_id' FROM flood_alerts
+    WHERE ward_id IS NOT NULL AND ward_id NOT IN (SELECT id FROM wards WHERE id IS NOT NULL)
+  UNION ALL SELECT 'drain_reports', id, 'foreign_key', 'ward_id' FROM drain_reports
+    WHERE ward_id IS NOT NULL AND ward_id NOT IN (SELECT id FROM wards WHERE id IS NOT NULL)
+  UNION ALL SELECT 'flood_scores', id, 'range', 'score' FROM flood_scores WHERE score < 0 OR score > 100
+  UNION ALL SELECT 'cities', id, 'length', 'name' FROM cities WHERE length(name) > 200
+  UNION ALL SELECT 'wards', id, 'length', 'name' FROM wards WHERE length(name) > 200
+  UNION ALL SELECT 'rainfall_stations', id, 'length', 'name' FROM rainfall_stations WHERE length(name) > 200
+  UNION ALL SELECT 'wards', id, 'length', 'city' FROM wards WHERE length(city) > 100
+  UNION ALL SELECT 'rainfall_stations', id, 'length', 'city' FROM rainfall_stations WHERE length(city) > 100
+  UNION ALL SELECT 'flood_events', id, 'length', 'city' FROM flood_events WHERE length(city) > 100
+  UNION ALL SELECT 'drain_reports', id, 'length', 'city' FROM drain_reports WHERE length(city) > 100
+  UNION ALL SELECT 'drain_reports', id, 'length', 'ticket_id' FROM drain_reports WHERE length(ticket_id) > 30
+)
+SELECT DISTINCT t AS table_name, CAST(id AS VARCHAR) AS row_id, rule, c AS column_name FROM v
+"""

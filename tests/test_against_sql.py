@@ -41,6 +41,7 @@ CASES = {
                              intake.DRAIN_TICKETS_SQL),
     "intake_alerts": (lambda s, b: intake.intake_alerts(s, b, output=False, quarantine=False),
                       intake.NORMALISED_ALERTS_SQL),
+    "validate_tables": (lambda s, b: intake.validate_tables(s, b, output=False), intake.TABLE_VIOLATIONS_SQL),
     "ingest_rainfall_observations": (
         lambda s, b: intake.ingest_rainfall_observations(s, b, output=False, quarantine=False),
         intake.CLEAN_OBSERVATIONS_SQL),
