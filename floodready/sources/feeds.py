@@ -56,11 +56,11 @@ def feed_of(feeds: DataFrame, feed: str, as_of=None, distinct: bool = False) ->
 def unparseable(feeds: DataFrame, feed: str) -> DataFrame:
     """Payloads of a feed that are not JSON objects, with a reason, for quarantine."""
     return (feeds.where(F.col("feed") == F.lit(feed))
-                 .dropDuplicates(["fetch_id"])
                  .where(parsed_payload(F.col("payload")).isNull())
                  .select("fetch_id", "feed", "city", "fetched_at",
                          F.when(F.col("payload").isNull(), F.lit("null payload"))
-                          .otherwise(F.lit("not a JSON object")).alias("reason")))
+                          .otherwise(F.lit("not a JSON object")).alias("reason"))
+                 .dropDuplicates(["fetch_id"]))
 
 
 # ---------------------------------------------------------------- weather
@@ -83,9 +83,12 @@ def weather_values(v: Column, key: Column) -> dict[str, Column]:
 
 
 def parse_weather(feeds: DataFrame, as_of=None, distinct: bool = True) -> DataFrame:
-    w = feed_of(feeds, "weather", as_of, distinct)
+    """Parsed weather rows; with ``distinct`` one per fetch_id (removed after parsing, so the
+    shuffle moves the few parsed values rather than the payload text)."""
+    w = feed_of(feeds, "weather", as_of)
     vals = weather_values(F.col("v"), F.col("city_key"))
-    return w.select("fetch_id", "city", "city_key", "fetched_at", *[c.alias(n) for n, c in vals.items()])
+    out = w.select("fetch_id", "city", "city_key", "fetched_at", *[c.alias(n) for n, c in vals.items()])
+    return out.dropDuplicates(["fetch_id"]) if distinct else out
 
 
 # ---------------------------------------------------------------- OSM
@@ -110,11 +113,12 @@ def osm_ways(elements: Column) -> Column:
 
 def parse_osm_ways(feeds: DataFrame) -> DataFrame:
     """One row per OSM way with >= 2 vertices; position is its index among all elements."""
-    w = feed_of(feeds, "osm", distinct=True)
+    w = feed_of(feeds, "osm")
     e = w.select("fetch_id", "city", "city_key", "fetched_at",
                  F.posexplode(osm_elements(F.col("v"))).alias("position", "el"))
     e = e.where((F.col("el.type") == "way") & (F.coalesce(F.size("el.geometry"), F.lit(0)) >= 2))
-    return e.select(
+    # Re-delivered payloads (same fetch_id) are removed after parsing, on the parsed rows.
+    return e.dropDuplicates(["fetch_id", "position"]).select(
         "fetch_id", "city", "city_key", "fetched_at", F.col("position").cast("int").alias("position"),
         F.col("el.id").alias("osm_id"),
         F.coalesce(F.try_element_at(F.col("el.tags"), F.lit("waterway")), F.lit("unknown")).alias("waterway"),
@@ -126,13 +130,13 @@ def parse_osm_ways(feeds: DataFrame) -> DataFrame:
 
 def parse_elevation(feeds: DataFrame) -> DataFrame:
     """Each requested location paired with the result at the same index."""
-    w = feed_of(feeds, "elevation", distinct=True)
+    w = feed_of(feeds, "elevation")
     w = w.select("fetch_id", "fetched_at",
                  vget(F.col("v"), "$.locations", "array<struct<lat:double,lng:double>>").alias("locs"),
                  vget(F.col("v"), "$.results", "array<variant>").alias("results"))
     x = w.select("fetch_id", "fetched_at", "results", F.posexplode("locs").alias("position", "loc"))
     res = F.try_element_at(F.col("results"), F.col("position") + 1)
-    return x.select(
+    return x.dropDuplicates(["fetch_id", "position"]).select(
         "fetch_id", F.col("position").cast("int").alias("position"),
         F.col("loc.lat").alias("lat"), F.col("loc.lng").alias("lng"),
         F.when(vtype(vsub(res, "$.elevation")).isin("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -184,9 +188,11 @@ def item_severity(item: Column) -> Column:
 
 
 def parse_disaster_reports(feeds: DataFrame, as_of=None, distinct: bool = True) -> DataFrame:
-    w = feed_of(feeds, "disaster", as_of, distinct)
+    w = feed_of(feeds, "disaster", as_of)
     x = w.select("fetch_id", "city", "city_key", "fetched_at",
                  F.posexplode(report_items(F.col("v"))).alias("item_index", "item"))
+    if distinct:
+        x = x.dropDuplicates(["fetch_id", "item_index"])
     return x.select("fetch_id", F.col("item_index").cast("int").alias("item_index"), "city", "city_key",
                     "fetched_at", item_created_at(F.col("item")).alias("created_at"),
                     item_severity(F.col("item")).alias("severity"))
@@ -200,8 +206,9 @@ def created_times(v: Column) -> Column:
 # ---------------------------------------------------------------- hazard
 
 def parse_hazard(feeds: DataFrame) -> DataFrame:
-    w = feed_of(feeds, "hazard", distinct=True)
+    w = feed_of(feeds, "hazard")
     x = w.select("fetch_id", F.posexplode(vget(F.col("v"), "$.features", "array<variant>")).alias("position", "f"))
+    x = x.dropDuplicates(["fetch_id", "position"])
     gtype = vget(F.col("f"), "$.geometry.type", "string")
     pt = vget(F.col("f"), "$.geometry.coordinates", "array<double>")
     rings = vget(F.col("f"), "$.geometry.coordinates", "array<array<array<double>>>")
