@@ -192,10 +192,15 @@ def rescore_alerts_stream(spark: SparkSession, source: str, snapshot: DataFrame,
     u = _weather_updates(spark, source).select("city", "fetch_id", "fetched_at", "rainfall_mm")
     wards = snapshot.select(F.col("id").alias("ward_id"), city_key("city").alias("city"), "elevation_m",
                             "drainage_pct", "flood_events_5yr").where(F.col("city").isNotNull())
-    j = u.join(wards, "city", "inner")
+    # The micro-batch of weather updates is small and bounded by the trigger; broadcasting it
+    # leaves the ward snapshot in place instead of shuffling it by city (a hot city would land
+    # in one task) on every micro-batch.
+    j = F.broadcast(u).join(wards, "city", "inner")
     score = readiness_score(F.col("rainfall_mm"), F.col("elevation_m"), F.col("drainage_pct"), F.col("flood_events_5yr"))
     r = j.select("fetch_id", "ward_id", "fetched_at", "rainfall_mm", score.alias("score"))
-    r = r.withColumn("risk_class", risk_class("score")).where(F.col("risk_class").isin("RED_ALERT", "WATCH_ZONE"))
+    # Red and watch classes are exactly the scores up to 70; filtering on the score keeps the
+    # pushed-down condition to one evaluation of the formula.
+    r = r.where(F.col("score") <= 70).withColumn("risk_class", risk_class("score"))
     r = r.withColumn("severity", F.when(F.col("risk_class") == "RED_ALERT", F.lit("CRITICAL")).otherwise(F.lit("WARNING")))
     w = r.writeStream.outputMode("append").foreachBatch(_batch_log(output)).option("checkpointLocation", checkpoint)
     return _trigger(w, once).start()

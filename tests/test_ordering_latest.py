@@ -40,3 +40,18 @@ def test_positions_match_row_number_for_any_partitioning(spark):
         assert got == want
     got = {r["k"]: r["n"] for r in with_position(df, order, "n", start=100).collect()}
     assert got == {k: v + 99 for k, v in want.items()}
+
+
+def test_ranking_does_not_depend_on_partitioning(spark, data_root):
+    import os
+    from floodready.plans import live
+    base = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(tuple(r) for r in live.ward_readiness_ranking(spark, base).collect()))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
