@@ -79,11 +79,11 @@ def rainfall_24h(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- OSM drainage
 
-def city_drainage(feeds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def city_drainage(feeds: DataFrame, as_of=DEFAULT_AS_OF, waterway_pattern: str | None = None) -> DataFrame:
     """Per city key, drain length and 0-100 score from the newest parseable OSM payload."""
     osm = fp.feed_of(feeds, "osm", as_of).select("city_key", "fetched_at", "fetch_id", "payload")
     newest = _newest(osm, "city_key", ["payload"])
-    ways = fp.osm_ways(fp.osm_elements(fp.parsed_payload(F.col("payload"))))
+    ways = fp.osm_ways(fp.osm_elements(fp.parsed_payload(F.col("payload"))), waterway_pattern)
     lines = newest.select(F.col("city_key").alias("city"), "fetched_at",
                           F.transform(ways, lambda w: w["geometry"]).alias("lines"))
     measured = lines.select("city", "fetched_at", lines_length_m(F.col("lines")).alias("total_length_m"),
@@ -93,8 +93,9 @@ def city_drainage(feeds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
                            round_half_even(raw_score, 2).alias("drainage_score"), "fetched_at")
 
 
-def city_drainage_score(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return city_drainage(Tables(spark, base).feed_payloads, as_of).drop("raw_score")
+def city_drainage_score(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                        waterway_pattern: str | None = None) -> DataFrame:
+    return city_drainage(Tables(spark, base).feed_payloads, as_of, waterway_pattern).drop("raw_score")
 
 
 def parse_osm_ways(spark: SparkSession, base: str) -> DataFrame:

@@ -110,17 +110,23 @@ def live_rescore(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, rescore_un
 
 def filter_wards(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, city: str | None = None,
                  risk_class_: str | None = None, min_score: int | None = None,
-                 max_score: int | None = None) -> DataFrame:
-    """Ranked wards by optional city (exact), live class and stored-score bounds (inclusive)."""
+                 max_score: int | None = None, filter_on: str = "stored") -> DataFrame:
+    """Ranked wards by optional city (exact), live class and score bounds (inclusive).
+
+    Bounds test the stored score by default; ``filter_on="live"`` tests the live score.
+    """
+    if filter_on not in ("stored", "live"):
+        raise ValueError("filter_on must be 'stored' or 'live'")
     r = live_ranking(Tables(spark, base), as_of)
+    bounded = F.col("stored_score") if filter_on == "stored" else F.col("score")
     if city is not None:
         r = r.where(F.col("city") == F.lit(city))
     if risk_class_ is not None:
         r = r.where(F.col("risk_class") == F.lit(risk_class_))
     if min_score is not None:
-        r = r.where(F.col("stored_score") >= F.lit(min_score))
+        r = r.where(bounded >= F.lit(min_score))
     if max_score is not None:
-        r = r.where(F.col("stored_score") <= F.lit(max_score))
+        r = r.where(bounded <= F.lit(max_score))
     return r.select("ward_id", "score_id", "city", "stored_score", "score", "risk_class", "rank")
 
 

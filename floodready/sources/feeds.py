@@ -105,10 +105,18 @@ def osm_elements(v: Column) -> Column:
         vget(e, "$.geometry", f"array<{POINT_LATLON}>").alias("geometry")))
 
 
-def osm_ways(elements: Column) -> Column:
-    """Elements that are ways with at least two vertices, in list order."""
-    return F.filter(F.coalesce(elements, F.array().cast(f"array<{OSM_ELEMENT}>")),
-                    lambda e: (e["type"] == F.lit("way")) & (F.coalesce(F.size(e["geometry"]), F.lit(0)) >= 2))
+def osm_ways(elements: Column, waterway_pattern: str | None = None) -> Column:
+    """Elements that are ways with at least two vertices, in list order.
+
+    ``waterway_pattern`` optionally keeps only ways whose waterway tag matches the regular
+    expression anywhere (for example ``drain|canal|stream``), as a drainage query would select.
+    """
+    def keep(e):
+        ok = (e["type"] == F.lit("way")) & (F.coalesce(F.size(e["geometry"]), F.lit(0)) >= 2)
+        if waterway_pattern:
+            ok = ok & F.coalesce(F.try_element_at(e["tags"], F.lit("waterway")).rlike(waterway_pattern), F.lit(False))
+        return ok
+    return F.filter(F.coalesce(elements, F.array().cast(f"array<{OSM_ELEMENT}>")), keep)
 
 
 def parse_osm_ways(feeds: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINT = "struct<lon:double,lat:double>"
 LINE = f"array<{POINT}>"
@@ -68,13 +69,33 @@ SCHEMAS = {
 }
 
 
+# Declared column defaults: a null in these columns means the default value.
+DEFAULTS = {
+    "cities": {"country": "'India'"},
+    "wards": {"elevation_source": "'opentopodata_srtm30m'"},
+    "rainfall_stations": {"active": "true"},
+    "rainfall_observations": {"duration_hrs": "24", "source": "'IMD'"},
+    "flood_scores": {"model_version": "'v2.0'"},
+    "flood_events": {"deaths": "0", "displaced": "0", "source": "'NDMA'"},
+    "flood_alerts": {"active": "true", "channels": "array('dashboard')"},
+    "drain_reports": {"severity": "'MEDIUM'", "status": "'SUBMITTED'"},
+}
+
+
+def with_declared_defaults(df: DataFrame, name: str) -> DataFrame:
+    """Replace nulls in defaulted columns by their declared defaults (columns absent from ``df`` are skipped)."""
+    fills = {c: F.coalesce(F.col(c), F.expr(v)) for c, v in DEFAULTS.get(name, {}).items() if c in df.columns}
+    return df.withColumns(fills) if fills else df
+
+
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one domain table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, defaults: bool = False) -> DataFrame:
+    """Scan one domain table with its declared schema; ``defaults`` fills declared defaults."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return with_declared_defaults(df, name) if defaults else df
 
 
 class Tables:

@@ -111,3 +111,22 @@ def test_asof_values_fresh_then_baseline(spark):
     assert got[t0 + dt.timedelta(seconds=1799)]["rainfall_mm"] == 9.0
     assert got[t0 + dt.timedelta(seconds=3600)]["rainfall_mm"] == 112.0
     assert all(r["drainage_score"] == 56.0 for r in got.values())
+
+
+def test_waterway_pattern_selects_drainage_ways(spark):
+    payload = json.dumps({"elements": [
+        {"type": "way", "id": 1, "tags": {"waterway": "storm_drain"},
+         "geometry": [{"lat": 19.0, "lon": 72.8}, {"lat": 19.01, "lon": 72.8}]},
+        {"type": "way", "id": 2, "tags": {"waterway": "river"},
+         "geometry": [{"lat": 19.0, "lon": 72.8}, {"lat": 19.01, "lon": 72.8}]},
+        {"type": "way", "id": 3, "geometry": [{"lat": 19.0, "lon": 72.8}, {"lat": 19.01, "lon": 72.8}]}]})
+    f = feeds(spark, [(1, "osm", "Pune", AS_OF, payload)])
+    assert city_drainage(f, AS_OF).first()["line_count"] == 3
+    assert city_drainage(f, AS_OF, "drain|canal|stream").first()["line_count"] == 1
+
+
+def test_declared_defaults(spark):
+    from floodready.sources.tables import with_declared_defaults
+    df = spark.createDataFrame([(1, None, None), (2, 3, "AWS")], "id bigint, duration_hrs int, source string")
+    got = [tuple(r) for r in with_declared_defaults(df, "rainfall_observations").orderBy("id").collect()]
+    assert got == [(1, 24, "IMD"), (2, 3, "AWS")]
