@@ -324,3 +324,25 @@ SELECT city,
             WHEN 'chennai' THEN 5 WHEN 'kolkata' THEN 4 ELSE 0 END AS flood_count
 FROM c
 """
+
+WEATHER_PAYLOADS_SQL = """
+WITH w AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id, city, fetched_at, payload FROM feed_payloads
+  WHERE feed = 'weather' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+p AS (
+  SELECT fetch_id, city, fetched_at,
+         TRY_CAST(json_extract(payload, '$.daily.precipitation_sum') AS DOUBLE[]) AS d,
+         TRY_CAST(json_extract(payload, '$.hourly.precipitation') AS DOUBLE[]) AS h,
+         lower(regexp_replace(city, '^\\\\s+|\\\\s+$', '', 'g')) AS k
+  FROM w)
+SELECT fetch_id, city, fetched_at,
+  round(coalesce(d[1], CASE k WHEN 'mumbai' THEN 168e0 WHEN 'pune' THEN 112e0 WHEN 'delhi' THEN 72e0
+                              WHEN 'chennai' THEN 145e0 WHEN 'kolkata' THEN 158e0 ELSE 150e0 END), 2) AS rainfall_mm,
+  [round(coalesce(d[2], 0e0), 2), round(coalesce(d[3], 0e0), 2), round(coalesce(d[4], 0e0), 2)] AS forecast_72h,
+  round(coalesce(list_sum(list_filter(h[1:24], lambda x: x IS NOT NULL)), 0e0), 2) AS rainfall_24h_mm
+FROM p
+"""
+
+RAINFALL_24H_SQL = f"""
+SELECT fetch_id, rainfall_24h_mm FROM ({WEATHER_PAYLOADS_SQL})
+"""

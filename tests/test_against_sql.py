@@ -28,6 +28,8 @@ CASES = {
     "vertex_segments": (terrain.vertex_segments, terrain.VERTEX_SEGMENTS_SQL),
     "elevation_band_fallback": (feeds.elevation_band_fallback, feeds.ELEVATION_BAND_FALLBACK_SQL),
     "baseline_tables": (feeds.baseline_tables, feeds.BASELINE_TABLES_SQL),
+    "parse_forecast": (lambda s, b: feeds.parse_forecast(s, b, quarantine=False), feeds.WEATHER_PAYLOADS_SQL),
+    "rainfall_24h": (feeds.rainfall_24h, feeds.RAINFALL_24H_SQL),
     "platform_summary": (analytics.platform_summary, analytics.PLATFORM_SUMMARY_SQL),
     "city_flood_summary": (analytics.city_flood_summary, analytics.CITY_FLOOD_SUMMARY_SQL),
     "list_cities": (analytics.list_cities, analytics.LIST_CITIES_SQL),
