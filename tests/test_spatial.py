@@ -103,3 +103,39 @@ def test_polygon_area_and_centroid_with_hole(spark):
     assert r["a"] == pytest.approx(12.0)
     # L-shape: centroid of 16-area square minus 4-area corner square.
     assert r["c"]["x"] == pytest.approx((16 * 2 - 4 * 1) / 12) and r["c"]["y"] == pytest.approx((16 * 2 - 4 * 1) / 12)
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+GRID = 0.001
+
+
+@st.composite
+def shapes(draw):
+    """Rectangles (some with a rectangular hole) and polylines on a coarse lattice, so that
+    touching corners, shared edges and collinear runs happen often."""
+    polys = []
+    for pid in range(draw(st.integers(1, 4))):
+        x, y = draw(st.integers(0, 20)), draw(st.integers(0, 20))
+        w, h = draw(st.integers(2, 8)), draw(st.integers(2, 8))
+        rings = [ring([(x * GRID, y * GRID), ((x + w) * GRID, y * GRID), ((x + w) * GRID, (y + h) * GRID),
+                       (x * GRID, (y + h) * GRID), (x * GRID, y * GRID)])]
+        if w >= 4 and h >= 4 and draw(st.booleans()):
+            rings.append(ring(square((x + 1) * GRID, (y + 1) * GRID, 2 * GRID)))
+        polys.append((pid, rings))
+    lines = []
+    for lid in range(draw(st.integers(1, 6))):
+        pts = draw(st.lists(st.tuples(st.integers(-2, 30), st.integers(-2, 30)), min_size=2, max_size=5))
+        lines.append((100 + lid, ring([(a * GRID, b * GRID) for a, b in pts])))
+    return polys, lines
+
+
+@settings(max_examples=15, deadline=None)
+@given(shapes(), st.sampled_from([0.002, 0.005, 0.013]))
+def test_grid_join_equals_brute_force_on_random_shapes(spark, data, cell):
+    polys, lines = data
+    p = spark.createDataFrame(polys, POLY)
+    l = spark.createDataFrame(lines, LINE)
+    got = {(r[0], r[1]) for r in lines_meet_polygons(l, "id", "pts", p, "id", "rings", cell).collect()}
+    assert got == brute_pairs(l, p)
