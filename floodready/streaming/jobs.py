@@ -153,8 +153,8 @@ FEED_STATE_SCHEMA = ("city string, fetched_at timestamp_ntz, fetch_id bigint, ra
                      "forecast_72h array<double>, rainfall_24h_mm double")
 
 
-def _weather_updates(spark: SparkSession, source: str) -> DataFrame:
-    f = read_stream(spark, source, "feed_payloads")
+def _weather_updates(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    f = read_stream(spark, source, "feed_payloads", files_per_batch)
     w = fp.feed_of(f, "weather")
     vals = fp.weather_values(F.col("v"), F.col("city_key"))
     return w.select(F.col("city_key").alias("city"), "fetched_at", "fetch_id", *[c.alias(n) for n, c in vals.items()])
@@ -187,9 +187,13 @@ ALERT_SCHEMA = ("fetch_id bigint, ward_id bigint, fetched_at timestamp_ntz, rain
 
 
 def rescore_alerts_stream(spark: SparkSession, source: str, snapshot: DataFrame, output: str, checkpoint: str,
-                          once: bool = True) -> StreamingQuery:
-    """Each weather update rescores its city's wards; red and watch wards become alert rows."""
-    u = _weather_updates(spark, source).select("city", "fetch_id", "fetched_at", "rainfall_mm")
+                          once: bool = True, files_per_batch: int = 8) -> StreamingQuery:
+    """Each weather update rescores its city's wards; red and watch wards become alert rows.
+
+    A micro-batch takes at most ``files_per_batch`` landed payload files, which bounds the size
+    of the broadcast side of the join below even when a backlog is replayed.
+    """
+    u = _weather_updates(spark, source, files_per_batch).select("city", "fetch_id", "fetched_at", "rainfall_mm")
     wards = snapshot.select(F.col("id").alias("ward_id"), city_key("city").alias("city"), "elevation_m",
                             "drainage_pct", "flood_events_5yr").where(F.col("city").isNotNull())
     # The micro-batch of weather updates is small and bounded by the trigger; broadcasting it
