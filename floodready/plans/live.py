@@ -196,7 +196,8 @@ def alert_message(severity, name, city, score, rainfall_mm) -> "F.Column":
     prefix = F.when(severity == "CRITICAL", F.lit(CRITICAL_PREFIX)).otherwise(F.lit(WARNING_PREFIX))
     return F.concat(prefix, F.lit(": "), F.coalesce(name, F.lit("")), F.lit(", "), F.coalesce(city, F.lit("")),
                     F.lit(" — Score "), score.cast("string"), F.lit("/100. Live rainfall: "),
-                    F.call_function("format_number", rainfall_mm.cast("double"), F.lit("0.0")), F.lit("mm."))
+                    F.coalesce(F.call_function("format_number", rainfall_mm.cast("double"), F.lit("0.0")),
+                               F.lit("n/a")), F.lit("mm."))
 
 
 def generate_auto_alerts(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
