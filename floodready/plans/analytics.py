@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from floodready.functions.cities import city_key
 from floodready.functions.numbers import mean_half_up_1dp
 from floodready.plans.common import resolve_output, DEFAULT_AS_OF, FIVE_YEARS_SECONDS, seconds, ts, write_table
-from floodready.plans.feeds import city_flood_history
+from floodready.plans.feeds import CITY_FLOOD_HISTORY_SQL, city_flood_history
 from floodready.plans.live import live_ranking
 from floodready.plans.wards import LATEST_SNAPSHOT_SQL, latest_snapshot
 from floodready.sources.tables import Tables
@@ -288,3 +288,10 @@ c AS (SELECT DISTINCT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS cit
 SELECT coalesce(c.city, s.city) AS city, coalesce(s.peak, 180e0) AS peak_rainfall_mm
 FROM c FULL JOIN s ON c.city = s.city
 """
+
+DISTINCT_CITIES_SQL = f"""
+WITH k AS (SELECT DISTINCT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city FROM wards
+           WHERE city IS NOT NULL AND lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) <> ''),
+h AS ({CITY_FLOOD_HISTORY_SQL})
+SELECT k.city, coalesce(h.flood_events_5yr, 0)::BIGINT AS flood_events_5yr FROM k LEFT JOIN h ON h.city = k.city
+"""

@@ -333,7 +333,7 @@ p AS (
   SELECT fetch_id, city, fetched_at,
          TRY_CAST(json_extract(payload, '$.daily.precipitation_sum') AS DOUBLE[]) AS d,
          TRY_CAST(json_extract(payload, '$.hourly.precipitation') AS DOUBLE[]) AS h,
-         lower(regexp_replace(city, '^\\\\s+|\\\\s+$', '', 'g')) AS k
+         lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS k
   FROM w)
 SELECT fetch_id, city, fetched_at,
   round(coalesce(d[1], CASE k WHEN 'mumbai' THEN 168e0 WHEN 'pune' THEN 112e0 WHEN 'delhi' THEN 72e0
@@ -346,3 +346,75 @@ FROM p
 RAINFALL_24H_SQL = f"""
 SELECT fetch_id, rainfall_24h_mm FROM ({WEATHER_PAYLOADS_SQL})
 """
+
+DISASTER_REPORTS_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id, city, fetched_at, payload FROM feed_payloads
+  WHERE feed = 'disaster' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+l AS (
+  SELECT fetch_id, city, fetched_at,
+    CASE WHEN json_type(payload, '$.data') = 'ARRAY' THEN json_extract(payload, '$.data')
+         WHEN json_type(payload, '$.results') = 'ARRAY' THEN json_extract(payload, '$.results')
+         WHEN json_type(payload, '$.reports') = 'ARRAY' THEN json_extract(payload, '$.reports')
+         WHEN json_type(payload, '$.content') = 'ARRAY' THEN json_extract(payload, '$.content') END AS items
+  FROM p),
+i AS (
+  SELECT fetch_id, city, fetched_at, CAST(u.idx - 1 AS INTEGER) AS item_index, u.item
+  FROM l, LATERAL (SELECT unnest(CAST(items AS JSON[])) AS item,
+                          generate_subscripts(CAST(items AS JSON[]), 1) AS idx) u
+  WHERE items IS NOT NULL),
+s AS (
+  SELECT *,
+    CASE WHEN json_type(item, '$.fields') = 'OBJECT' THEN coalesce(
+      CASE WHEN json_type(item, '$.fields."date.created"') = 'VARCHAR'
+                AND length(json_extract_string(item, '$.fields."date.created"')) > 0
+           THEN json_extract_string(item, '$.fields."date.created"') END,
+      CASE WHEN json_type(item, '$.fields."date.created.time"') = 'VARCHAR'
+                AND length(json_extract_string(item, '$.fields."date.created.time"')) > 0
+           THEN json_extract_string(item, '$.fields."date.created.time"') END) END AS from_fields,
+    CASE WHEN json_type(item, '$.date') = 'VARCHAR' THEN json_extract_string(item, '$.date') END AS top_date,
+    coalesce(
+      CASE WHEN json_type(item, '$.disaster.severity') = 'VARCHAR'
+           THEN json_extract_string(item, '$.disaster.severity') END,
+      CASE WHEN json_type(item, '$.fields."disaster.severity"') = 'VARCHAR'
+           THEN json_extract_string(item, '$.fields."disaster.severity"') END,
+      CASE WHEN json_type(item, '$.fields."disaster.severity.name"') = 'VARCHAR'
+           THEN json_extract_string(item, '$.fields."disaster.severity.name"') END) AS severity
+  FROM i)
+SELECT fetch_id, item_index, city,
+  CASE WHEN regexp_full_match(coalesce(from_fields, top_date),
+         '\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?)?(Z|[+-]\\d{2}:?\\d{2})?')
+       THEN CAST(TRY_CAST(coalesce(from_fields, top_date) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+  END AS created_at,
+  severity
+FROM s
+"""
+
+REPORT_CREATED_AT_SQL = f"""
+SELECT fetch_id, item_index, created_at FROM ({DISASTER_REPORTS_SQL})
+"""
+
+RECENT_REPORTS_SQL = f"""
+SELECT fetch_id, item_index, city, created_at FROM ({DISASTER_REPORTS_SQL})
+WHERE created_at IS NULL OR created_at >= TIMESTAMP '2026-07-01 00:00:00' - to_seconds(157788000)
+"""
+
+CITY_FLOOD_HISTORY_SQL = f"""
+WITH n AS (
+  SELECT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city, fetch_id, fetched_at,
+         row_number() OVER (PARTITION BY lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g'))
+                            ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM feed_payloads
+  WHERE feed = 'disaster' AND fetched_at <= TIMESTAMP '2026-07-01 00:00:00'
+    AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+r AS ({DISASTER_REPORTS_SQL})
+SELECT n.city,
+  count(r.item_index) FILTER (WHERE r.created_at IS NULL
+                              OR r.created_at >= TIMESTAMP '2026-07-01 00:00:00' - to_seconds(157788000))::BIGINT
+    AS flood_events_5yr,
+  count(r.item_index)::BIGINT AS total_reports_matched,
+  n.fetched_at
+FROM n LEFT JOIN r ON r.fetch_id = n.fetch_id
+WHERE n.rn = 1
+GROUP BY n.city, n.fetched_at
+"""

@@ -30,6 +30,11 @@ CASES = {
     "baseline_tables": (feeds.baseline_tables, feeds.BASELINE_TABLES_SQL),
     "parse_forecast": (lambda s, b: feeds.parse_forecast(s, b, quarantine=False), feeds.WEATHER_PAYLOADS_SQL),
     "rainfall_24h": (feeds.rainfall_24h, feeds.RAINFALL_24H_SQL),
+    "parse_disaster_reports": (feeds.parse_disaster_reports, feeds.DISASTER_REPORTS_SQL),
+    "report_created_at": (feeds.report_created_at, feeds.REPORT_CREATED_AT_SQL),
+    "recent_major_reports": (feeds.recent_major_reports, feeds.RECENT_REPORTS_SQL),
+    "flood_history_count": (feeds.flood_history_count, feeds.CITY_FLOOD_HISTORY_SQL),
+    "distinct_cities": (analytics.distinct_cities, analytics.DISTINCT_CITIES_SQL),
     "platform_summary": (analytics.platform_summary, analytics.PLATFORM_SUMMARY_SQL),
     "city_flood_summary": (analytics.city_flood_summary, analytics.CITY_FLOOD_SUMMARY_SQL),
     "list_cities": (analytics.list_cities, analytics.LIST_CITIES_SQL),
