@@ -418,3 +418,63 @@ FROM n LEFT JOIN r ON r.fetch_id = n.fetch_id
 WHERE n.rn = 1
 GROUP BY n.city, n.fetched_at
 """
+
+ELEVATION_PAIRS_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id, fetched_at, payload FROM feed_payloads
+  WHERE feed = 'elevation' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+l AS (
+  SELECT fetch_id, fetched_at, CAST(json_extract(payload, '$.locations') AS JSON[]) AS locs,
+         CASE WHEN json_type(payload, '$.results') = 'ARRAY'
+              THEN CAST(json_extract(payload, '$.results') AS JSON[]) END AS res
+  FROM p WHERE json_type(payload, '$.locations') = 'ARRAY'),
+x AS (
+  SELECT fetch_id, fetched_at, res, u.loc, CAST(u.i - 1 AS INTEGER) AS position
+  FROM l, LATERAL (SELECT unnest(locs) AS loc, generate_subscripts(locs, 1) AS i) u)
+SELECT fetch_id, position, CAST(json_extract(loc, '$.lat') AS DOUBLE) AS lat,
+  CAST(json_extract(loc, '$.lng') AS DOUBLE) AS lng,
+  CASE WHEN json_type(res[position + 1], '$.elevation') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+       THEN CAST(json_extract(res[position + 1], '$.elevation') AS DOUBLE) END AS elevation,
+  fetched_at
+FROM x
+"""
+
+OSM_WAYS_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id, payload FROM feed_payloads
+  WHERE feed = 'osm' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_type(payload, '$.elements') = 'ARRAY'),
+x AS (
+  SELECT fetch_id, u.el, CAST(u.i - 1 AS INTEGER) AS position
+  FROM p, LATERAL (SELECT unnest(CAST(json_extract(payload, '$.elements') AS JSON[])) AS el,
+                          generate_subscripts(CAST(json_extract(payload, '$.elements') AS JSON[]), 1) AS i) u)
+SELECT fetch_id, position, TRY_CAST(json_extract(el, '$.id') AS BIGINT) AS osm_id,
+  coalesce(json_extract_string(el, '$.tags.waterway'), 'unknown') AS waterway,
+  list_transform(CAST(json_extract(el, '$.geometry') AS STRUCT(lat DOUBLE, lon DOUBLE)[]),
+                 lambda g: {'lon': g.lon, 'lat': g.lat}) AS vertices
+FROM x
+WHERE json_extract_string(el, '$.type') = 'way' AND json_type(el, '$.geometry') = 'ARRAY'
+  AND json_array_length(el, '$.geometry') >= 2
+"""
+
+HAZARD_FEATURES_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id, payload FROM feed_payloads
+  WHERE feed = 'hazard' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_type(payload, '$.features') = 'ARRAY'),
+x AS (
+  SELECT fetch_id, u.f, CAST(u.i - 1 AS INTEGER) AS position
+  FROM p, LATERAL (SELECT unnest(CAST(json_extract(payload, '$.features') AS JSON[])) AS f,
+                          generate_subscripts(CAST(json_extract(payload, '$.features') AS JSON[]), 1) AS i) u),
+g AS (SELECT *, json_extract_string(f, '$.geometry.type') AS geom_type FROM x)
+SELECT fetch_id, position, geom_type,
+  CASE WHEN geom_type = 'Point' THEN {'lon': TRY_CAST(json_extract(f, '$.geometry.coordinates[0]') AS DOUBLE),
+                                      'lat': TRY_CAST(json_extract(f, '$.geometry.coordinates[1]') AS DOUBLE)} END AS point,
+  CASE WHEN geom_type = 'Polygon' THEN list_transform(
+         TRY_CAST(json_extract(f, '$.geometry.coordinates') AS DOUBLE[][][]),
+         lambda r: list_transform(r, lambda c: {'lon': c[1], 'lat': c[2]})) END AS rings,
+  TRY_CAST(json_extract(f, '$.properties.year') AS INTEGER) AS year,
+  json_extract_string(f, '$.properties.severity') AS severity,
+  json_extract_string(f, '$.properties.city') AS city
+FROM g
+"""

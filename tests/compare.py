@@ -36,7 +36,8 @@ def _norm(v, places: int):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
+        # Structs come back as dicts in field order; Spark rows as tuples in the same order.
+        return tuple(_norm(x, places) for x in v.values())
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if hasattr(v, "asDict"):

@@ -35,6 +35,9 @@ CASES = {
     "recent_major_reports": (feeds.recent_major_reports, feeds.RECENT_REPORTS_SQL),
     "flood_history_count": (feeds.flood_history_count, feeds.CITY_FLOOD_HISTORY_SQL),
     "distinct_cities": (analytics.distinct_cities, analytics.DISTINCT_CITIES_SQL),
+    "parse_elevation": (feeds.parse_elevation, feeds.ELEVATION_PAIRS_SQL),
+    "parse_osm_ways": (feeds.parse_osm_ways, feeds.OSM_WAYS_SQL),
+    "scan_flood_hazard": (feeds.scan_flood_hazard, feeds.HAZARD_FEATURES_SQL),
     "platform_summary": (analytics.platform_summary, analytics.PLATFORM_SUMMARY_SQL),
     "city_flood_summary": (analytics.city_flood_summary, analytics.CITY_FLOOD_SUMMARY_SQL),
     "list_cities": (analytics.list_cities, analytics.LIST_CITIES_SQL),
