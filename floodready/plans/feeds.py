@@ -478,3 +478,46 @@ SELECT fetch_id, position, geom_type,
   json_extract_string(f, '$.properties.city') AS city
 FROM g
 """
+
+CITY_WEATHER_SQL = f"""
+WITH w AS ({WEATHER_PAYLOADS_SQL}),
+n AS (
+  SELECT *, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS k,
+         row_number() OVER (PARTITION BY lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g'))
+                            ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM w WHERE fetched_at <= TIMESTAMP '2026-07-01 00:00:00'),
+c AS (SELECT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS city FROM cities),
+j AS (
+  SELECT c.city, n.rainfall_mm, n.forecast_72h, n.rainfall_24h_mm, n.fetched_at,
+         n.fetched_at IS NOT NULL AND n.fetched_at > TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 1800 SECOND AS fresh
+  FROM c LEFT JOIN n ON n.k = c.city AND n.rn = 1)
+SELECT city,
+  CASE WHEN fresh THEN rainfall_mm
+       ELSE CASE city WHEN 'mumbai' THEN 168e0 WHEN 'pune' THEN 112e0 WHEN 'delhi' THEN 72e0
+                      WHEN 'chennai' THEN 145e0 WHEN 'kolkata' THEN 158e0 ELSE 150e0 END END AS rainfall_mm,
+  CASE WHEN fresh THEN forecast_72h ELSE [0e0, 0e0, 0e0] END AS forecast_72h,
+  CASE WHEN fresh THEN rainfall_24h_mm END AS rainfall_24h_mm,
+  CASE WHEN fresh THEN 'feed' ELSE 'baseline' END AS source,
+  CASE WHEN fresh THEN fetched_at END AS fetched_at
+FROM j
+"""
+
+CENTROID_ELEVATION_SQL = f"""
+WITH e AS ({ELEVATION_PAIRS_SQL}),
+k AS (
+  SELECT round_even(lat, 2) AS clat, round_even(lng, 2) AS clng, elevation,
+         row_number() OVER (PARTITION BY round_even(lat, 2), round_even(lng, 2)
+                            ORDER BY fetched_at DESC, fetch_id DESC, position ASC) AS rn
+  FROM e
+  WHERE elevation IS NOT NULL AND fetched_at <= TIMESTAMP '2026-07-01 00:00:00'
+    AND fetched_at >= TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 86400 SECOND)
+SELECT w.id AS ward_id,
+  coalesce(k.elevation,
+    CASE WHEN w.centroid.lat BETWEEN 12.5 AND 13.5 THEN 6e0 WHEN w.centroid.lat BETWEEN 18.4 AND 18.7 THEN 550e0
+         WHEN w.centroid.lat BETWEEN 19.0 AND 19.3 THEN 10e0 WHEN w.centroid.lat BETWEEN 22.4 AND 22.7 THEN 7e0
+         WHEN w.centroid.lat BETWEEN 28.5 AND 29.0 THEN 210e0 ELSE 50e0 END) AS elevation_m,
+  CASE WHEN k.elevation IS NOT NULL THEN 'feed' ELSE 'fallback' END AS source
+FROM wards w
+LEFT JOIN k ON k.rn = 1 AND k.clat = round_even(w.centroid.lat, 2) AND k.clng = round_even(w.centroid.lon, 2)
+WHERE w.centroid IS NOT NULL
+"""

@@ -429,3 +429,21 @@ def rule_based_risk_rows(features: DataFrame) -> DataFrame:
 def rule_based_risk_job(spark: SparkSession, base: str) -> DataFrame:
     from floodready.plans.features import ward_features
     return rule_based_risk_rows(ward_features(Tables(spark, base)))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+TRAINING_ROWS_SQL = """
+SELECT f.id AS score_id, CAST(f.rainfall_mm AS DOUBLE) AS rainfall_intensity,
+  CAST(f.elevation_m AS DOUBLE) AS mean_elevation, 0.6e0 * CAST(f.elevation_m AS DOUBLE) AS min_elevation,
+  CAST(CASE WHEN f.elevation_m <= 0 THEN 95 WHEN f.elevation_m <= 5 THEN 80 WHEN f.elevation_m <= 10 THEN 55
+            WHEN f.elevation_m <= 20 THEN 30 WHEN f.elevation_m <= 50 THEN 15 WHEN f.elevation_m <= 100 THEN 5
+            ELSE 1 END AS DOUBLE) AS low_lying_pct,
+  CAST(f.drainage_pct AS DOUBLE) / 100e0 AS drainage_density,
+  CAST(f.flood_events_5yr AS DOUBLE) AS flood_events_5yr,
+  coalesce(CAST(w.area_km2 AS DOUBLE), 10e0) AS area_km2,
+  CASE WHEN f.risk_class IN ('RED_ALERT', 'WATCH_ZONE') THEN 1 ELSE 0 END AS label
+FROM flood_scores f JOIN wards w ON f.ward_id = w.id
+WHERE f.rainfall_mm IS NOT NULL AND f.elevation_m IS NOT NULL AND f.drainage_pct IS NOT NULL
+  AND f.flood_events_5yr IS NOT NULL
+"""

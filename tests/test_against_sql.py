@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from floodready.plans import analytics, feeds, intake, live, terrain, wards
+from floodready.plans import analytics, feeds, intake, live, model, terrain, wards
 
 from compare import assert_same, duck
 
@@ -38,6 +38,9 @@ CASES = {
     "parse_elevation": (feeds.parse_elevation, feeds.ELEVATION_PAIRS_SQL),
     "parse_osm_ways": (feeds.parse_osm_ways, feeds.OSM_WAYS_SQL),
     "scan_flood_hazard": (feeds.scan_flood_hazard, feeds.HAZARD_FEATURES_SQL),
+    "refresh_city_weather": (lambda s, b: feeds.refresh_city_weather(s, b, output=False), feeds.CITY_WEATHER_SQL),
+    "elevation_lookup": (feeds.elevation_lookup, feeds.CENTROID_ELEVATION_SQL),
+    "training_set": (model.training_set, model.TRAINING_ROWS_SQL),
     "platform_summary": (analytics.platform_summary, analytics.PLATFORM_SUMMARY_SQL),
     "city_flood_summary": (analytics.city_flood_summary, analytics.CITY_FLOOD_SUMMARY_SQL),
     "list_cities": (analytics.list_cities, analytics.LIST_CITIES_SQL),
