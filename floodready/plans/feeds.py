@@ -521,3 +521,33 @@ FROM wards w
 LEFT JOIN k ON k.rn = 1 AND k.clat = round_even(w.centroid.lat, 2) AND k.clng = round_even(w.centroid.lon, 2)
 WHERE w.centroid IS NOT NULL
 """
+
+CITY_DRAINAGE_SQL = """
+WITH p AS (
+  SELECT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city, fetch_id, fetched_at, payload,
+         row_number() OVER (PARTITION BY lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g'))
+                            ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM feed_payloads
+  WHERE feed = 'osm' AND fetched_at <= TIMESTAMP '2026-07-01 00:00:00'
+    AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+n AS (SELECT * FROM p WHERE rn = 1),
+e AS (
+  SELECT n.city, u.el FROM n, LATERAL (SELECT unnest(CASE WHEN json_type(payload, '$.elements') = 'ARRAY'
+      THEN CAST(json_extract(payload, '$.elements') AS JSON[]) ELSE [] END) AS el) u),
+ways AS (
+  SELECT city, CAST(json_extract(el, '$.geometry') AS STRUCT(lat DOUBLE, lon DOUBLE)[]) AS g FROM e
+  WHERE json_extract_string(el, '$.type') = 'way' AND json_type(el, '$.geometry') = 'ARRAY'
+    AND json_array_length(el, '$.geometry') >= 2),
+seg AS (
+  SELECT city, g[i - 1] AS a, g[i] AS b FROM ways, LATERAL (SELECT unnest(range(2, len(g) + 1)) AS i) u),
+len AS (
+  SELECT city, sum(2e0 * 6371000e0 * atan2(sqrt(h), sqrt(1e0 - h))) AS total, count(*) AS pairs FROM (
+    SELECT city, pow(sin(radians(b.lat - a.lat) / 2e0), 2)
+                 + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2e0), 2) AS h
+    FROM seg) GROUP BY city),
+cnt AS (SELECT city, count(*) AS line_count FROM ways GROUP BY city)
+SELECT n.city, coalesce(len.total, 0e0) AS total_length_m, coalesce(cnt.line_count, 0)::BIGINT AS line_count,
+  round(greatest(0e0, least(100e0, coalesce(len.total, 0e0) / 300000e0 * 100e0)), 2) AS drainage_score,
+  n.fetched_at
+FROM n LEFT JOIN len ON len.city = n.city LEFT JOIN cnt ON cnt.city = n.city
+"""

@@ -41,6 +41,7 @@ CASES = {
     "refresh_city_weather": (lambda s, b: feeds.refresh_city_weather(s, b, output=False), feeds.CITY_WEATHER_SQL),
     "elevation_lookup": (feeds.elevation_lookup, feeds.CENTROID_ELEVATION_SQL),
     "training_set": (model.training_set, model.TRAINING_ROWS_SQL),
+    "city_drainage_score": (feeds.city_drainage_score, feeds.CITY_DRAINAGE_SQL),
     "platform_summary": (analytics.platform_summary, analytics.PLATFORM_SUMMARY_SQL),
     "city_flood_summary": (analytics.city_flood_summary, analytics.CITY_FLOOD_SUMMARY_SQL),
     "list_cities": (analytics.list_cities, analytics.LIST_CITIES_SQL),
