@@ -14,7 +14,7 @@ from floodready.functions.cities import city_key
 from floodready.functions.numbers import mean_half_up_1dp
 from floodready.plans.common import resolve_output, DEFAULT_AS_OF, FIVE_YEARS_SECONDS, seconds, ts, write_table
 from floodready.plans.feeds import CITY_FLOOD_HISTORY_SQL, city_flood_history
-from floodready.plans.live import live_ranking
+from floodready.plans.live import LIVE_ROWS_SQL, live_ranking
 from floodready.plans.wards import LATEST_SNAPSHOT_SQL, latest_snapshot
 from floodready.sources.tables import Tables
 
@@ -295,3 +295,14 @@ WITH k AS (SELECT DISTINCT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) A
 h AS ({CITY_FLOOD_HISTORY_SQL})
 SELECT k.city, coalesce(h.flood_events_5yr, 0)::BIGINT AS flood_events_5yr FROM k LEFT JOIN h ON h.city = k.city
 """
+
+SUMMARY_BY_CITY_SQL = f"""
+WITH r AS (SELECT *, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS k FROM ({LIVE_ROWS_SQL}))
+SELECT k AS city, count(*)::BIGINT AS wards,
+  count(*) FILTER (WHERE risk_class = 'RED_ALERT')::BIGINT AS red,
+  count(*) FILTER (WHERE risk_class = 'WATCH_ZONE')::BIGINT AS watch,
+  count(*) FILTER (WHERE risk_class = 'SAFE_ZONE')::BIGINT AS safe,
+  CAST({_sql_mean_1dp("CAST(score AS DECIMAL(18,2))")} AS DOUBLE) AS avg_score,
+  CAST({_sql_mean_1dp("CAST(rainfall_mm AS DECIMAL(18,2))")} AS DOUBLE) AS avg_rainfall_mm
+FROM r WHERE k IS NOT NULL GROUP BY k
+"""

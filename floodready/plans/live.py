@@ -27,8 +27,8 @@ from floodready.functions.scoring import (class_colour, composite_risk, readines
 from floodready.operators.latest import newest_per_key, newest_with_ties
 from floodready.operators.ordering import with_position
 from floodready.plans.common import resolve_output, DEFAULT_AS_OF, FEED_TTL_SECONDS, seconds, ts, write_table
-from floodready.plans.feeds import city_drainage, city_weather
-from floodready.plans.wards import latest_snapshot
+from floodready.plans.feeds import CITY_DRAINAGE_SQL, CITY_WEATHER_SQL, city_drainage, city_weather
+from floodready.plans.wards import LATEST_SNAPSHOT_SQL, latest_snapshot
 from floodready.sources.tables import Tables
 
 SCORE_INPUTS = ["rainfall_mm", "elevation_m", "drainage_pct", "flood_events_5yr"]
@@ -391,3 +391,98 @@ SELECT id, score, risk_class,
                   WHEN 'SAFE_ZONE' THEN '#32d74b' END AS colour
 FROM r
 """
+
+_RAIN_BASELINE_SQL = ("CASE {k} WHEN 'mumbai' THEN 168e0 WHEN 'pune' THEN 112e0 WHEN 'delhi' THEN 72e0 "
+                      "WHEN 'chennai' THEN 145e0 WHEN 'kolkata' THEN 158e0 ELSE 150e0 END")
+_DRAIN_BASELINE_SQL = ("CASE {k} WHEN 'mumbai' THEN 28e0 WHEN 'pune' THEN 56e0 WHEN 'delhi' THEN 34e0 "
+                       "WHEN 'chennai' THEN 24e0 WHEN 'kolkata' THEN 30e0 ELSE 35e0 END")
+
+
+def _live_rows_sql(latest_rows: str, rescore_all: bool) -> str:
+    """DuckDB: latest rows (score_id, ward_id, name, city, score, risk_class, inputs) rescored live."""
+    rescored = "true" if rescore_all else (
+        "coalesce(r.k IN ('mumbai', 'pune', 'delhi', 'chennai', 'kolkata'), false)")
+    drain = (f"coalesce(od.drainage_score, {_DRAIN_BASELINE_SQL.format(k='r.k')})" if rescore_all else
+             f"CASE WHEN {rescored} THEN coalesce(od.drainage_score, {_DRAIN_BASELINE_SQL.format(k='r.k')}) "
+             "ELSE coalesce(od.drainage_score, 35e0) END")
+    return f"""
+WITH r AS (SELECT *, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS k FROM ({latest_rows})),
+cw AS ({CITY_WEATHER_SQL}),
+od AS (SELECT city, drainage_score FROM ({CITY_DRAINAGE_SQL})
+       WHERE fetched_at > TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 1800 SECOND),
+j AS (
+  SELECT r.*, {rescored} AS rescored,
+    coalesce(cw.rainfall_mm, {_RAIN_BASELINE_SQL.format(k='r.k')}) AS city_rain,
+    coalesce(cw.source, 'baseline') AS rain_source,
+    {drain} AS drain
+  FROM r LEFT JOIN cw ON cw.city = r.k LEFT JOIN od ON od.city = r.k),
+c AS (
+  SELECT *,
+    CASE WHEN rescored THEN city_rain ELSE CAST(rainfall_mm AS DOUBLE) END AS live_rain,
+    ((greatest(0e0, least(1e0, (city_rain - 50e0) / 300e0)) * 0.4e0
+      + greatest(0e0, least(1e0, 1e0 - (CAST(elevation_m AS DOUBLE) - 2e0) / 698e0)) * 0.3e0)
+      + greatest(0e0, least(1e0, 1e0 - (drain - 10e0) / 80e0)) * 0.2e0)
+      + greatest(0e0, least(1e0, CAST(flood_events_5yr AS DOUBLE) / 8e0)) * 0.1e0 AS composite
+  FROM j),
+s AS (
+  SELECT *,
+    CASE WHEN NOT rescored THEN score
+         WHEN elevation_m IS NULL OR flood_events_5yr IS NULL THEN NULL
+         ELSE CAST(greatest(5e0, least(95e0, round_even((1e0 - composite) * 100e0, 0))) AS INTEGER) END AS live_score
+  FROM c)
+SELECT ward_id, score_id, name, city, score AS stored_score, live_rain AS rainfall_mm, drain AS drainage_pct,
+  live_score AS score,
+  CASE WHEN NOT rescored THEN risk_class WHEN live_score IS NULL THEN NULL WHEN live_score <= 40 THEN 'RED_ALERT'
+       WHEN live_score <= 70 THEN 'WATCH_ZONE' ELSE 'SAFE_ZONE' END AS risk_class,
+  CASE WHEN rescored THEN rain_source ELSE 'stored' END AS source
+FROM s
+"""
+
+
+LATEST_ROWS_WITH_TIES_SQL = """
+SELECT f.id AS score_id, f.ward_id, w.name, w.city, f.score, f.risk_class, f.rainfall_mm, f.elevation_m,
+       f.drainage_pct, f.flood_events_5yr
+FROM flood_scores f
+JOIN (SELECT ward_id, max(computed_at) AS m FROM flood_scores
+      WHERE ward_id IS NOT NULL AND computed_at IS NOT NULL GROUP BY ward_id) t
+  ON f.ward_id = t.ward_id AND f.computed_at = t.m
+JOIN wards w ON w.id = f.ward_id
+"""
+
+LIVE_ROWS_SQL = _live_rows_sql(LATEST_ROWS_WITH_TIES_SQL, rescore_all=False)
+
+LIVE_RANKING_SQL = f"""
+SELECT ward_id, score_id, name, city, rainfall_mm, drainage_pct, score, risk_class,
+  row_number() OVER (ORDER BY score NULLS LAST, ward_id, score_id) AS rank
+FROM ({LIVE_ROWS_SQL})
+"""
+
+LIVE_RESCORE_SQL = f"""
+SELECT score_id, ward_id, rainfall_mm, drainage_pct, score, risk_class, source FROM ({LIVE_ROWS_SQL})
+"""
+
+FILTERED_WARDS_SQL = f"""
+SELECT ward_id, score_id, city, stored_score, score, risk_class,
+  row_number() OVER (ORDER BY score NULLS LAST, ward_id, score_id) AS rank
+FROM ({LIVE_ROWS_SQL})
+"""
+
+RANKING_SOURCE_SQL = f"""
+SELECT score_id, ward_id, score, 'database' AS source FROM ({LIVE_ROWS_SQL})
+"""
+
+WARD_DETAIL_SQL = f"""
+SELECT ward_id, rainfall_mm, drainage_pct, score, risk_class FROM ({_live_rows_sql(
+    "SELECT id AS ward_id, CAST(NULL AS BIGINT) AS score_id, name, city, score, risk_class, rainfall_mm, "
+    "elevation_m, drainage_pct, flood_events_5yr FROM (" + LATEST_SNAPSHOT_SQL + ")", rescore_all=True)})
+"""
+
+AUTO_ALERTS_SQL = f"""
+SELECT 99 + row_number() OVER (ORDER BY score, ward_id, score_id) AS alert_id, ward_id,
+  CASE WHEN risk_class = 'RED_ALERT' THEN 'CRITICAL' ELSE 'WARNING' END AS severity, score, risk_class, rainfall_mm,
+  CASE WHEN risk_class = 'RED_ALERT' THEN '⛔ CRITICAL' ELSE '⚠ WARNING' END || ': ' || coalesce(name, '') || ', '
+    || coalesce(city, '') || ' — Score ' || CAST(score AS VARCHAR) || '/100. Live rainfall: '
+    || coalesce(printf('%.1f', rainfall_mm), 'n/a') || 'mm.' AS message,
+  TIMESTAMP '2026-07-01 00:00:00' AS generated_at
+FROM ({LIVE_ROWS_SQL}) WHERE risk_class IN ('RED_ALERT', 'WATCH_ZONE')
+"""

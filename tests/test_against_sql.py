@@ -42,6 +42,13 @@ CASES = {
     "elevation_lookup": (feeds.elevation_lookup, feeds.CENTROID_ELEVATION_SQL),
     "training_set": (model.training_set, model.TRAINING_ROWS_SQL),
     "city_drainage_score": (feeds.city_drainage_score, feeds.CITY_DRAINAGE_SQL),
+    "ward_readiness_ranking": (live.ward_readiness_ranking, live.LIVE_RANKING_SQL),
+    "live_rescore": (live.live_rescore, live.LIVE_RESCORE_SQL),
+    "filter_wards": (live.filter_wards, live.FILTERED_WARDS_SQL),
+    "source_failover": (live.source_failover, live.RANKING_SOURCE_SQL),
+    "ward_detail": (live.ward_detail, live.WARD_DETAIL_SQL),
+    "generate_auto_alerts": (lambda s, b: live.generate_auto_alerts(s, b, output=False), live.AUTO_ALERTS_SQL),
+    "summary_by_city": (analytics.summary_by_city, analytics.SUMMARY_BY_CITY_SQL),
     "platform_summary": (analytics.platform_summary, analytics.PLATFORM_SUMMARY_SQL),
     "city_flood_summary": (analytics.city_flood_summary, analytics.CITY_FLOOD_SUMMARY_SQL),
     "list_cities": (analytics.list_cities, analytics.LIST_CITIES_SQL),
