@@ -551,3 +551,12 @@ SELECT n.city, coalesce(len.total, 0e0) AS total_length_m, coalesce(cnt.line_cou
   n.fetched_at
 FROM n LEFT JOIN len ON len.city = n.city LEFT JOIN cnt ON cnt.city = n.city
 """
+
+ELEVATION_PROFILE_SQL = f"""
+SELECT ward_id, elevation_m, 0.6e0 * elevation_m AS min_elevation,
+  CASE WHEN elevation_m <= 0 THEN 95 WHEN elevation_m <= 5 THEN 80 WHEN elevation_m <= 10 THEN 55
+       WHEN elevation_m <= 20 THEN 30 WHEN elevation_m <= 50 THEN 15 WHEN elevation_m <= 100 THEN 5 ELSE 1 END
+    AS low_lying_pct,
+  source
+FROM ({CENTROID_ELEVATION_SQL})
+"""
