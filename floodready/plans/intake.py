@@ -138,11 +138,16 @@ def _v(df: DataFrame, table: str, rule: str, column: str, id_col: str = "id") ->
 def _unique_id(df: DataFrame, table: str) -> DataFrame:
     """Ids held by rows that differ; exact copies of one row count once.
 
-    ``min`` and ``max`` of the whole row per id differ exactly when the id
-    holds two different rows; both aggregate map-side.
+    First a count per id (a hash aggregate over one column) finds the ids that
+    occur more than once, usually a small set; only their rows are compared
+    whole: ``min`` and ``max`` of the row differ exactly when the id holds two
+    different rows.
     """
+    ids = df.where(F.col("id").isNotNull())
+    repeated = ids.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
+    rows = ids.join(repeated, "id", "left_semi")
     row = F.struct(*[F.col(c) for c in df.columns])
-    g = df.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    g = rows.groupBy("id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     return _v(g.where(F.col("lo") != F.col("hi")), table, "unique", "id")
 
 
