@@ -40,14 +40,15 @@ def parsed_payload(payload: Column) -> Column:
     return F.when(F.ltrim(payload).startswith("{"), F.call_function("try_parse_json", payload))
 
 
-def feed_of(feeds: DataFrame, feed: str, as_of=None, distinct: bool = False) -> DataFrame:
-    """Rows of one feed with the parsed payload ``v``; unparseable rows removed."""
+def feed_of(feeds: DataFrame, feed: str, as_of=None) -> DataFrame:
+    """Rows of one feed with the parsed payload ``v``; unparseable rows removed.
+
+    Re-deliveries (same fetch_id, identical values) are kept here; jobs that need one row per
+    fetch remove them after parsing, on the narrow parsed rows.
+    """
     df = feeds.where(F.col("feed") == F.lit(feed))
     if as_of is not None:
         df = df.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    if distinct:
-        # Re-deliveries carry the same fetch_id and identical values.
-        df = df.dropDuplicates(["fetch_id"])
     return (df.withColumn("city_key", city_key("city"))
               .withColumn("v", parsed_payload(F.col("payload")))
               .where(F.col("v").isNotNull()))
