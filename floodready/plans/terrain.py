@@ -240,3 +240,8 @@ SELECT id AS segment_id, CAST(i AS INTEGER) AS position,
 FROM (SELECT id, geometry, unnest(range(1, len(geometry))) AS i
       FROM drainage_segments WHERE geometry IS NOT NULL AND len(geometry) >= 2)
 """
+
+WARD_BOUNDARIES_SQL = """
+SELECT id AS ward_id, name AS ward_name, city, boundary AS geometry FROM wards
+WHERE lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) = 'mumbai' AND boundary IS NOT NULL
+"""

@@ -26,6 +26,7 @@ CASES = {
     "risk_class": (live.risk_class_job, live.RISK_CLASS_SQL),
     "low_lying_pct": (terrain.low_lying_pct_job, terrain.LOW_LYING_PCT_SQL),
     "vertex_segments": (terrain.vertex_segments, terrain.VERTEX_SEGMENTS_SQL),
+    "scan_ward_boundaries": (terrain.scan_ward_boundaries, terrain.WARD_BOUNDARIES_SQL),
     "elevation_band_fallback": (feeds.elevation_band_fallback, feeds.ELEVATION_BAND_FALLBACK_SQL),
     "baseline_tables": (feeds.baseline_tables, feeds.BASELINE_TABLES_SQL),
     "parse_forecast": (lambda s, b: feeds.parse_forecast(s, b, quarantine=False), feeds.WEATHER_PAYLOADS_SQL),

@@ -81,3 +81,5 @@ def test_small_model_round_trip(spark, base, tmp_path):
     b = [r["probability"] for r in model.predict(loaded, sample).orderBy("score_id").collect()]
     assert a == b
     assert test.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    weights = loaded.stages[-1].featureImportances.toArray()
+    assert len(weights) == len(model.FEATURES) and abs(weights.sum() - 1) < 1e-6 and (weights >= 0).all()
