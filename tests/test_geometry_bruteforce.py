@@ -106,3 +106,40 @@ def test_way_lengths(spark, base):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-12, abs=1e-9)
+
+
+def inside(x, y, rings):
+    """Even-odd ray test over every ring."""
+    odd = False
+    for ring in rings:
+        for p, q in zip(ring, ring[1:]):
+            if (p["lat"] > y) != (q["lat"] > y):
+                if x < (q["lon"] - p["lon"]) * (y - p["lat"]) / (q["lat"] - p["lat"]) + p["lon"]:
+                    odd = not odd
+    return odd
+
+
+def test_zonal_statistics(spark, base):
+    wards = pq.read_table(os.path.join(base, "wards.parquet")).to_pandas()
+    pix = pq.read_table(os.path.join(base, "dem_pixels.parquet")).to_pandas()
+    pix = pix[pix.elevation_m != -9999].drop_duplicates(["lon", "lat"])
+    per_ward = {}
+    for w in wards.itertuples():
+        if w.boundary is None or len(w.boundary) == 0:
+            continue
+        xs = [p["lon"] for p in w.boundary[0]]
+        ys = [p["lat"] for p in w.boundary[0]]
+        box = pix[(pix.lon >= min(xs)) & (pix.lon <= max(xs)) & (pix.lat >= min(ys)) & (pix.lat <= max(ys))]
+        vals = [e for x, y, e in zip(box.lon, box.lat, box.elevation_m) if inside(x, y, w.boundary)]
+        if vals:
+            per_ward[w.id] = vals
+    got = {r["ward_id"]: r for r in terrain.zonal_elevation(spark, base).collect()}
+    assert got.keys() == per_ward.keys()
+    for k, vals in per_ward.items():
+        n = len(vals)
+        mean = sum(vals) / n
+        r = got[k]
+        assert r["pixel_count"] == n and r["min_elevation"] == min(vals) and r["max_elevation"] == max(vals)
+        assert r["mean_elevation"] == pytest.approx(mean, rel=1e-12)
+        assert r["std_elevation"] == pytest.approx(math.sqrt(sum((v - mean) ** 2 for v in vals) / n), abs=1e-9)
+        assert r["low_lying_pct"] == pytest.approx(100 * sum(v < 10 for v in vals) / n)
