@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodready.functions.cities import baseline_drainage, baseline_rain, city_key
+from floodready.functions.cities import baseline_drainage, baseline_flood_count, baseline_rain, city_key
 from floodready.functions.geo import lines_length_m
 from floodready.functions.numbers import clamp, round_half_even
 from floodready.functions.scoring import band_elevation, low_lying_pct
@@ -296,7 +296,7 @@ def fresh_feed_asof(spark: SparkSession, base: str) -> DataFrame:
 
 
 def baseline_tables(spark: SparkSession, base: str) -> DataFrame:
-    from floodready.functions.cities import baseline_flood_count
+    """Per cities row: baseline rain, drainage score and flood count (the defaults for missing feeds)."""
     c = Tables(spark, base).cities.select(city_key("name").alias("city"))
     return c.select("city", baseline_rain(F.col("city")).alias("rain_mm"),
                     baseline_drainage(F.col("city")).alias("drainage_score"),

@@ -22,8 +22,8 @@ from pyspark.sql.utils import AnalysisException
 
 from floodready.functions.cities import baseline_drainage, baseline_rain, city_key, is_baseline_city
 from floodready.functions.numbers import round_half_even
-from floodready.functions.scoring import (class_colour, composite_risk, readiness_score, risk_class,
-                                          risk_components, score_from_composite)
+from floodready.functions.scoring import (DEFAULT_WEIGHTS, class_colour, composite_risk, readiness_score,
+                                          risk_class, risk_components, score_from_composite)
 from floodready.operators.latest import newest_per_key, newest_with_ties
 from floodready.operators.ordering import with_position
 from floodready.plans.common import resolve_output, DEFAULT_AS_OF, FEED_TTL_SECONDS, seconds, ts, write_table
@@ -344,7 +344,6 @@ def risk_components_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def readiness_score_job(spark: SparkSession, base: str, weights=None) -> DataFrame:
-    from floodready.functions.scoring import DEFAULT_WEIGHTS
     w = weights or DEFAULT_WEIGHTS
     s = Tables(spark, base).flood_scores
     comp = composite_risk(*[F.col(c) for c in SCORE_INPUTS], weights=w)
