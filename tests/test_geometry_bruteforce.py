@@ -83,7 +83,7 @@ def test_centroids_and_degree_areas(spark, base):
     for w in wards.itertuples():
         if w.boundary is None or len(w.boundary) == 0:
             continue
-        # Exact rational arithmetic, so the reference carries no cancellation error.
+        # Exact rational arithmetic, so the expected values carry no cancellation error.
         area = mx = my = Fraction(0)
         for i, ring in enumerate(w.boundary):
             pts = [(Fraction(p["lon"]), Fraction(p["lat"])) for p in ring]
