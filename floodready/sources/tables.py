@@ -1,8 +1,9 @@
 """Typed scans of the domain tables.
 
 Each table is read from ``<base>/<name>.parquet`` with a declared schema, so a
-file that drifts from it fails at scan time instead of deep inside a job.  Column pruning and filter push-down reach the Parquet reader because the
-scan is a plain ``spark.read.parquet``.
+file that drifts from it fails at scan time instead of deep inside a job.
+Column pruning and filter push-down reach the Parquet reader because the scan
+is a plain ``spark.read.parquet``.
 """
 
 from __future__ import annotations
