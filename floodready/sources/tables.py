@@ -116,6 +116,3 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
-
-    def exists(self, name: str) -> bool:
-        return os.path.exists(table_path(self.base, name))
