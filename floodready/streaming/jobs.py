@@ -15,6 +15,8 @@ checkpoint, and writes a sink that survives restarts:
   drop duplicates by key.
 
 The ``*_final`` readers turn the sinks into the job's current result.
+``compact_log`` folds a log into a snapshot so that readers skip the batches it
+covers.
 """
 
 from __future__ import annotations
@@ -66,11 +68,37 @@ def _batch_log(path: str):
     return write
 
 
-def _newest_in_log(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    try:
-        log = spark.read.schema(schema + ", batch long").parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+def read_log(spark: SparkSession, path: str, schema: str, snapshot: str | None = None) -> DataFrame:
+    """Rows of a batch-keyed log with their ``batch`` column.
+
+    With a ``snapshot`` written by ``compact_log``, the snapshot's rows stand in for every batch
+    it covers, and only later ``batch=<id>`` folders are read (partition pruning on ``batch``).
+    """
+    log = spark.read.schema(schema + ", batch long").parquet(path)
+    if snapshot is None:
+        return log
+    snap = spark.read.schema(schema + ", batch long").parquet(snapshot)
+    covered = snap.agg(F.coalesce(F.max("batch"), F.lit(-1))).scalar()
+    return snap.unionByName(log.where(F.col("batch") > covered))
+
+
+def compact_log(spark: SparkSession, path: str, snapshot: str, keys: list[str], schema: str,
+                previous: str | None = None) -> None:
+    """Write the newest row per key of a log (and of a ``previous`` snapshot) to a new snapshot folder.
+
+    Readers given the snapshot skip the batch folders it covers; nothing is deleted here, so old
+    batch folders can be removed by the operator's retention policy once a snapshot exists.
+    """
+    log = read_log(spark, path, schema, previous)
+    cols = spark.createDataFrame([], schema).columns
+    values = [c for c in cols if c not in keys]
+    best = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch"), F.col("batch")).alias("_v"))
+    best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values + ["batch"]]).write.mode("overwrite").parquet(snapshot)
+
+
+def _newest_in_log(spark: SparkSession, path: str, keys: list[str], schema: str,
+                   snapshot: str | None = None) -> DataFrame:
+    log = read_log(spark, path, schema, snapshot)
     cols = spark.createDataFrame([], schema).columns
     values = [c for c in cols if c not in keys]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
@@ -120,8 +148,12 @@ def daily_rainfall_stream(spark: SparkSession, source: str, stations: DataFrame,
     return _trigger(w, once).start()
 
 
-def daily_rainfall_final(spark: SparkSession, output: str) -> DataFrame:
-    return _newest_in_log(spark, output, ["city", "day"], DAILY_SCHEMA)
+def daily_rainfall_final(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
+    return _newest_in_log(spark, output, ["city", "day"], DAILY_SCHEMA, snapshot)
+
+
+def compact_daily_rainfall(spark: SparkSession, output: str, snapshot: str, previous: str | None = None) -> None:
+    compact_log(spark, output, snapshot, ["city", "day"], DAILY_SCHEMA, previous)
 
 
 # ---------------------------------------------------------------- latest scores
@@ -140,8 +172,8 @@ def latest_scores_stream(spark: SparkSession, source: str, output: str, checkpoi
     return _trigger(w, once).start()
 
 
-def latest_scores_final(spark: SparkSession, output: str, wards: DataFrame) -> DataFrame:
-    log = spark.read.schema(LATEST_SCHEMA + ", batch long").parquet(output)
+def latest_scores_final(spark: SparkSession, output: str, wards: DataFrame, snapshot: str | None = None) -> DataFrame:
+    log = read_log(spark, output, LATEST_SCHEMA, snapshot)
     best = log.groupBy("ward_id").agg(F.max(F.struct("computed_at", "score_id", "score", "risk_class")).alias("b"))
     snap = best.join(wards.select(F.col("id").alias("ward_id")), "ward_id", "left_semi")
     return snap.select(F.col("ward_id").alias("id"), "b.score", "b.risk_class", "b.computed_at", "b.score_id")
@@ -172,8 +204,8 @@ def feed_state_stream(spark: SparkSession, source: str, output: str, checkpoint:
     return _trigger(w, once).start()
 
 
-def feed_state_final(spark: SparkSession, output: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    log = spark.read.schema(FEED_STATE_SCHEMA + ", batch long").parquet(output)
+def feed_state_final(spark: SparkSession, output: str, as_of=DEFAULT_AS_OF, snapshot: str | None = None) -> DataFrame:
+    log = read_log(spark, output, FEED_STATE_SCHEMA, snapshot)
     best = log.groupBy("city").agg(F.max_by(F.struct("fetched_at", "rainfall_mm", "forecast_72h", "rainfall_24h_mm"),
                                             F.struct("fetched_at", "fetch_id")).alias("b"))
     return best.select("city", "b.fetched_at", "b.rainfall_mm", "b.forecast_72h", "b.rainfall_24h_mm",
@@ -210,8 +242,8 @@ def rescore_alerts_stream(spark: SparkSession, source: str, snapshot: DataFrame,
     return _trigger(w, once).start()
 
 
-def rescore_alerts_final(spark: SparkSession, output: str) -> DataFrame:
-    log = spark.read.schema(ALERT_SCHEMA + ", batch long").parquet(output)
+def rescore_alerts_final(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
+    log = read_log(spark, output, ALERT_SCHEMA, snapshot)
     return log.drop("batch").dropDuplicates(["fetch_id", "ward_id"])
 
 

@@ -126,3 +126,21 @@ def test_feed_state_and_rescore_alerts_equal_batch(spark, base, tmp_path):
     got2 = jobs.rescore_alerts_final(spark, out2).select("fetch_id", "ward_id", "fetched_at", "rainfall_mm", "score",
                                                         "risk_class")
     assert rows(got2) == rows(batch)
+
+
+def test_compacted_log_gives_the_same_result(spark, base, tmp_path):
+    t = Tables(spark, base)
+    live, files = stage(tmp_path, base, "rainfall_observations")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    snap1, snap2 = str(tmp_path / "snap1"), str(tmp_path / "snap2")
+    move_in(files[:1], live)
+    jobs.daily_rainfall_stream(spark, live, t.rainfall_stations, out, ckpt).awaitTermination()
+    jobs.compact_daily_rainfall(spark, out, snap1)
+    move_in(files[1:2], live)
+    jobs.daily_rainfall_stream(spark, live, t.rainfall_stations, out, ckpt).awaitTermination()
+    jobs.compact_daily_rainfall(spark, out, snap2, previous=snap1)
+    move_in(files[2:], live)
+    jobs.daily_rainfall_stream(spark, live, t.rainfall_stations, out, ckpt).awaitTermination()
+    want = rows(analytics.station_daily_rainfall(spark, base))
+    assert rows(jobs.daily_rainfall_final(spark, out, snapshot=snap2)) == want
+    assert rows(jobs.daily_rainfall_final(spark, out)) == want
