@@ -202,18 +202,41 @@ def known_elevation_cells(feeds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return p.groupBy("cell_lat", "cell_lng").agg(F.max_by("elevation", "o").alias("elevation"))
 
 
-def centroid_elevation(wards: DataFrame, feeds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    w = (wards.where(F.col("centroid").isNotNull())
-              .select(F.col("id").alias("ward_id"), F.col("centroid.lat").alias("lat"),
-                      _cell(F.col("centroid.lat")).alias("cell_lat"),
-                      _cell(F.col("centroid.lon")).alias("cell_lng")))
+def points_elevation(points: DataFrame, id_col: str, point_col: str, feeds: DataFrame,
+                     as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Elevation at every point: the known 0.01-degree cell value, else the latitude band.
+
+    Any number of points; each is one equi-join lookup on its cell key, so a batch of points
+    costs one join however many there are.
+    """
+    w = (points.where(F.col(point_col).isNotNull())
+               .select(F.col(id_col).alias(id_col), F.col(f"{point_col}.lat").alias("lat"),
+                       _cell(F.col(f"{point_col}.lat")).alias("cell_lat"),
+                       _cell(F.col(f"{point_col}.lon")).alias("cell_lng")))
     cells = known_elevation_cells(feeds, as_of)
     j = w.join(cells, ["cell_lat", "cell_lng"], "left")
-    return j.select("ward_id",
+    return j.select(id_col,
                     F.coalesce(F.col("elevation"), band_elevation(F.col("lat"))).alias("elevation_m"),
                     F.when(F.col("elevation").isNotNull(), F.lit("feed")).otherwise(F.lit("fallback")).alias("source"))
 
 
+def centroid_elevation(wards: DataFrame, feeds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return points_elevation(wards.withColumnRenamed("id", "ward_id"), "ward_id", "centroid", feeds, as_of)
+
+
+def report_location_elevation(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Elevation and estimated low-lying share at every citizen drain-report location.
+
+    Reports from low ground are where a blocked drain floods first; this ranks tickets for
+    inspection alongside their ward's readiness.
+    """
+    t = Tables(spark, base)
+    e = points_elevation(t.drain_reports.withColumnRenamed("id", "report_id"), "report_id", "location",
+                         t.feed_payloads, as_of)
+    return e.select("report_id", "elevation_m", low_lying_pct(F.col("elevation_m")).alias("low_lying_pct"),
+                    "source")
+
+
 def elevation_lookup(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, base)
     return centroid_elevation(t.wards, t.feed_payloads, as_of)
@@ -560,3 +583,30 @@ SELECT ward_id, elevation_m, 0.6e0 * elevation_m AS min_elevation,
   source
 FROM ({CENTROID_ELEVATION_SQL})
 """
+
+REPORT_LOCATION_ELEVATION_SQL = f"""
+WITH e AS ({ELEVATION_PAIRS_SQL}),
+k AS (
+  SELECT round_even(lat, 2) AS clat, round_even(lng, 2) AS clng, elevation,
+         row_number() OVER (PARTITION BY round_even(lat, 2), round_even(lng, 2)
+                            ORDER BY fetched_at DESC, fetch_id DESC, position ASC) AS rn
+  FROM e
+  WHERE elevation IS NOT NULL AND fetched_at <= TIMESTAMP '2026-07-01 00:00:00'
+    AND fetched_at >= TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 86400 SECOND),
+v AS (
+  SELECT r.id AS report_id,
+    coalesce(k.elevation,
+      CASE WHEN r.location.lat BETWEEN 12.5 AND 13.5 THEN 6e0 WHEN r.location.lat BETWEEN 18.4 AND 18.7 THEN 550e0
+           WHEN r.location.lat BETWEEN 19.0 AND 19.3 THEN 10e0 WHEN r.location.lat BETWEEN 22.4 AND 22.7 THEN 7e0
+           WHEN r.location.lat BETWEEN 28.5 AND 29.0 THEN 210e0 ELSE 50e0 END) AS elevation_m,
+    CASE WHEN k.elevation IS NOT NULL THEN 'feed' ELSE 'fallback' END AS source
+  FROM drain_reports r
+  LEFT JOIN k ON k.rn = 1 AND k.clat = round_even(r.location.lat, 2) AND k.clng = round_even(r.location.lon, 2)
+  WHERE r.location IS NOT NULL)
+SELECT report_id, elevation_m,
+  CASE WHEN elevation_m <= 0 THEN 95 WHEN elevation_m <= 5 THEN 80 WHEN elevation_m <= 10 THEN 55
+       WHEN elevation_m <= 20 THEN 30 WHEN elevation_m <= 50 THEN 15 WHEN elevation_m <= 100 THEN 5 ELSE 1 END
+    AS low_lying_pct,
+  source
+FROM v
+"""

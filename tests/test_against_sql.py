@@ -42,6 +42,7 @@ CASES = {
     "refresh_city_weather": (lambda s, b: feeds.refresh_city_weather(s, b, output=False), feeds.CITY_WEATHER_SQL),
     "elevation_lookup": (feeds.elevation_lookup, feeds.CENTROID_ELEVATION_SQL),
     "ward_elevation_profile": (feeds.ward_elevation_profile, feeds.ELEVATION_PROFILE_SQL),
+    "report_location_elevation": (feeds.report_location_elevation, feeds.REPORT_LOCATION_ELEVATION_SQL),
     "training_set": (model.training_set, model.TRAINING_ROWS_SQL),
     "city_drainage_score": (feeds.city_drainage_score, feeds.CITY_DRAINAGE_SQL),
     "ward_readiness_ranking": (live.ward_readiness_ranking, live.LIVE_RANKING_SQL),
