@@ -31,6 +31,8 @@ def _avg_1dp(c) -> "F.Column":
 
 
 def platform_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One-row platform summary over the latest-score snapshot: wards, cities, class counts, mean score,
+    peak rain, drainage alerts (drainage below 30) and population."""
     t = Tables(spark, base)
     s = latest_snapshot(t.wards, t.flood_scores)
     return s.agg(
@@ -47,6 +49,8 @@ def platform_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def summary_by_city(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per city key over the live ranking: ward count, live class counts and mean live score and
+    rainfall (1 place, half away from zero)."""
     r = live_ranking(Tables(spark, base), as_of).withColumn("ckey", city_key("city")).where(F.col("ckey").isNotNull())
     return r.groupBy(F.col("ckey").alias("city")).agg(
         F.count(F.lit(1)).cast("long").alias("wards"),
@@ -81,6 +85,8 @@ def city_flood_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def list_cities(spark: SparkSession, base: str) -> DataFrame:
+    """Every city with its state and population, matched ward count, red-alert count and mean stored
+    score and rainfall; cities without wards get 0, 0, null, null."""
     t = Tables(spark, base)
     snap = latest_snapshot(t.wards, t.flood_scores).select(F.col("city").alias("ward_city"), "id", "score",
                                                           "risk_class", "rainfall_mm")
@@ -114,6 +120,8 @@ def monthly_rainfall(spark: SparkSession, base: str, city: str | None = None) ->
 
 
 def distinct_cities(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct non-empty ward city keys with the five-year flood-report count of each (0 when no
+    disaster payload)."""
     t = Tables(spark, base)
     keys = (t.wards.select(city_key("city").alias("city"))
             .where(F.col("city").isNotNull() & (F.col("city") != "")).distinct())
@@ -123,6 +131,8 @@ def distinct_cities(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Data
 
 
 def ward_flood_counts(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Recorded flood events per ward in the five years (1826.25 days) up to ``as_of``; repeated reports
+    count again."""
     e = Tables(spark, base).flood_events.select("ward_id", "event_date")
     d = F.col("event_date").cast("timestamp_ntz")
     e = e.where(F.col("ward_id").isNotNull() & (d >= ts(as_of) - seconds(FIVE_YEARS_SECONDS)) & (d <= ts(as_of)))
@@ -142,6 +152,8 @@ def clean_city_observations(obs: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def station_daily_rainfall(spark: SparkSession, base: str) -> DataFrame:
+    """Rain per city key and local (UTC+05:30) day over the whole observation table: re-deliveries once,
+    negative amounts and unknown stations dropped."""
     t = Tables(spark, base)
     o = unique_observations(t.rainfall_observations.select("id", "station_id", "observed_at", "rainfall_mm"))
     j = clean_city_observations(o, t.rainfall_stations)
@@ -182,6 +194,8 @@ def parse_rainfall_sheet(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def scan_rainfall_csv(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """The monthly rainfall sheet with its columns checked and its dates and amounts parsed; unparseable
+    rows go to ``quarantine``."""
     quarantine = resolve_output(spark, quarantine, "rainfall_sheet_rejected")
     parsed, bad = parse_rainfall_sheet(Tables(spark, base).rainfall_monthly_raw)
     if quarantine:
@@ -190,6 +204,7 @@ def scan_rainfall_csv(spark: SparkSession, base: str, quarantine: str | None = N
 
 
 def city_peak_rainfall(sheet: DataFrame, cities: DataFrame) -> DataFrame:
+    """Largest sheet value per city key, 180 for cities without rows."""
     s = (sheet.withColumn("city", city_key("city")).where(F.col("city").isNotNull())
               .groupBy("city").agg(F.max("rainfall_mm").alias("peak")))
     c = cities.select(city_key("name").alias("city")).distinct()
@@ -197,6 +212,8 @@ def city_peak_rainfall(sheet: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def peak_rainfall(spark: SparkSession, base: str) -> DataFrame:
+    """Largest monthly rainfall per city from the sheet (180 where a city has no rows), the rain feature
+    of the model."""
     t = Tables(spark, base)
     parsed, _ = parse_rainfall_sheet(t.rainfall_monthly_raw)
     return city_peak_rainfall(parsed, t.cities)

@@ -74,6 +74,7 @@ def parse_forecast(spark: SparkSession, base: str, quarantine: str | None = None
 
 
 def rainfall_24h(spark: SparkSession, base: str) -> DataFrame:
+    """Sum of the first 24 hourly precipitation values of every parseable weather payload, to 2 places."""
     return fp.parse_weather(Tables(spark, base).feed_payloads).select("fetch_id", "rainfall_24h_mm")
 
 
@@ -95,10 +96,14 @@ def city_drainage(feeds: DataFrame, as_of=DEFAULT_AS_OF, waterway_pattern: str |
 
 def city_drainage_score(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                         waterway_pattern: str | None = None) -> DataFrame:
+    """Per city key, drain length and 0-100 drainage score from the newest parseable OSM payload at
+    ``as_of``."""
     return city_drainage(Tables(spark, base).feed_payloads, as_of, waterway_pattern).drop("raw_score")
 
 
 def parse_osm_ways(spark: SparkSession, base: str) -> DataFrame:
+    """Every OSM way with at least two vertices from the landed payloads, with its position, id,
+    waterway tag and vertices."""
     w = fp.parse_osm_ways(Tables(spark, base).feed_payloads)
     return w.select("fetch_id", "position", "osm_id", "waterway", "vertices")
 
@@ -133,6 +138,8 @@ def write_feature_collections(features: DataFrame, output: str) -> None:
 
 
 def export_drain_geojson(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """Each city's newest OSM drain ways as GeoJSON features; with ``output``, one FeatureCollection
+    file per city."""
     df = drain_features(Tables(spark, base).feed_payloads, as_of)
     if output:
         write_feature_collections(df, output)
@@ -142,11 +149,15 @@ def export_drain_geojson(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, ou
 # ---------------------------------------------------------------- disaster history
 
 def five_year_count(created: "F.Column", as_of_col) -> "F.Column":
+    """Number of created times that are unknown or within five years (1826.25 days) before
+    ``as_of_col``."""
     cutoff = as_of_col - seconds(FIVE_YEARS_SECONDS)
     return F.size(F.filter(created, lambda c: c.isNull() | (c >= cutoff))).cast("long")
 
 
 def city_flood_history(feeds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per city key, five-year and total report counts from the newest parseable disaster payload at
+    ``as_of``."""
     d = fp.feed_of(feeds, "disaster", as_of).select("city_key", "fetched_at", "fetch_id", "payload")
     newest = _newest(d, "city_key", ["payload"])
     created = fp.created_times(fp.parsed_payload(F.col("payload")))
@@ -157,19 +168,25 @@ def city_flood_history(feeds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def flood_history_count(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Five-year flood-report count and total report count per city from its newest disaster payload."""
     return city_flood_history(Tables(spark, base).feed_payloads, as_of)
 
 
 def parse_disaster_reports(spark: SparkSession, base: str) -> DataFrame:
+    """One row per report item of every parseable disaster payload, with creation time and severity
+    text."""
     r = fp.parse_disaster_reports(Tables(spark, base).feed_payloads)
     return r.select("fetch_id", "item_index", "city", "created_at", "severity")
 
 
 def report_created_at(spark: SparkSession, base: str) -> DataFrame:
+    """Creation time of every disaster report item (literal dotted date keys, then the top-level date)."""
     return parse_disaster_reports(spark, base).select("fetch_id", "item_index", "created_at")
 
 
 def recent_major_reports(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, major_only: bool = False) -> DataFrame:
+    """Report items created within five years of ``as_of`` or undated; ``major_only`` keeps severities
+    mentioning major."""
     r = fp.parse_disaster_reports(Tables(spark, base).feed_payloads)
     keep = F.col("created_at").isNull() | (F.col("created_at") >= ts(as_of) - seconds(FIVE_YEARS_SECONDS))
     if major_only:
@@ -178,12 +195,15 @@ def recent_major_reports(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, ma
 
 
 def scan_flood_hazard(spark: SparkSession, base: str) -> DataFrame:
+    """One row per feature of the landed hazard GeoJSON collections: type, point or rings, year,
+    severity, city."""
     return fp.parse_hazard(Tables(spark, base).feed_payloads)
 
 
 # ---------------------------------------------------------------- elevation
 
 def parse_elevation(spark: SparkSession, base: str) -> DataFrame:
+    """Each requested elevation location paired with the returned value at the same position."""
     return fp.parse_elevation(Tables(spark, base).feed_payloads)
 
 
@@ -221,6 +241,7 @@ def points_elevation(points: DataFrame, id_col: str, point_col: str, feeds: Data
 
 
 def centroid_elevation(wards: DataFrame, feeds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Elevation at every ward centroid (feed cell value, else the latitude band)."""
     return points_elevation(wards.withColumnRenamed("id", "ward_id"), "ward_id", "centroid", feeds, as_of)
 
 
@@ -238,17 +259,22 @@ def report_location_elevation(spark: SparkSession, base: str, as_of=DEFAULT_AS_O
 
 
 def elevation_lookup(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Elevation for every ward centroid from landed responses within a day of ``as_of``, else the
+    latitude band."""
     t = Tables(spark, base)
     return centroid_elevation(t.wards, t.feed_payloads, as_of)
 
 
 def ward_elevation_profile(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per ward: centroid elevation, estimated minimum (0.6 of it), low-lying share and the value's
+    source."""
     e = elevation_lookup(spark, base, as_of)
     return e.select("ward_id", "elevation_m", (F.lit(0.6) * F.col("elevation_m")).alias("min_elevation"),
                     low_lying_pct(F.col("elevation_m")).alias("low_lying_pct"), "source")
 
 
 def elevation_band_fallback(spark: SparkSession, base: str) -> DataFrame:
+    """Fallback elevation of every ward centroid from the fixed latitude bands."""
     w = Tables(spark, base).wards.where(F.col("centroid").isNotNull())
     return w.select(F.col("id").alias("ward_id"), band_elevation(F.col("centroid.lat")).alias("elevation_m"))
 
@@ -314,6 +340,8 @@ def feed_values_asof(feeds: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def fresh_feed_asof(spark: SparkSession, base: str) -> DataFrame:
+    """For every city and every landed fetch time: fresh weather rain, drainage score and flood count,
+    else baselines."""
     t = Tables(spark, base)
     return feed_values_asof(t.feed_payloads, t.cities)
 

@@ -37,6 +37,8 @@ def drain_tickets(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def intake_drain_reports(spark: SparkSession, base: str, output: str | None = None,
                          quarantine: str | None = None) -> DataFrame:
+    """Citizen drain reports as stored tickets (ticket id, status, severity, response time); incomplete
+    requests go to quarantine."""
     output = resolve_output(spark, output, "drain_tickets")
     quarantine = resolve_output(spark, quarantine, "drain_tickets_rejected")
     r = Tables(spark, base).drain_reports.select("id", "ward_name", "city", "description", "reporter_name",
@@ -52,6 +54,7 @@ def intake_drain_reports(spark: SparkSession, base: str, output: str | None = No
 # ---------------------------------------------------------------- alerts
 
 def normalised_alerts(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Alert rows with declared defaults applied, and the rejected rows with a reason."""
     bad = F.col("ward_id").isNull() | F.col("message").isNull()
     ok = alerts.where(~bad).select(
         "id", "ward_id", F.upper(F.trim(F.col("severity"))).alias("severity"),
@@ -64,6 +67,8 @@ def normalised_alerts(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def intake_alerts(spark: SparkSession, base: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Stored alerts normalised with their declared defaults; rows without ward or message go to
+    quarantine."""
     output = resolve_output(spark, output, "alerts_intake")
     quarantine = resolve_output(spark, quarantine, "alerts_rejected")
     ok, rejected = normalised_alerts(Tables(spark, base).flood_alerts)
@@ -97,6 +102,7 @@ def classify_observations(obs: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def ingest_observations(obs: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid de-duplicated observation rows with defaults applied, and the invalid rows with a reason."""
     c = classify_observations(obs.dropDuplicates(["id"]), stations)
     return c.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS), c.where(F.col("reason").isNotNull())
 

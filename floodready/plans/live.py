@@ -76,6 +76,7 @@ def rescore_rows(rows: DataFrame, feed_values: DataFrame, rescore_unknown: bool
 
 
 def latest_rows_with_ties(wards: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every score row at its ward's newest time (ties kept), joined to the ward's name and city."""
     s = scores.select("id", "ward_id", "computed_at", "score", "risk_class", *SCORE_INPUTS)
     latest = newest_with_ties(s, "ward_id", "computed_at").withColumnRenamed("id", "score_id")
     w = wards.select(F.col("id").alias("ward_id"), "name", "city")
@@ -83,11 +84,13 @@ def latest_rows_with_ties(wards: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def rank_live(df: DataFrame) -> DataFrame:
+    """Adds the 1-based live rank: score ascending (nulls last), then ward and score row."""
     return with_position(df, [F.col("score").asc_nulls_last(), F.col("ward_id").asc(), F.col("score_id").asc()],
                          "rank")
 
 
 def live_ranking(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Live rows of every scored ward with their rank."""
     rows = latest_rows_with_ties(t.wards, t.flood_scores)
     live = rescore_rows(rows, city_feed_values(t.feed_payloads, t.cities, as_of))
     return rank_live(live)
@@ -102,6 +105,8 @@ def ward_readiness_ranking(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF)
 
 
 def live_rescore(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, rescore_unknown: bool = False) -> DataFrame:
+    """Latest rows rescored with city rain and drainage; ``rescore_unknown`` rescores wards of every
+    city."""
     t = Tables(spark, base)
     rows = latest_rows_with_ties(t.wards, t.flood_scores)
     live = rescore_rows(rows, city_feed_values(t.feed_payloads, t.cities, as_of), rescore_unknown)
@@ -193,6 +198,7 @@ WARNING_PREFIX = "⚠ WARNING"
 
 
 def alert_message(severity, name, city, score, rainfall_mm) -> "F.Column":
+    """The alert text: severity mark, ward, city, score out of 100 and live rainfall to one place."""
     prefix = F.when(severity == "CRITICAL", F.lit(CRITICAL_PREFIX)).otherwise(F.lit(WARNING_PREFIX))
     return F.concat(prefix, F.lit(": "), F.coalesce(name, F.lit("")), F.lit(", "), F.coalesce(city, F.lit("")),
                     F.lit(" — Score "), score.cast("string"), F.lit("/100. Live rainfall: "),
@@ -225,6 +231,7 @@ FALLBACK_MODEL = "rule-based-fallback"
 
 
 def report_prompt(df: DataFrame) -> "F.Column":
+    """The prompt handed to a report generator: ward, city, score, class and the three inputs."""
     return F.format_string(
         "Write a short flood readiness briefing for ward %s in %s. Readiness score %s/100 (%s). "
         "Rainfall %s mm, elevation %s m, drainage %s%%.",
@@ -233,6 +240,7 @@ def report_prompt(df: DataFrame) -> "F.Column":
 
 
 def fallback_report() -> "F.Column":
+    """The fixed report text used when no generator is given or it fails."""
     return F.format_string(
         "Ward %s (%s) has a flood readiness score of %s/100 and is classed %s. "
         "Inputs: rainfall %s mm, elevation %s m, drainage %s%%. "
@@ -294,6 +302,7 @@ def generate_ward_reports(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, g
 # ---------------------------------------------------------------- score history append
 
 def rescored_history(wards: DataFrame, scores: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The newest stored row per ward rescored as a new history row with components to 4 places."""
     s = scores.where(F.col("computed_at").isNotNull()).select("ward_id", "computed_at", "id", *SCORE_INPUTS)
     latest = newest_per_key(s, "ward_id", "computed_at", "id")
     latest = latest.join(wards.select(F.col("id").alias("ward_id")), "ward_id", "left_semi")
@@ -338,12 +347,14 @@ def append_score_history(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, ou
 
 
 def risk_components_job(spark: SparkSession, base: str) -> DataFrame:
+    """The four clamped risk components of every stored score row's inputs."""
     s = Tables(spark, base).flood_scores
     c = risk_components(*[F.col(c) for c in SCORE_INPUTS])
     return s.select("id", *[v.alias(k) for k, v in c.items()])
 
 
 def readiness_score_job(spark: SparkSession, base: str, weights=None) -> DataFrame:
+    """Composite risk and readiness score of every stored score row under the given weights."""
     w = weights or DEFAULT_WEIGHTS
     s = Tables(spark, base).flood_scores
     comp = composite_risk(*[F.col(c) for c in SCORE_INPUTS], weights=w)
@@ -351,6 +362,7 @@ def readiness_score_job(spark: SparkSession, base: str, weights=None) -> DataFra
 
 
 def risk_class_job(spark: SparkSession, base: str) -> DataFrame:
+    """Readiness score, class and display colour of every stored score row."""
     s = Tables(spark, base).flood_scores
     score = readiness_score(*[F.col(c) for c in SCORE_INPUTS])
     return s.select("id", score.alias("score")).select(

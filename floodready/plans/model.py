@@ -62,6 +62,7 @@ def uniform(key, seed: int, stream: int) -> "F.Column":
 # ---------------------------------------------------------------- training rows
 
 def training_rows(scores: DataFrame, wards: DataFrame) -> DataFrame:
+    """Model training rows from score history rows with complete inputs, labelled by stored class."""
     s = scores.where(F.col("rainfall_mm").isNotNull() & F.col("elevation_m").isNotNull()
                      & F.col("drainage_pct").isNotNull() & F.col("flood_events_5yr").isNotNull())
     w = wards.select(F.col("id").alias("ward_id"), F.col("area_km2").alias("ward_area"))
@@ -81,6 +82,7 @@ def training_rows(scores: DataFrame, wards: DataFrame) -> DataFrame:
 
 
 def training_set(spark: SparkSession, base: str) -> DataFrame:
+    """Training rows from the whole score history (label 1 for red or watch)."""
     t = Tables(spark, base)
     return training_rows(t.flood_scores, t.wards)
 
@@ -118,6 +120,7 @@ def synthetic_rows(cities: DataFrame, n: int = 5000, seed: int = SEED) -> DataFr
 
 
 def synthetic_training_set(spark: SparkSession, base: str, n: int = 5000, seed: int = SEED) -> DataFrame:
+    """Seeded synthetic training rows labelled by the rule, for when history is too thin."""
     return synthetic_rows(Tables(spark, base).cities, n, seed)
 
 
@@ -134,6 +137,7 @@ def choose_training(spark: SparkSession, base: str, caller: DataFrame | None = N
 
 
 def training_source(spark: SparkSession, base: str, caller: DataFrame | None = None) -> DataFrame:
+    """Which training rows would be used (caller, history or synthetic) and how many."""
     rows, source = choose_training(spark, base, caller)
     return rows.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(source).alias("source"), "rows")
 
@@ -154,10 +158,12 @@ def stratified_split_rows(rows: DataFrame, key: str = "score_id", test_fraction:
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
+    """Exact seeded 80/20 train/test split within each label of the training rows."""
     return stratified_split_rows(training_set(spark, base)).select("score_id", "label", "split")
 
 
 def stratified_split_approx(spark: SparkSession, base: str, test_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Seeded independent 80/20 sampling within each label."""
     rows = training_set(spark, base)
     u = uniform(F.col("score_id"), seed, 0)
     return rows.select("score_id", "label",
@@ -167,6 +173,7 @@ def stratified_split_approx(spark: SparkSession, base: str, test_fraction: float
 # ---------------------------------------------------------------- fitting
 
 def make_pipeline(params: TreeParams | None = None) -> Pipeline:
+    """Feature assembler and boosted-tree classifier with the given settings."""
     p = params or TreeParams()
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=p.trees, maxDepth=p.depth,
@@ -207,6 +214,7 @@ def _persisted(df: DataFrame) -> DataFrame:
 
 
 def train_classifier_rows(rows: DataFrame, params: TreeParams | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Fit on the training split; return the model and its test-row probabilities."""
     split = _persisted(stratified_split_rows(rows))
     model = fit(split.where(F.col("split") == "train"), params)
     test = predict(model, split.where(F.col("split") == "test"))
@@ -215,6 +223,7 @@ def train_classifier_rows(rows: DataFrame, params: TreeParams | None = None) ->
 
 
 def train_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Test-row probabilities and predictions of the boosted trees fitted on the training split."""
     _, test = train_classifier_rows(training_set(spark, base))
     return test
 
@@ -244,11 +253,13 @@ def classification_metrics(pred: DataFrame) -> dict:
 
 
 def fold_of(key, folds: int = 5, seed: int = SEED) -> "F.Column":
+    """Seeded fold number of a row key."""
     return F.pmod(F.xxhash64(key, F.lit(seed), F.lit(99)), F.lit(folds)).cast("int")
 
 
 def cross_validated_f1(rows: DataFrame, params: TreeParams | None = None, folds: int = 5,
                        parallelism: int = 5) -> list[float]:
+    """Positive-class F1 of each of the folds, fitted concurrently."""
     data = _persisted(rows.withColumn("_fold", fold_of(F.col("score_id"), folds)))
 
     def one(k):
@@ -287,6 +298,7 @@ METRIC_SCHEMA = ("n_train bigint, n_test bigint, accuracy double, f1 double, roc
 
 
 def evaluate_model(spark: SparkSession, base: str) -> DataFrame:
+    """Hold-out accuracy, F1 and ROC AUC plus five-fold F1 mean and spread."""
     _, m = evaluate_rows(training_set(spark, base))
     return spark.createDataFrame([m], METRIC_SCHEMA)
 
@@ -304,6 +316,7 @@ def save_model(model: PipelineModel, path: str, source: str, metrics: dict | Non
 
 
 def load_model(path: str) -> tuple[PipelineModel, dict] | None:
+    """The saved pipeline and its metadata, or None when nothing is saved at ``path``."""
     spark = SparkSession.getActiveSession()
     try:
         model = PipelineModel.load(os.path.join(path, "pipeline"))
@@ -314,6 +327,7 @@ def load_model(path: str) -> tuple[PipelineModel, dict] | None:
 
 
 def default_model_path(spark: SparkSession, base: str) -> str:
+    """Model folder for a table folder, under the shared checkpoint folder."""
     import hashlib
     tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
     return work_path(spark, "models", f"flood-{tag}")
@@ -321,6 +335,7 @@ def default_model_path(spark: SparkSession, base: str) -> str:
 
 def train_and_store(spark: SparkSession, base: str, path: str, params: TreeParams | None = None,
                     caller: DataFrame | None = None, cross_validate: bool = True) -> tuple[PipelineModel, dict]:
+    """Choose training rows, fit, evaluate and save the model with its provenance."""
     rows, source = choose_training(spark, base, caller)
     model, metrics = evaluate_rows(rows, params, cross_validate)
     save_model(model, path, source, metrics)
@@ -340,6 +355,7 @@ def model_for(spark: SparkSession, base: str, path: str | None = None,
 
 def train_flood_model(spark: SparkSession, base: str, path: str | None = None,
                       params: TreeParams | None = None) -> DataFrame:
+    """Train, evaluate and save the flood model; one metrics row (also written beside the model)."""
     path = path or default_model_path(spark, base)
     _, meta = train_and_store(spark, base, path, params)
     m = meta["metrics"]
@@ -360,6 +376,7 @@ def model_store(spark: SparkSession, base: str, path: str | None = None) -> Data
 
 
 def feature_importance(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The saved model's importance per feature, highest first."""
     model, _ = model_for(spark, base, path)
     imp = model.stages[-1].featureImportances.toArray().tolist()
     rows = sorted(((f, float(w), i) for i, (f, w) in enumerate(zip(FEATURES, imp))), key=lambda r: (-r[1], r[2]))
@@ -370,6 +387,7 @@ def feature_importance(spark: SparkSession, base: str, path: str | None = None)
 # ---------------------------------------------------------------- ward features and scoring
 
 def with_feature_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Add missing feature columns with their default values."""
     for name, value in defaults.items():
         if name not in df.columns:
             df = df.withColumn(name, F.lit(float(value)))
@@ -377,6 +395,7 @@ def with_feature_defaults(df: DataFrame, defaults: dict) -> DataFrame:
 
 
 def predict_risk_rows(model: PipelineModel, meta: dict, features: DataFrame) -> DataFrame:
+    """Model probability, class and confidence for feature rows (missing features are 0)."""
     f = with_feature_defaults(features, {c: 0.0 for c in FEATURES})
     f = f.select("ward_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
     p = predict(model, f)
@@ -388,6 +407,7 @@ def predict_risk_rows(model: PipelineModel, meta: dict, features: DataFrame) ->
 
 
 def predict_risk(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Flood probability, class and confidence for every featured ward from the saved model."""
     model, meta = model_for(spark, base, path)
     return predict_risk_rows(model, meta, ward_features(Tables(spark, base)))
 
@@ -399,6 +419,7 @@ SCORING_DEFAULTS = {"rainfall_intensity": 150.0, "mean_elevation": 50.0, "draina
 
 
 def score_rows(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Readiness score and model probability for feature rows."""
     f = with_feature_defaults(features, SCORING_DEFAULTS)
     score = readiness_score(F.col("rainfall_intensity"), F.col("mean_elevation"), F.col("drainage_capacity"),
                             F.col("flood_events_5yr"))
@@ -411,11 +432,14 @@ def score_rows(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def score_wards_with_model(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Readiness score and class plus the model's probability, class and confidence for every featured
+    ward."""
     model, _ = model_for(spark, base, path)
     return score_rows(model, ward_features(Tables(spark, base)))
 
 
 def rule_based_risk_rows(features: DataFrame) -> DataFrame:
+    """The unclamped rule risk and class for feature rows (defaults for missing values)."""
     f = features
     rain = F.coalesce(F.col("rainfall_intensity"), F.lit(150.0))
     mean = F.coalesce(F.col("mean_elevation"), F.lit(50.0))
@@ -426,6 +450,7 @@ def rule_based_risk_rows(features: DataFrame) -> DataFrame:
 
 
 def rule_based_risk_job(spark: SparkSession, base: str) -> DataFrame:
+    """The rule risk and class of every featured ward, the check on the model."""
     return rule_based_risk_rows(ward_features(Tables(spark, base)))
 
 

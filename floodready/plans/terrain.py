@@ -30,12 +30,14 @@ def _lines(segments: DataFrame) -> DataFrame:
 
 
 def vertex_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Consecutive vertex pairs of every drain line."""
     s = segments_of(Tables(spark, base).drainage_segments, "id", "geometry")
     return s.select(F.col("line_id").alias("segment_id"), "position", F.col("x1").alias("lon1"),
                     F.col("y1").alias("lat1"), F.col("x2").alias("lon2"), F.col("y2").alias("lat2"))
 
 
 def way_length(spark: SparkSession, base: str) -> DataFrame:
+    """Haversine length of every drain line."""
     s = _lines(Tables(spark, base).drainage_segments)
     return s.select(F.col("id").alias("segment_id"), line_length_m("geometry").alias("length_m"))
 
@@ -49,12 +51,14 @@ def line_planar_lengths(segments: DataFrame, zone: int = 43, extra: list | None
 
 
 def ward_planar_areas(wards: DataFrame, zone: int = 43) -> DataFrame:
+    """Planar area in square metres of every ward boundary after projection (holes subtracted)."""
     w = wards.where(F.col("boundary").isNotNull() & (F.size("boundary") > 0))
     xy = w.select("id", project_polygon("boundary", zone).alias("_xy"))
     return xy.select("id", polygon_area("_xy").alias("area_m2"))
 
 
 def project_geometries(spark: SparkSession, base: str, zone: int = 43) -> DataFrame:
+    """Planar line lengths and ward areas after projection to the given UTM zone."""
     t = Tables(spark, base)
     lines = line_planar_lengths(t.drainage_segments, zone).select(
         F.lit("line").alias("kind"), "id", F.col("length_m").alias("measure"))
@@ -63,6 +67,7 @@ def project_geometries(spark: SparkSession, base: str, zone: int = 43) -> DataFr
 
 
 def ward_centroid_area(spark: SparkSession, base: str) -> DataFrame:
+    """Area-weighted centroid in degrees and approximate km2 area of every ward polygon."""
     w = Tables(spark, base).wards.where(F.col("boundary").isNotNull() & (F.size("boundary") > 0))
     c = w.select(F.col("id").alias("ward_id"), polygon_centroid("boundary").alias("c"))
     return c.select("ward_id", F.col("c.x").alias("centroid_lon"), F.col("c.y").alias("centroid_lat"),
@@ -78,6 +83,7 @@ def scan_ward_boundaries(spark: SparkSession, base: str, city: str = "Mumbai") -
 
 
 def low_lying_pct_job(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated low-lying share of every ward from its cached elevation."""
     w = Tables(spark, base).wards
     return w.select(F.col("id").alias("ward_id"), low_lying_pct("cached_elevation_m").alias("low_lying_pct"))
 
@@ -85,12 +91,14 @@ def low_lying_pct_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- drains in wards
 
 def drain_ward_pairs(segments: DataFrame, wards: DataFrame, cell: float = 0.01) -> DataFrame:
+    """Distinct (drain, ward) pairs where the line meets the ward's area (grid spatial join)."""
     pairs = lines_meet_polygons(_lines(segments).select("id", "geometry"), "id", "geometry",
                                 wards.select("id", "boundary"), "id", "boundary", cell)
     return pairs.select(F.col("line_id").alias("segment_id"), F.col("poly_id").alias("ward_id"))
 
 
 def drains_in_wards(spark: SparkSession, base: str) -> DataFrame:
+    """Every (drain line, ward) pair where the line meets the ward polygon."""
     t = Tables(spark, base)
     return drain_ward_pairs(t.drainage_segments, t.wards)
 
@@ -112,6 +120,7 @@ def ward_drainage(segments: DataFrame, wards: DataFrame, zone: int = 43) -> Data
 
 
 def ward_drainage_density(spark: SparkSession, base: str) -> DataFrame:
+    """Per ward: whole length of touching drains, density in km per km2 and blocked count."""
     t = Tables(spark, base)
     return ward_drainage(t.drainage_segments, t.wards).select("ward_id", "total_drain_length", "drainage_density",
                                                               "blocked_count")
@@ -139,6 +148,7 @@ def ward_drainage_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, o
 # ---------------------------------------------------------------- DEM pixels
 
 def valid_pixels(pixels: DataFrame) -> DataFrame:
+    """DEM pixels that carry a value (nodata removed)."""
     return pixels.where(F.col("elevation_m") != F.lit(NODATA)).select("lon", "lat", "elevation_m")
 
 
@@ -156,11 +166,13 @@ def pixel_wards(pixels: DataFrame, wards: DataFrame, cell: float = 0.01) -> Data
 
 
 def pixels_in_wards(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct valid DEM pixel with the ward whose boundary contains its centre."""
     t = Tables(spark, base)
     return pixel_wards(t.dem_pixels, t.wards)
 
 
 def zonal_stats(pixels: DataFrame, wards: DataFrame) -> DataFrame:
+    """Per ward: mean, min, max, population std, low-lying percentage and count of its pixels."""
     p = pixel_wards(pixels, wards)
     return p.groupBy("ward_id").agg(
         F.avg("elevation_m").alias("mean_elevation"), F.min("elevation_m").alias("min_elevation"),
@@ -170,6 +182,7 @@ def zonal_stats(pixels: DataFrame, wards: DataFrame) -> DataFrame:
 
 
 def zonal_elevation(spark: SparkSession, base: str) -> DataFrame:
+    """DEM statistics of the valid pixels inside each ward."""
     t = Tables(spark, base)
     return zonal_stats(t.dem_pixels, t.wards)
 
@@ -219,6 +232,7 @@ def ward_terrain(wards: DataFrame, feeds: DataFrame, pixels: DataFrame, as_of=DE
 
 
 def terrain_cascade(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per ward terrain from the first available of centroid lookup, DEM statistics or latitude band."""
     t = Tables(spark, base)
     return ward_terrain(t.wards, t.feed_payloads, t.dem_pixels, as_of)
 

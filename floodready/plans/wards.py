@@ -24,11 +24,13 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 
 def latest_ward_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Exactly one newest score row per ward (nulls last, ties by highest id)."""
     s = Tables(spark, base).flood_scores.select("ward_id", "computed_at", "id", "score")
     return latest_scores(s).select("ward_id", F.col("id").alias("score_id"), "computed_at", "score")
 
 
 def latest_scores_with_ties(spark: SparkSession, base: str) -> DataFrame:
+    """All score rows at each ward's newest non-null time."""
     s = Tables(spark, base).flood_scores.select("id", "ward_id", "computed_at")
     return newest_with_ties(s, "ward_id", "computed_at").select(F.col("id").alias("score_id"), "ward_id", "computed_at")
 
@@ -62,6 +64,7 @@ def materialize_latest_scores(spark: SparkSession, base: str, output: str | None
 
 
 def wards_with_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every score row joined to its ward; unknown wards and unscored wards drop out."""
     t = Tables(spark, base)
     s = t.flood_scores.select(F.col("id").alias("score_id"), "ward_id", "score", "risk_class", "computed_at")
     w = t.wards.select(F.col("id").alias("ward_id"), "name", "city")
@@ -70,6 +73,7 @@ def wards_with_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alerts_with_wards(spark: SparkSession, base: str) -> DataFrame:
+    """Every alert with its ward's name and city."""
     t = Tables(spark, base)
     a = t.flood_alerts.select("id", "ward_id", "severity", "issued_at", "active")
     w = t.wards.select(F.col("id").alias("ward_id"), F.col("name").alias("ward_name"), "city")
@@ -78,6 +82,7 @@ def alerts_with_wards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def observations_with_stations(spark: SparkSession, base: str) -> DataFrame:
+    """Every observation with its station's code and city (by numeric station id)."""
     t = Tables(spark, base)
     o = t.rainfall_observations.select("id", "station_id", "observed_at", "rainfall_mm")
     s = t.rainfall_stations.select(F.col("id").alias("station_id"), F.col("station_id").alias("station_code"), "city")
@@ -86,6 +91,7 @@ def observations_with_stations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cities_left_join(spark: SparkSession, base: str) -> DataFrame:
+    """Every city with each matching latest ward score, keeping cities without wards."""
     t = Tables(spark, base)
     snap = latest_snapshot(t.wards, t.flood_scores).select(F.col("city").alias("ward_city"),
                                                           F.col("id").alias("ward_id"), "score")
@@ -94,12 +100,14 @@ def cities_left_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rank_wards(spark: SparkSession, base: str) -> DataFrame:
+    """Latest stored scores ranked least ready first."""
     s = Tables(spark, base).flood_scores.select("ward_id", "computed_at", "id", "score")
     latest = latest_scores(s).select("ward_id", "score")
     return with_position(latest, [F.col("score").asc_nulls_last(), F.col("ward_id").asc()], "rank")
 
 
 def alert_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Consecutive alert numbers from 100 over red and watch latest scores in score order."""
     s = Tables(spark, base).flood_scores.select("ward_id", "computed_at", "id", "score", "risk_class")
     latest = latest_scores(s).where(F.col("risk_class").isin("RED_ALERT", "WATCH_ZONE")).select("ward_id", "score")
     return with_position(latest, [F.col("score").asc_nulls_last(), F.col("ward_id").asc()], "alert_id", start=100)
@@ -122,6 +130,7 @@ def active_alerts(spark: SparkSession, base: str, as_of=None, limit: int = 20) -
 
 
 def alert_expiry_audit(spark: SparkSession, base: str, as_of="2026-07-01 00:00:00") -> DataFrame:
+    """Alerts still active although they expired before ``as_of``, with the hours overdue."""
     a = Tables(spark, base).flood_alerts
     a = a.where((F.col("active") == F.lit(True)) & F.col("expires_at").isNotNull()
                 & (F.col("expires_at") <= ts(as_of)))

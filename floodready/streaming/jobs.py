@@ -109,6 +109,7 @@ def _newest_in_log(spark: SparkSession, path: str, keys: list[str], schema: str,
 
 def ingest_observations_stream(spark: SparkSession, source: str, stations: DataFrame, output: str,
                                quarantine: str, checkpoint: str, once: bool = True) -> list[StreamingQuery]:
+    """Start the observation ingest stream: clean rows and quarantined rows to checkpointed file sinks."""
     obs = read_stream(spark, source, "rainfall_observations")
     obs = obs.withColumn("event_time", event_time("observed_at"))
     dedup = obs.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["id"])
@@ -149,10 +150,12 @@ def daily_rainfall_stream(spark: SparkSession, source: str, stations: DataFrame,
 
 
 def daily_rainfall_final(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
+    """Current daily totals from the stream's log (and a snapshot, if given)."""
     return _newest_in_log(spark, output, ["city", "day"], DAILY_SCHEMA, snapshot)
 
 
 def compact_daily_rainfall(spark: SparkSession, output: str, snapshot: str, previous: str | None = None) -> None:
+    """Fold the daily-rainfall log into a snapshot folder."""
     compact_log(spark, output, snapshot, ["city", "day"], DAILY_SCHEMA, previous)
 
 
@@ -163,6 +166,7 @@ LATEST_SCHEMA = "ward_id bigint, computed_at timestamp_ntz, score_id bigint, sco
 
 def latest_scores_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                          once: bool = True) -> StreamingQuery:
+    """Start the stream that keeps the newest score row per ward."""
     s = read_stream(spark, source, "flood_scores")
     s = s.where(F.col("ward_id").isNotNull() & F.col("computed_at").isNotNull())
     best = s.groupBy("ward_id").agg(F.max(F.struct("computed_at", F.col("id").alias("score_id"), "score",
@@ -173,6 +177,7 @@ def latest_scores_stream(spark: SparkSession, source: str, output: str, checkpoi
 
 
 def latest_scores_final(spark: SparkSession, output: str, wards: DataFrame, snapshot: str | None = None) -> DataFrame:
+    """The latest-score snapshot from the stream's log, for wards present in ``wards``."""
     log = read_log(spark, output, LATEST_SCHEMA, snapshot)
     best = log.groupBy("ward_id").agg(F.max(F.struct("computed_at", "score_id", "score", "risk_class")).alias("b"))
     snap = best.join(wards.select(F.col("id").alias("ward_id")), "ward_id", "left_semi")
@@ -205,6 +210,7 @@ def feed_state_stream(spark: SparkSession, source: str, output: str, checkpoint:
 
 
 def feed_state_final(spark: SparkSession, output: str, as_of=DEFAULT_AS_OF, snapshot: str | None = None) -> DataFrame:
+    """Held weather values per city from the stream's log, with their expiry at ``as_of``."""
     log = read_log(spark, output, FEED_STATE_SCHEMA, snapshot)
     best = log.groupBy("city").agg(F.max_by(F.struct("fetched_at", "rainfall_mm", "forecast_72h", "rainfall_24h_mm"),
                                             F.struct("fetched_at", "fetch_id")).alias("b"))
@@ -243,6 +249,7 @@ def rescore_alerts_stream(spark: SparkSession, source: str, snapshot: DataFrame,
 
 
 def rescore_alerts_final(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
+    """Alert rows of the rescoring stream, one per (fetch, ward)."""
     log = read_log(spark, output, ALERT_SCHEMA, snapshot)
     return log.drop("batch").dropDuplicates(["fetch_id", "ward_id"])
 
@@ -262,6 +269,7 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_ingest_observations(spark: SparkSession, base: str) -> DataFrame:
+    """Run the observation ingest stream over the whole table; the clean table it wrote."""
     t = Tables(spark, base)
     out, ckpt = _paths(spark, "ingest_observations")
     _run(ingest_observations_stream(spark, table_path(base, "rainfall_observations"), t.rainfall_stations,
@@ -270,6 +278,7 @@ def stream_ingest_observations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_daily_rainfall(spark: SparkSession, base: str) -> DataFrame:
+    """Run the daily rainfall stream over the whole table; its final daily totals."""
     t = Tables(spark, base)
     out, ckpt = _paths(spark, "daily_rainfall")
     _run(daily_rainfall_stream(spark, table_path(base, "rainfall_observations"), t.rainfall_stations, out, ckpt))
@@ -277,6 +286,7 @@ def stream_daily_rainfall(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_latest_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Run the latest-score stream over the whole score history; the snapshot it keeps."""
     t = Tables(spark, base)
     out, ckpt = _paths(spark, "latest_scores")
     _run(latest_scores_stream(spark, table_path(base, "flood_scores"), out, ckpt))
@@ -284,12 +294,14 @@ def stream_latest_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_feed_state(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the weather state stream over all payloads; the state held per city."""
     out, ckpt = _paths(spark, "feed_state")
     _run(feed_state_stream(spark, table_path(base, "feed_payloads"), out, ckpt))
     return feed_state_final(spark, out, as_of)
 
 
 def stream_rescore_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Run the rescoring stream over all weather payloads; the alerts it emitted."""
     t = Tables(spark, base)
     out, ckpt = _paths(spark, "rescore_alerts")
     snap = latest_snapshot(t.wards, t.flood_scores)
