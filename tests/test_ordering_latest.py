@@ -55,3 +55,16 @@ def test_ranking_does_not_depend_on_partitioning(spark, data_root):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_class_counts_sum_to_totals(spark, data_root):
+    import os
+    from floodready.plans import analytics
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_root, folder)
+        p = analytics.platform_summary(spark, base).first()
+        assert p["red_alert"] + p["watch_zone"] + p["safe_zone"] == p["total_wards"]
+        for r in analytics.city_flood_summary(spark, base).collect():
+            assert r["red_alert"] + r["watch_zone"] + r["safe_zone"] == r["total_wards"]
+        for r in analytics.summary_by_city(spark, base).collect():
+            assert r["red"] + r["watch"] + r["safe"] <= r["wards"]
