@@ -103,3 +103,24 @@ def test_snapshot_and_ingest_write_and_rerun(spark, base, tmp_path):
     assert first == second == spark.read.parquet(out).select("id").distinct().count()
     reasons = {r[0] for r in spark.read.parquet(quar).select("reason").distinct().collect()}
     assert reasons <= {"negative amount", "unknown station"} and reasons
+
+
+def test_ward_detail_for_a_set_of_ids(spark, base):
+    every = {r["ward_id"]: tuple(r) for r in live.ward_detail(spark, base).collect()}
+    ids = sorted(every)[:5] + [-1]
+    by_list = {r["ward_id"]: tuple(r) for r in live.ward_detail(spark, base, ward_ids=ids).collect()}
+    by_frame = {r["ward_id"]: tuple(r) for r in live.ward_detail(
+        spark, base, ward_ids=spark.createDataFrame([(i,) for i in ids], "id long")).collect()}
+    assert by_list == by_frame == {i: every[i] for i in ids if i in every}
+
+
+def test_filter_wards_parameters(spark, base):
+    ranked = live.filter_wards(spark, base)
+    rows = ranked.collect()
+    city = next(r["city"] for r in rows if r["city"])
+    got = live.filter_wards(spark, base, city=city, min_score=30, max_score=60).collect()
+    assert got and all(r["city"] == city and 30 <= r["stored_score"] <= 60 for r in got)
+    live_bounds = live.filter_wards(spark, base, risk_class_="RED_ALERT", max_score=35, filter_on="live").collect()
+    assert all(r["risk_class"] == "RED_ALERT" and r["score"] <= 35 for r in live_bounds)
+    ranks = {r["score_id"]: r["rank"] for r in rows}
+    assert all(ranks[r["score_id"]] == r["rank"] for r in got)
