@@ -83,3 +83,10 @@ def test_small_model_round_trip(spark, base, tmp_path):
     assert test.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     weights = loaded.stages[-1].featureImportances.toArray()
     assert len(weights) == len(model.FEATURES) and abs(weights.sum() - 1) < 1e-6 and (weights >= 0).all()
+
+
+def test_full_model_meets_the_accuracy_floor(spark, data_root):
+    rows = model.training_set(spark, os.path.join(data_root, "sf0.001"))
+    _, test = model.train_classifier_rows(rows)          # 200 trees of depth 6, as trained for use
+    m = model.classification_metrics(test)
+    assert m["accuracy"] >= 0.80
