@@ -34,10 +34,11 @@ def _newest(df: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
 
 def city_weather(feeds: DataFrame, cities: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per cities row: today's rain, forecast and 24 h sum from the freshest weather payload, else baseline."""
-    w = fp.feed_of(feeds, "weather", as_of)
-    vals = fp.weather_values(F.col("v"), F.col("city_key"))
-    w = w.select("city_key", "fetched_at", "fetch_id", *[c.alias(n) for n, c in vals.items()])
-    newest = _newest(w, "city_key", list(vals))
+    # Pick the newest parseable payload per city first; only the winners are read for values.
+    w = fp.feed_of(feeds, "weather", as_of).select("city_key", "fetched_at", "fetch_id", "payload")
+    newest = _newest(w, "city_key", ["payload"])
+    vals = fp.weather_values(fp.parsed_payload(F.col("payload")), F.col("city_key"))
+    newest = newest.select("city_key", "fetched_at", "fetch_id", *[c.alias(n) for n, c in vals.items()])
     keys = cities.select(city_key("name").alias("city"))
     j = keys.join(newest, keys["city"] == newest["city_key"], "left")
     fresh = F.col("fetched_at").isNotNull() & (F.col("fetched_at") > ts(as_of) - seconds(FEED_TTL_SECONDS))
