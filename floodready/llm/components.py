@@ -8,28 +8,26 @@ from pyspark.sql import functions as F
 from floodready.llm.storage import stored
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of ``links`` (a, b) with the least node they are linked to: node, component.
+def linked_to_least(links: DataFrame) -> DataFrame:
+    """Replace ``links`` (a, b) by one link from each node to the least node of its component.
 
     Each step links the larger neighbours of a node to its least one, then the node itself, until
-    every node is linked to its component's least node alone.  The number of links never grows, a
-    node with many neighbours is reduced map-side, and the number of steps grows with the logarithm
-    of the component size.  Null nodes and loops are ignored.
+    nothing changes.  The number of links never grows, a node with many neighbours is reduced
+    map-side, and the number of steps grows with the logarithm of the component size.  The least
+    nodes themselves have no row.  Null nodes and loops are ignored.
     """
-    links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .distinct(), "links")
-    state = None
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored(links, "links")
     while True:
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+        # Done when every node has one link and no node is linked to and linked on.
+        linked = links.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+        chained = links.join(linked.select(F.col("a").alias("b")), "b", "left_semi").select("a")
+        if linked.where("n > 1").select("a").union(chained).isEmpty():
+            return links
         both = links.union(links.select(F.col("b"), F.col("a"))).toDF("a", "b")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        links = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-                     .where("a != b"))
-        least = links.groupBy("a").agg(F.min("b").alias("root"))
-        links = stored(links.join(least, "a").where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+                     .where("a != b").distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("root"))
+        links = stored(large.join(least, "a").where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
                             .union(least).distinct(), "links")
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        links.select(F.col("b"), F.col("b")).distinct())

@@ -7,9 +7,9 @@ with the probability Jaccard similarity of their weighted shingles.  A shingle s
 next arrival is later than the last one kept, so long texts cost little more than one arrival each.
 
 Texts that agree in all registers of a band are candidates, and the Jaccard similarity of their
-shingle sets decides.  Within a band's bucket each round compares one document with those that no
-link connects to it yet, so work stays in proportion to the bucket, and rounds go on until all that
-is left unconnected was compared.
+shingle sets decides.  First, one leader of each band's bucket is compared with the rest, which
+connects large groups of copies.  Documents that share a bucket but no connection after that are
+joined exactly, by their rarest shingles, so no bucket is ever multiplied out.
 """
 
 from __future__ import annotations
@@ -18,16 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodready.llm.components import connected_components
+from floodready.llm.components import linked_to_least
 from floodready.llm.storage import read_table, stored
 from floodready.llm.text_hashes import Words, mixed, shingles, words_in
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 24, 5   # at a similarity of 0.8, one pair in 14,000 shares no band
+BANDS, BAND_ROWS = 36, 7   # at a similarity of 0.8, one pair in 5,000 shares no band
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -74,8 +74,9 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(words.first, len(distinct)),
                  batch["digest"].slice(words.first, len(distinct)),
+                 pa.array(distinct.astype(np.int32)),
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.ravel().view(np.int64)))],
-                names=["doc_id", "digest", "buckets"])
+                names=["doc_id", "digest", "size", "buckets"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,17 +91,48 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 names=["doc_id", "shingles"])
 
 
-def similar_pairs(documents: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """The ``pairs`` (a, b) of documents whose shingle sets have a Jaccard similarity of ``least``."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (documents.join(asked, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
-                     .select("doc_id", F.array_distinct("shingles").alias("shingles")))
-    sets = stored(sets, "shingle-sets")
+def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The distinct shingles of the documents in ``ids`` (doc_id): doc_id, shingles."""
+    sets = (documents.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+                     .mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"))
+    return stored(sets.select("doc_id", F.array_distinct("shingles").alias("shingles")), "shingle-sets")
+
+
+def similar_pairs(sets: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose shingle sets have a Jaccard similarity of ``least`` or more."""
     both = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
                  .withColumn("shared", F.size(F.array_intersect("of_a", "of_b"))))
     return both.where(F.col("shared") >= least * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
 
 
+def pairs_by_rare_shingle(sets: DataFrame, components: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) from different ``components`` (doc_id, component) that may be similar enough.
+
+    With shingles in order from rare to common, two sets that share ``least`` of their shingles share
+    one of the first few of each.  A passage that many documents quote is common, so documents that
+    share nothing else never meet here.
+    """
+    size = F.size("shingles")
+    shingles = sets.select("doc_id", size.alias("size"), F.explode("shingles").alias("shingle"))
+    used = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Shingles of one document alone come before all others and lead to no pair.
+    alone = shingles.join(used, "shingle", "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "shingle"))
+    first = (alone.withColumn("place", place)
+                  .where((F.col("place") <= F.col("size") - F.ceil(least * F.col("size") - 1e-9) + 1) & (F.col("n") > 1))
+                  .select("shingle", "doc_id", "size", "place").join(components, "doc_id"))
+    several = (first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                    .where("low != high").select("shingle"))
+    first = stored(first.join(several, "shingle", "left_semi"), "rare-shingles")
+    other = first.select("shingle", F.col("doc_id").alias("other_id"), F.col("size").alias("other_size"),
+                         F.col("place").alias("other_place"), F.col("component").alias("other"))
+    # Nothing before the first shingle that two sets share is shared, so what follows must be enough.
+    most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) + 1
+    alike = most >= least / (1 + least) * (F.col("size") + F.col("other_size")) - 1e-9
+    return (first.join(other, "shingle").where(alike & F.expr("doc_id < other_id and component != other"))
+                 .select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")).distinct())
+
+
 def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Give each document (doc_id, text) its class: doc_id, class_id, the least doc_id of the class.
 
@@ -111,50 +143,38 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     """
     texts = (documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     prints = stored(texts.withColumn("digest", F.md5("text"))
-                         .mapInArrow(_band_keys, "doc_id long, digest string, buckets array<long>"), "band-keys")
+                         .mapInArrow(_band_keys, "doc_id long, digest string, size int, buckets array<long>"), "band-keys")
 
     # Equal texts meet here; only the first of them is compared with others.
     worded = prints.where("size(buckets) > 0")
     firsts = worded.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     equal = worded.select("doc_id", "digest").join(firsts.where("n > 1"), "digest").select("doc_id", "first")
     members = (worded.join(equal.where("doc_id != first").select("doc_id"), "doc_id", "left_anti")
-                     .select(F.explode("buckets").alias("bucket"), "doc_id").distinct()
-                     .withColumn("component", F.col("doc_id")))
+                     .select(F.explode("buckets").alias("bucket"), "doc_id", "size").distinct())
     links = stored(equal.toDF("a", "b").where("a != b"), "equal-texts")
 
-    members = still_apart(members)
-    while not members.isEmpty():
-        leaders = members.groupBy("bucket").agg(F.min("of_leader").alias("leader"))
-        compared = members.join(leaders.select("bucket", "leader.*"), "bucket")
-        pairs = (compared.where("component != leader_component")
-                         .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-                         .distinct())
-        found = stored(similar_pairs(texts, stored(pairs, "candidates"), similarity), "links")
-        links = links.union(found)
-        # A leader has been compared with its whole bucket and needs no more rounds there.
-        rest = compared.where("doc_id != leader").select("bucket", "doc_id")
-        labels = connected_components(links).toDF("doc_id", "label")
-        members = still_apart(rest.join(labels, "doc_id", "left")
-                                  .select("bucket", "doc_id", F.coalesce("label", "doc_id").alias("component")))
-
-    labels = connected_components(links).toDF("doc_id", "label")
-    return (prints.select("doc_id").distinct().join(labels, "doc_id", "left")
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "size")).alias("leader"))
+    # Sets can't be alike enough if one is much larger than the other.
+    alike = F.least("size", "leader.size") >= similarity * F.greatest("size", "leader.size")
+    pairs = stored(members.join(leaders, "bucket").where(alike & (F.col("doc_id") != F.col("leader.doc_id")))
+                          .select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "candidates")
+    sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    links = linked_to_least(links.union(similar_pairs(sets, pairs, similarity)))
+
+    # Buckets that still hold documents without a connection may hide links between those.
+    components = stored(members.join(links.toDF("doc_id", "label"), "doc_id", "left")
+                               .select("bucket", "doc_id", F.coalesce("label", "doc_id").alias("component")), "members")
+    apart = (components.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                       .where("low != high").select("bucket"))
+    apart = stored(components.join(apart, "bucket", "left_semi").select("doc_id", "component").distinct(), "apart")
+    sets = shingle_sets(texts, apart)
+    pairs = stored(pairs_by_rare_shingle(sets, apart, similarity), "rare-pairs")
+    links = linked_to_least(links.union(similar_pairs(sets, pairs, similarity)))
+
+    return (prints.select("doc_id").distinct().join(links.toDF("doc_id", "label"), "doc_id", "left")
                   .select("doc_id", F.coalesce("label", "doc_id").alias("class_id")))
 
 
-def still_apart(members: DataFrame) -> DataFrame:
-    """Members (bucket, doc_id, component) of the buckets that hold several components.
-
-    ``of_leader`` orders them as leaders: those of a bucket's smallest component come first, so
-    that few documents outside a large group are compared with it, not the group with them.
-    """
-    sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed_buckets = sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("components")).where("components > 1")
-    order = F.struct("n", F.col("doc_id").alias("leader"), F.col("component").alias("leader_component"))
-    return stored(members.join(sizes.join(mixed_buckets, "bucket", "left_semi"), ["bucket", "component"])
-                         .select("bucket", "doc_id", "component", order.alias("of_leader")), "bucket-members")
-
-
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate classes of all documents, with the size of each class."""
     classes = duplicate_classes(read_table(spark, folder, "documents"))
