@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable
 
 # Distinct pieces a worker remembers; the memory is emptied when it is full.
-PIECES_KEPT = 1 << 19
+PIECES_KEPT = 1 << 20
 
 CLEAN_SPACE = re.compile(r"(?<!\s) (?!\s)")
 TWO_SPACES = re.compile(r"\s\s")
