@@ -14,7 +14,7 @@ from floodready.functions.cities import city_key
 from floodready.functions.numbers import mean_half_up_1dp
 from floodready.plans.common import resolve_output, DEFAULT_AS_OF, FIVE_YEARS_SECONDS, seconds, ts, write_table
 from floodready.plans.feeds import CITY_FLOOD_HISTORY_SQL, city_flood_history
-from floodready.plans.live import LIVE_ROWS_SQL, live_ranking
+from floodready.plans.live import LIVE_ROWS_SQL, live_rows
 from floodready.plans.wards import LATEST_SNAPSHOT_SQL, latest_snapshot
 from floodready.sources.tables import Tables
 
@@ -49,9 +49,9 @@ def platform_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def summary_by_city(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per city key over the live ranking: ward count, live class counts and mean live score and
+    """Per city key over the live rows: ward count, live class counts and mean live score and
     rainfall (1 place, half away from zero)."""
-    r = live_ranking(Tables(spark, base), as_of).withColumn("ckey", city_key("city")).where(F.col("ckey").isNotNull())
+    r = live_rows(Tables(spark, base), as_of).withColumn("ckey", city_key("city")).where(F.col("ckey").isNotNull())
     return r.groupBy(F.col("ckey").alias("city")).agg(
         F.count(F.lit(1)).cast("long").alias("wards"),
         _count_if(F.col("risk_class") == RED).alias("red"),
@@ -196,7 +196,7 @@ def parse_rainfall_sheet(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def scan_rainfall_csv(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """The monthly rainfall sheet with its columns checked and its dates and amounts parsed; unparseable
     rows go to ``quarantine``."""
-    quarantine = resolve_output(spark, quarantine, "rainfall_sheet_rejected")
+    quarantine = resolve_output(spark, quarantine, "rainfall_sheet_rejected", base)
     parsed, bad = parse_rainfall_sheet(Tables(spark, base).rainfall_monthly_raw)
     if quarantine:
         write_table(bad, quarantine)

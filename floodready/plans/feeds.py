@@ -35,7 +35,9 @@ def _newest(df: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
 def city_weather(feeds: DataFrame, cities: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per cities row: today's rain, forecast and 24 h sum from the freshest weather payload, else baseline."""
     # Pick the newest parseable payload per city first; only the winners are read for values.
-    w = fp.feed_of(feeds, "weather", as_of).select("city_key", "fetched_at", "fetch_id", "payload")
+    # Older payloads are never used, so their time keeps them out of the scan.
+    recent = feeds.where(F.col("fetched_at") > ts(as_of) - seconds(FEED_TTL_SECONDS))
+    w = fp.feed_of(recent, "weather", as_of).select("city_key", "fetched_at", "fetch_id", "payload")
     newest = _newest(w, "city_key", ["payload"])
     vals = fp.weather_values(fp.parsed_payload(F.col("payload")), F.col("city_key"))
     newest = newest.select("city_key", "fetched_at", "fetch_id", *[c.alias(n) for n, c in vals.items()])
@@ -55,7 +57,7 @@ def city_weather(feeds: DataFrame, cities: DataFrame, as_of=DEFAULT_AS_OF) -> Da
 
 def refresh_city_weather(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     """City weather snapshot; written to ``output`` when given."""
-    output = resolve_output(spark, output, "city_weather")
+    output = resolve_output(spark, output, "city_weather", base)
     t = Tables(spark, base)
     df = city_weather(t.feed_payloads, t.cities, as_of)
     if output:
@@ -66,7 +68,7 @@ def refresh_city_weather(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, ou
 
 def parse_forecast(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Every landed weather payload parsed; unparseable ones go to ``quarantine`` when given."""
-    quarantine = resolve_output(spark, quarantine, "weather_payloads_rejected")
+    quarantine = resolve_output(spark, quarantine, "weather_payloads_rejected", base)
     t = Tables(spark, base)
     if quarantine:
         write_table(fp.unparseable(t.feed_payloads, "weather"), quarantine)
@@ -215,9 +217,9 @@ def _cell(c) -> "F.Column":
 
 def known_elevation_cells(feeds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per 0.01-degree cell the newest returned elevation still within a day of ``as_of``."""
-    p = fp.parse_elevation(feeds).where(F.col("elevation").isNotNull())
-    p = p.where((F.col("fetched_at") <= ts(as_of))
-                & (F.col("fetched_at") >= ts(as_of) - seconds(ELEVATION_TTL_SECONDS)))
+    recent = feeds.where((F.col("fetched_at") <= ts(as_of))
+                         & (F.col("fetched_at") >= ts(as_of) - seconds(ELEVATION_TTL_SECONDS)))
+    p = fp.parse_elevation(recent).where(F.col("elevation").isNotNull())
     p = p.select(_cell(F.col("lat")).alias("cell_lat"), _cell(F.col("lng")).alias("cell_lng"), "elevation",
                  F.struct("fetched_at", "fetch_id", (-F.col("position")).alias("neg_pos")).alias("o"))
     return p.groupBy("cell_lat", "cell_lng").agg(F.max_by("elevation", "o").alias("elevation"))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodready.plans.common import resolve_output, write_table
+from floodready.plans.common import append_new, resolve_output, write_table
 from floodready.sources.tables import Tables
 
 
@@ -39,15 +39,15 @@ def intake_drain_reports(spark: SparkSession, base: str, output: str | None = No
                          quarantine: str | None = None) -> DataFrame:
     """Citizen drain reports as stored tickets (ticket id, status, severity, response time); incomplete
     requests go to quarantine."""
-    output = resolve_output(spark, output, "drain_tickets")
-    quarantine = resolve_output(spark, quarantine, "drain_tickets_rejected")
+    output = resolve_output(spark, output, "drain_tickets", base)
+    quarantine = resolve_output(spark, quarantine, "drain_tickets_rejected", base)
     r = Tables(spark, base).drain_reports.select("id", "ward_name", "city", "description", "reporter_name",
                                                  "location", "submitted_at")
     ok, rejected = drain_tickets(r)
     if output:
-        write_table(ok, output, mode="append")
+        append_new(ok, output)
     if quarantine:
-        write_table(rejected, quarantine, mode="append")
+        append_new(rejected, quarantine)
     return ok
 
 
@@ -69,13 +69,13 @@ def normalised_alerts(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def intake_alerts(spark: SparkSession, base: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Stored alerts normalised with their declared defaults; rows without ward or message go to
     quarantine."""
-    output = resolve_output(spark, output, "alerts_intake")
-    quarantine = resolve_output(spark, quarantine, "alerts_rejected")
+    output = resolve_output(spark, output, "alerts_intake", base)
+    quarantine = resolve_output(spark, quarantine, "alerts_rejected", base)
     ok, rejected = normalised_alerts(Tables(spark, base).flood_alerts)
     if output:
-        write_table(ok, output, mode="append")
+        append_new(ok, output)
     if quarantine:
-        write_table(rejected, quarantine, mode="append")
+        append_new(rejected, quarantine)
     return ok
 
 
@@ -114,12 +114,10 @@ def ingest_rainfall_observations(spark: SparkSession, base: str, output: str | N
     Dynamic partition overwrite makes a rerun replace each written day with
     the same rows, so reruns and restarts leave no duplicates.
     """
-    output = resolve_output(spark, output, "observations_clean")
-    quarantine = resolve_output(spark, quarantine, "observations_quarantine")
+    output = resolve_output(spark, output, "observations_clean", base)
+    quarantine = resolve_output(spark, quarantine, "observations_quarantine", base)
     t = Tables(spark, base)
     ok, bad = ingest_observations(t.rainfall_observations, t.rainfall_stations)
-    if output or quarantine:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     if output:
         # Range partitions on (day, id) keep each task to a few consecutive days (one file per
         # day and task) while a day with very many readings still spreads over several tasks.
@@ -222,7 +220,7 @@ def violations(t: Tables) -> DataFrame:
 
 def validate_tables(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """One row per broken rule; written to ``output`` when given.  Nothing fails."""
-    output = resolve_output(spark, output, "violations")
+    output = resolve_output(spark, output, "violations", base)
     v = violations(Tables(spark, base))
     if output:
         write_table(v, output)

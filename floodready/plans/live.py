@@ -13,7 +13,6 @@ adaptive execution), then the score as plain Column arithmetic.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,8 @@ from floodready.functions.scoring import (DEFAULT_WEIGHTS, class_colour, composi
                                           risk_class, risk_components, score_from_composite)
 from floodready.operators.latest import newest_per_key, newest_with_ties
 from floodready.operators.ordering import with_position
-from floodready.plans.common import resolve_output, DEFAULT_AS_OF, FEED_TTL_SECONDS, seconds, ts, write_table
+from floodready.plans.common import (DEFAULT_AS_OF, FEED_TTL_SECONDS, resolve_output, run_key, seconds, ts,
+                                     write_table)
 from floodready.plans.feeds import CITY_DRAINAGE_SQL, CITY_WEATHER_SQL, city_drainage, city_weather
 from floodready.plans.wards import LATEST_SNAPSHOT_SQL, latest_snapshot
 from floodready.sources.tables import Tables
@@ -38,8 +38,7 @@ def city_feed_values(feeds: DataFrame, cities: DataFrame, as_of=DEFAULT_AS_OF) -
     """Per city key: live rain (feed or baseline), its source, and the fresh OSM drainage score if any."""
     weather = city_weather(feeds, cities, as_of).select(
         F.col("city").alias("ckey"), F.col("rainfall_mm").alias("city_rain"), F.col("source").alias("rain_source"))
-    drain = (city_drainage(feeds, as_of)
-             .where(F.col("fetched_at") > ts(as_of) - seconds(FEED_TTL_SECONDS))
+    drain = (city_drainage(feeds.where(F.col("fetched_at") > ts(as_of) - seconds(FEED_TTL_SECONDS)), as_of)
              .select(F.col("city").alias("ckey"), F.col("drainage_score").alias("fresh_drain")))
     return weather.join(drain, "ckey", "full")
 
@@ -89,11 +88,15 @@ def rank_live(df: DataFrame) -> DataFrame:
                          "rank")
 
 
+def live_rows(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Live rows of every scored ward, in no order."""
+    rows = latest_rows_with_ties(t.wards, t.flood_scores)
+    return rescore_rows(rows, city_feed_values(t.feed_payloads, t.cities, as_of))
+
+
 def live_ranking(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Live rows of every scored ward with their rank."""
-    rows = latest_rows_with_ties(t.wards, t.flood_scores)
-    live = rescore_rows(rows, city_feed_values(t.feed_payloads, t.cities, as_of))
-    return rank_live(live)
+    return rank_live(live_rows(t, as_of))
 
 
 RANKING_COLUMNS = ["ward_id", "score_id", "name", "city", "rainfall_mm", "drainage_pct", "score", "risk_class", "rank"]
@@ -207,9 +210,10 @@ def alert_message(severity, name, city, score, rainfall_mm) -> "F.Column":
 
 
 def generate_auto_alerts(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
-    """Numbered CRITICAL/WARNING alerts from the live ranking; appended to ``output`` when given."""
-    output = resolve_output(spark, output, "auto_alerts")
-    r = live_ranking(Tables(spark, base), as_of)
+    """Numbered CRITICAL/WARNING alerts from the live ranking; stored in ``output`` under
+    their run, which a rerun replaces."""
+    output = resolve_output(spark, output, "auto_alerts", base)
+    r = live_rows(Tables(spark, base), as_of)
     kept = r.where(F.col("risk_class").isin("RED_ALERT", "WATCH_ZONE"))
     sev = F.when(F.col("risk_class") == "RED_ALERT", F.lit("CRITICAL")).otherwise(F.lit("WARNING"))
     kept = kept.select("ward_id", "score_id", "name", "city", "score", "risk_class", "rainfall_mm",
@@ -223,7 +227,7 @@ def generate_auto_alerts(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, ou
     if output:
         stored = out.select("alert_id", "ward_id", "severity", "message", F.col("generated_at").alias("issued_at"),
                             F.lit(True).alias("active"), F.array(F.lit("dashboard")).alias("channels"))
-        write_table(stored, output, mode="append")
+        write_table(stored.withColumn("run", F.lit(run_key(as_of))), output, "overwrite", ["run"])
     return out
 
 
@@ -274,7 +278,7 @@ def _apply_generator(df: DataFrame, generator, model_name: str) -> DataFrame:
 def generate_ward_reports(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, generator=None,
                           model_name: str = "caller-generator", output: str | None = None) -> DataFrame:
     """One readiness report per ranked ward; the template stands in when the generator fails."""
-    output = resolve_output(spark, output, "ai_reports")
+    output = resolve_output(spark, output, "ai_reports", base)
     t = Tables(spark, base)
     r = live_ranking(t, as_of)
     first = newest_per_key(r.select("ward_id", (-F.col("rank")).alias("neg_rank"), "score_id", "name", "city",
@@ -295,7 +299,10 @@ def generate_ward_reports(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, g
         F.col("score").alias("score_at_time"),
         F.col("risk_class").alias("risk_at_time"))
     if output:
-        write_table(out, output, mode="append")
+        # Read back, as a generator may write another text when it is asked again.
+        write_table(out.withColumn("run", F.lit(run_key(as_of))), output, "overwrite", ["run"])
+        return (spark.read.schema(out.schema.add("run", "string")).parquet(output)
+                     .where(F.col("run") == run_key(as_of)).drop("run"))
     return out
 
 
@@ -329,15 +336,13 @@ def append_score_history(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, ou
     the same ``as_of`` replace its own rows only.  Rows with a null input go to
     ``quarantine``.
     """
-    output = resolve_output(spark, output, "score_history")
-    quarantine = resolve_output(spark, quarantine, "score_history_quarantine")
+    output = resolve_output(spark, output, "score_history", base)
+    quarantine = resolve_output(spark, quarantine, "score_history_quarantine", base)
     t = Tables(spark, base)
     rows = rescored_history(t.wards, t.flood_scores, as_of)
     complete = F.col("score").isNotNull()
     if output or quarantine:
-        run_key = _dt.datetime.fromisoformat(str(as_of)).strftime("%Y%m%d%H%M%S")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        part = rows.withColumn("score_date", F.to_date("computed_at")).withColumn("run", F.lit(run_key))
+        part = rows.withColumn("score_date", F.to_date("computed_at")).withColumn("run", F.lit(run_key(as_of)))
         if output:
             write_table(part.where(complete), output, "overwrite", ["score_date", "run"])
         if quarantine:

@@ -128,7 +128,7 @@ def ward_drainage_density(spark: SparkSession, base: str) -> DataFrame:
 
 def ward_drainage_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     """The ward drainage table (overwritten per run when ``output`` is given)."""
-    output = resolve_output(spark, output, "ward_drainage")
+    output = resolve_output(spark, output, "ward_drainage", base)
     t = Tables(spark, base)
     d = ward_drainage(t.drainage_segments, t.wards)
     out = d.select(
@@ -189,7 +189,7 @@ def zonal_elevation(spark: SparkSession, base: str) -> DataFrame:
 
 def ward_terrain_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     """The ward elevation table (overwritten per run when ``output`` is given)."""
-    output = resolve_output(spark, output, "ward_elevation")
+    output = resolve_output(spark, output, "ward_elevation", base)
     t = Tables(spark, base)
     z = zonal_stats(t.dem_pixels, t.wards)
 

@@ -51,7 +51,7 @@ def materialize_latest_scores(spark: SparkSession, base: str, output: str | None
     The id is checked unique on the written table (it is by construction:
     one row per ward from an aggregate, joined to unique ward ids).
     """
-    output = resolve_output(spark, output, "latest_ward_scores")
+    output = resolve_output(spark, output, "latest_ward_scores", base)
     t = Tables(spark, base)
     snap = latest_snapshot(t.wards, t.flood_scores)
     if output:

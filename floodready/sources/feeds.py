@@ -36,8 +36,8 @@ def vtype(v: Column) -> Column:
 
 
 def parsed_payload(payload: Column) -> Column:
-    """VARIANT of a payload that is a JSON object, else null."""
-    return F.when(F.ltrim(payload).startswith("{"), F.call_function("try_parse_json", payload))
+    """VARIANT of a payload that is a JSON object, after any JSON white space, else null."""
+    return F.when(F.ltrim(payload, F.lit(" \t\r\n")).startswith("{"), F.call_function("try_parse_json", payload))
 
 
 def feed_of(feeds: DataFrame, feed: str, as_of=None) -> DataFrame:

@@ -106,7 +106,7 @@ def tile_pixels(tile: str, data: bytes) -> pd.DataFrame:
     """Valid cells of one tile with their centre coordinates."""
     r = decode_geotiff(data)
     v = r["values"]
-    rows, cols = np.nonzero(v != r["nodata"])
+    rows, cols = np.nonzero((v != r["nodata"]) & ~np.isnan(v))
     return pd.DataFrame({
         "tile": tile,
         "lon": r["x0"] + (cols + 0.5) * r["dx"],

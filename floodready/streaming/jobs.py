@@ -3,9 +3,9 @@
 Every stream reads a table folder (or file) as a file stream, keeps its own
 checkpoint, and writes a sink that survives restarts:
 
-* ``ingest_observations_stream`` -- file sinks (exactly-once through the sink
-  log) for clean and quarantined rows; duplicates removed across batches with
-  ``dropDuplicatesWithinWatermark`` on a 30-day event-time watermark.
+* ``ingest_observations_stream`` -- micro-batches appended to the clean and the
+  quarantine table; rows whose ids these already hold on their day are left out,
+  so neither late nor replayed rows are lost or doubled.
 * ``daily_rainfall_stream``, ``latest_scores_stream``, ``feed_state_stream``
   -- stateful aggregations in update mode.  Each micro-batch's changed rows
   are written under ``batch=<id>`` with overwrite, so a replayed batch
@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from floodready.functions.cities import city_key
 from floodready.functions.scoring import readiness_score, risk_class
 from floodready.plans.analytics import local_day
-from floodready.plans.common import DEFAULT_AS_OF, FEED_TTL_SECONDS, seconds, ts
+from floodready.plans.common import DEFAULT_AS_OF, FEED_TTL_SECONDS, read_written, seconds, ts, write_table
 from floodready.plans.intake import OBSERVATION_COLUMNS, classify_observations
 from floodready.plans.wards import latest_snapshot
 from floodready.session import work_path
@@ -109,20 +109,27 @@ def _newest_in_log(spark: SparkSession, path: str, keys: list[str], schema: str,
 
 def ingest_observations_stream(spark: SparkSession, source: str, stations: DataFrame, output: str,
                                quarantine: str, checkpoint: str, once: bool = True) -> list[StreamingQuery]:
-    """Start the observation ingest stream: clean rows and quarantined rows to checkpointed file sinks."""
+    """Start the observation ingest stream: clean and quarantined rows of each micro-batch are appended.
+
+    A reading is new if neither table has its id on its day, however late it comes.  Only the days of
+    the micro-batch are looked up, and a batch that is replayed after a failure finds its own rows.
+    """
     obs = read_stream(spark, source, "rainfall_observations")
-    obs = obs.withColumn("event_time", event_time("observed_at"))
-    dedup = obs.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["id"])
-    c = classify_observations(dedup.drop("event_time"), stations)
-    # One task per day of a micro-batch writes that day's file, instead of every task writing a
-    # small file into every day it touches.
-    c = c.repartition("obs_date")
-    good = (c.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS).writeStream.format("parquet")
-             .option("path", output).option("checkpointLocation", f"{checkpoint}/clean").partitionBy("obs_date"))
-    bad = (c.where(F.col("reason").isNotNull()).writeStream.format("parquet")
-            .option("path", quarantine).option("checkpointLocation", f"{checkpoint}/quarantine")
-            .partitionBy("obs_date"))
-    return [_trigger(good, once).start(), _trigger(bad, once).start()]
+    keys = "id bigint, obs_date date"
+
+    def append(batch: DataFrame, _: int) -> None:
+        rows = classify_observations(batch.dropDuplicates(["id"]), stations)
+        session = batch.sparkSession
+        known = read_written(session, output, keys).union(read_written(session, quarantine, keys))
+        new = rows.join(known, ["obs_date", "id"], "left_anti").persist()
+        # Spread by day and id: a live micro-batch is mostly one day.
+        parts = session.sparkContext.defaultParallelism
+        good = new.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS)
+        write_table(good.repartitionByRange(parts, "obs_date", "id"), output, "append", ["obs_date"])
+        write_table(new.where(F.col("reason").isNotNull()), quarantine, "append", ["obs_date"])
+        new.unpersist()
+
+    return [_trigger(obs.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), once).start()]
 
 
 # ---------------------------------------------------------------- daily rainfall
@@ -304,6 +311,7 @@ def stream_rescore_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Run the rescoring stream over all weather payloads; the alerts it emitted."""
     t = Tables(spark, base)
     out, ckpt = _paths(spark, "rescore_alerts")
-    snap = latest_snapshot(t.wards, t.flood_scores)
+    latest_snapshot(t.wards, t.flood_scores).write.parquet(out + "-snapshot")  # else every micro-batch makes it anew
+    snap = spark.read.parquet(out + "-snapshot")
     _run(rescore_alerts_stream(spark, table_path(base, "feed_payloads"), snap, out, ckpt))
     return rescore_alerts_final(spark, out)

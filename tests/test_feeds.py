@@ -130,3 +130,10 @@ def test_declared_defaults(spark):
     df = spark.createDataFrame([(1, None, None), (2, 3, "AWS")], "id bigint, duration_hrs int, source string")
     got = [tuple(r) for r in with_declared_defaults(df, "rainfall_observations").orderBy("id").collect()]
     assert got == [(1, 24, "IMD"), (2, 3, "AWS")]
+
+
+def test_white_space_before_a_json_object_is_allowed(spark):
+    # Payloads made up for this test.
+    df = spark.createDataFrame([('\n\t {"a": 1}',), ("[1]",), ('"{"',), (None,)], "payload string")
+    parsed = df.select(fp.parsed_payload(F.col("payload")).isNotNull().alias("ok")).collect()
+    assert [r["ok"] for r in parsed] == [True, False, False, False]

@@ -144,3 +144,19 @@ def test_compacted_log_gives_the_same_result(spark, base, tmp_path):
     want = rows(analytics.station_daily_rainfall(spark, base))
     assert rows(jobs.daily_rainfall_final(spark, out, snapshot=snap2)) == want
     assert rows(jobs.daily_rainfall_final(spark, out)) == want
+
+
+def test_late_reading_is_ingested_once(spark, base, tmp_path):
+    t = Tables(spark, base)
+    live, files = stage(tmp_path, base, "rainfall_observations", parts=2)
+    out, quar, ckpt = str(tmp_path / "out"), str(tmp_path / "quar"), str(tmp_path / "ckpt")
+    move_in(files[1:], live)  # the newer half comes first, so the older one is years late
+    for _ in range(2):
+        for q in jobs.ingest_observations_stream(spark, live, t.rainfall_stations, out, quar, ckpt):
+            q.awaitTermination()
+        if len(os.listdir(live)) < 2:
+            move_in(files[:1], live)
+    for q in jobs.ingest_observations_stream(spark, live, t.rainfall_stations, out, quar, ckpt):
+        q.awaitTermination()
+    want = intake.ingest_rainfall_observations(spark, base, output=False, quarantine=False)
+    assert rows(spark.read.parquet(out).select(*intake.OBSERVATION_COLUMNS)) == rows(want)

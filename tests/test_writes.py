@@ -124,3 +124,34 @@ def test_filter_wards_parameters(spark, base):
     assert all(r["risk_class"] == "RED_ALERT" and r["score"] <= 35 for r in live_bounds)
     ranks = {r["score_id"]: r["rank"] for r in rows}
     assert all(ranks[r["score_id"]] == r["rank"] for r in got)
+
+
+def test_reruns_leave_one_copy(spark, base, tmp_path):
+    tickets, rejected, alerts = (str(tmp_path / name) for name in ("tickets", "rejected", "alerts"))
+    for _ in range(2):
+        intake.intake_drain_reports(spark, base, output=tickets, quarantine=rejected)
+        live.generate_auto_alerts(spark, base, output=alerts)
+    stored = spark.read.parquet(tickets)
+    assert stored.count() == stored.select("ticket_id").distinct().count() > 0
+    stored = spark.read.parquet(alerts)
+    assert stored.count() == stored.select("alert_id").distinct().count() > 0
+
+
+def test_datasets_have_their_own_default_tables(spark, sf001, base):
+    alone = intake.ingest_rainfall_observations(spark, sf001, output=False, quarantine=False).count()
+    intake.ingest_rainfall_observations(spark, base)
+    assert intake.ingest_rainfall_observations(spark, sf001).count() == alone
+
+
+def test_generator_is_asked_once_per_ward(spark, sf001, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def generator(prompt):  # a stand-in text generator, made up for this test
+        calls.add(1)
+        return os.urandom(8).hex()
+
+    out = str(tmp_path / "reports")
+    returned = {r["ward_id"]: r["report_text"]
+                for r in live.generate_ward_reports(spark, sf001, generator=generator, output=out).collect()}
+    assert {r["ward_id"]: r["report_text"] for r in spark.read.parquet(out).collect()} == returned
+    assert calls.value == len(returned)
