@@ -12,13 +12,13 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from floodready.plans import analytics, features, feeds, intake, live, model, terrain, wards
+from floodready.plans import analytics, baselines, features, feeds, hindsight, intake, live, model, terrain, wards
 from floodready.session import build_session
 from floodready.streaming import jobs as streams
 
 JOBS = {
     name: fn
-    for module in (wards, live, analytics, feeds, terrain, features, model, intake, streams)
+    for module in (wards, live, analytics, hindsight, baselines, feeds, terrain, features, model, intake, streams)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn) and fn.__module__ == module.__name__
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "base"]

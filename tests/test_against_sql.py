@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from floodready.plans import analytics, feeds, intake, live, model, terrain, wards
+from floodready.plans import analytics, baselines, feeds, hindsight, intake, live, model, terrain, wards
 
 from compare import assert_same, duck
 
@@ -69,6 +69,10 @@ CASES = {
     "ingest_rainfall_observations": (
         lambda s, b: intake.ingest_rainfall_observations(s, b, output=False, quarantine=False),
         intake.CLEAN_OBSERVATIONS_SQL),
+    "flood_warning_check": (hindsight.flood_warning_check, hindsight.FLOOD_WARNINGS_SQL),
+    "backtest_scores": (hindsight.backtest_scores, hindsight.SCORE_BACKTEST_SQL),
+    "verify_forecasts": (hindsight.verify_forecasts, hindsight.FORECAST_ERRORS_SQL),
+    "rainfall_against_normals": (baselines.rainfall_against_normals, baselines.RAINFALL_DEPARTURES_SQL),
 }
 
 
