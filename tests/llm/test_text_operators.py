@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from floodready.llm import (chat_format, decontamination, language_model, languages, near_duplicates, personal_data,
                             quality, source_mix, token_counts, token_files)
+from floodready.llm.encoding import piece_encoder, pieces, read_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, extra string"
 WORDS = "river rain gauge drain ward flood level pump street water bridge canal sluice basin storm tide".split()
@@ -234,3 +235,15 @@ def test_templates_that_rewrite_history_are_found():
         return "".join(text if k == len(messages) - 1 else "..." for k, (_, text) in enumerate(messages))
 
     assert chat_format.render_with_spans([("user", "one"), ("user", "two")], last_only)[2]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_encode_as_the_whole_text(name):
+    # Made-up texts with marks, line breaks and special strings in awkward places.
+    awkward = ["a.\nb", "x<|endoftext|>.", "don't. it's!\n'sA", "<|endoftext|>\nA.", "² x².\n\nb. \n c",
+               "A\x1c.\n\x85b", "é́.́ e.\ńx", "!!\n??a!!", "_a_.", "a\r\nb.\r\nc", " a.", "\nq.\n", ""]
+    definition = read_tokenizer(path_of(name))
+    look_up = piece_encoder(definition, "test", list)([piece for text in awkward for piece in pieces(text)])
+    for text in awkward:
+        whole = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+        assert [token for piece in pieces(text) for token in look_up(piece)] == whole
