@@ -3,10 +3,10 @@
 Tiles are read with Spark's ``binaryFile`` source, one row per file, and
 decoded in Arrow batches with ``mapInPandas``: each task decodes only the
 tiles it was given, so a national DEM spread over many tiles decodes in
-parallel.  The decoder understands single-band strip images of 32- or
-64-bit floats or 16/32-bit integers, uncompressed or Deflate, with the
-GeoTIFF pixel-scale and tie-point tags (north-up, pixel-is-area); anything
-else is rejected with a clear error.  Cells equal to the nodata value (the
+parallel.  The decoder understands single-band images of 32- or 64-bit
+floats or 8/16/32-bit integers, in strips or blocks, uncompressed, LZW or
+Deflate, with the GeoTIFF pixel-scale and tie-point tags (north-up,
+pixel-is-area); anything else is rejected with a clear error.  Cells equal to the nodata value (the
 GDAL nodata tag, else -9999) are dropped.
 """
 
@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The decoders run in Python workers; ship this module with them so workers need
 # no installed copy of the package.
@@ -31,7 +32,8 @@ DEFAULT_NODATA = -9999.0
 
 # TIFF tag numbers used here.
 WIDTH, HEIGHT, BITS, COMPRESSION, STRIP_OFFSETS, SAMPLES, ROWS_PER_STRIP, STRIP_BYTES = 256, 257, 258, 259, 273, 277, 278, 279
-PREDICTOR, TILE_WIDTH, SAMPLE_FORMAT = 317, 322, 339
+PREDICTOR, SAMPLE_FORMAT = 317, 339
+BLOCK_WIDTH, BLOCK_HEIGHT, BLOCK_OFFSETS, BLOCK_BYTES = 322, 323, 324, 325
 PIXEL_SCALE, TIEPOINT, GDAL_NODATA = 33550, 33922, 42113
 
 _TYPE_SIZES = {1: 1, 2: 1, 3: 2, 4: 4, 5: 8, 6: 1, 7: 1, 8: 2, 9: 4, 10: 8, 11: 4, 12: 8, 16: 8}
@@ -69,30 +71,73 @@ def _read_ifd(data: bytes) -> tuple[str, dict]:
     return order, tags
 
 
+def lzw_decode(data: bytes) -> bytes:
+    """TIFF's LZW: codes of 9 to 12 bits, highest bit first; 256 empties the table and 257 ends the data."""
+    table = [bytes([value]) for value in range(256)] + [b"", b""]
+    out, last, width, held, bits = [], b"", 9, 0, 0
+    for byte in data:
+        held, bits = (held << 8) | byte, bits + 8
+        if bits < width:
+            continue
+        bits -= width
+        code, held = held >> bits, held & ((1 << bits) - 1)
+        if code == 257:
+            break
+        if code == 256:
+            del table[258:]
+            last, width = b"", 9
+            continue
+        if code > len(table) or (code == len(table) and not last):
+            raise UnsupportedRaster("damaged LZW data")
+        text = table[code] if code < len(table) else last + last[:1]
+        if last:
+            table.append(last + text[:1])
+        out.append(text)
+        last = text
+        # The width grows one code before the table needs it.
+        width = min(12, max(9, (len(table) + 1).bit_length()))
+    return b"".join(out)
+
+
+DECOMPRESS = {1: bytes, 5: lzw_decode, 8: zlib.decompress, 32946: zlib.decompress}
+
+
+def _image(data: bytes, tags: dict, dtype: np.dtype, decompress) -> np.ndarray:
+    """The values as rows x columns; strips are blocks as wide as the image."""
+    width, height = tags[WIDTH][0], tags[HEIGHT][0]
+    if BLOCK_WIDTH in tags:
+        across, down = tags[BLOCK_WIDTH][0], tags[BLOCK_HEIGHT][0]
+        places = zip(tags[BLOCK_OFFSETS], tags[BLOCK_BYTES])
+    else:
+        across, down = width, min(height, tags.get(ROWS_PER_STRIP, (height,))[0])
+        places = zip(tags[STRIP_OFFSETS], tags[STRIP_BYTES])
+    values = np.empty((height, width), dtype)
+    per_row = -(-width // across)
+    for n, (offset, size) in enumerate(places):
+        top, left = n // per_row * down, n % per_row * across
+        rows = min(down, height - top)
+        block = np.frombuffer(decompress(data[offset:offset + size]), dtype, count=rows * across)
+        values[top:top + rows, left:left + across] = block.reshape(rows, across)[:, :width - left]
+    return values
+
+
 def decode_geotiff(data: bytes) -> dict:
     """Decode a single-band north-up GeoTIFF: values (rows x cols), origin, pixel size, nodata."""
     order, tags = _read_ifd(data)
-    if TILE_WIDTH in tags:
-        raise UnsupportedRaster("tiled TIFF layout is not supported; use strips")
     if tags.get(SAMPLES, (1,))[0] != 1:
         raise UnsupportedRaster("only single-band rasters are supported")
     if tags.get(PREDICTOR, (1,))[0] != 1:
         raise UnsupportedRaster("TIFF predictors are not supported")
     compression = tags.get(COMPRESSION, (1,))[0]
-    if compression not in (1, 8, 32946):
+    if compression not in DECOMPRESS:
         raise UnsupportedRaster(f"TIFF compression {compression} is not supported")
-    width, height = tags[WIDTH][0], tags[HEIGHT][0]
     bits = tags.get(BITS, (8,))[0]
     fmt = tags.get(SAMPLE_FORMAT, (1,))[0]
     kind = {3: "f", 2: "i", 1: "u"}.get(fmt)
     if kind is None or (kind == "f" and bits not in (32, 64)) or (kind != "f" and bits not in (8, 16, 32)):
         raise UnsupportedRaster(f"sample format {fmt} with {bits} bits is not supported")
     dtype = np.dtype(f"{order}{kind}{bits // 8}")
-    buf = bytearray()
-    for off, n in zip(tags[STRIP_OFFSETS], tags[STRIP_BYTES]):
-        chunk = data[off:off + n]
-        buf += zlib.decompress(chunk) if compression != 1 else chunk
-    values = np.frombuffer(bytes(buf[:width * height * dtype.itemsize]), dtype=dtype).reshape(height, width)
+    values = _image(data, tags, dtype, DECOMPRESS[compression])
     if PIXEL_SCALE not in tags or TIEPOINT not in tags:
         raise UnsupportedRaster("GeoTIFF pixel scale and tie point are required")
     sx, sy = tags[PIXEL_SCALE][0], tags[PIXEL_SCALE][1]
@@ -129,3 +174,14 @@ def read_dem_tiles(spark: SparkSession, path: str, pattern: str = "*.tif") -> Da
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     return files.mapInPandas(_decode_batches, PIXEL_SCHEMA)
+
+
+def ingest_elevation_rasters(spark: SparkSession, rasters: str, output: str) -> DataFrame:
+    """Write the elevation table from all rasters under ``rasters`` and return it.
+
+    One row per cell with a value, at its centre to 6 places; files of one tile may overlap.
+    """
+    pixels = read_dem_tiles(spark, rasters)
+    cells = pixels.select("tile", F.round("lon", 6).alias("lon"), F.round("lat", 6).alias("lat"), "elevation_m")
+    cells.dropDuplicates(["tile", "lon", "lat"]).write.mode("overwrite").parquet(output)
+    return spark.read.schema(cells.schema).parquet(output)
