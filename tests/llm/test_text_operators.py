@@ -153,6 +153,22 @@ def test_quality_counts_and_verdicts(spark, empty):
     assert quality.quality_rules(docs, labels.limit(0)).where("kept").count() == 340
 
 
+def test_few_insults_in_a_long_text_are_found(spark):
+    rng = random.Random(12)
+    clean = [sentence(rng, 600) for _ in range(200)]
+    rude = []
+    for _ in range(60):  # made-up insults, all within 20 of 1500 words
+        words, at = sentence(rng, 1500).split(), rng.randrange(1480)
+        for k in rng.sample(range(at, at + 20), 4):
+            words[k] = "clown"
+        rude.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(clean + rude)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(200)], "doc_id long, quality int, toxic int")
+    got = by_id(quality.quality_rules(docs, labels))
+    assert sum(got[k]["kept"] for k in range(200)) >= 195
+    assert sum(got[k]["kept"] for k in range(200, 260)) <= 6
+
+
 def test_language_model_counts_and_gain(spark, empty):
     rng = random.Random(2)
     rows = [(k, " ".join(f"{w}{'abcd'[n % 4] * 2}" for n, w in enumerate(sentence(rng, 60).split()))) for k in range(400)]
