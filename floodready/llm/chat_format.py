@@ -62,22 +62,24 @@ def render_with_spans(messages: list[Message], template: Template) -> tuple[str,
     """The rendered text, (role, start, end, text start, text end) per turn, and whether history changed.
 
     Each prefix shows the last few turns before the one located, so the work follows the length of
-    the conversation.  If these parts don't join to the whole output, whole prefixes are compared.
+    the conversation.  If these parts, after what the template prints for no messages, don't join to
+    exactly the whole output, whole prefixes are compared.
     """
-    whole = template(messages)
+    whole, opening = template(messages), template([])
     for earlier in (EARLIER_TURNS, len(messages)):
-        turns, at, rewrites = [], 0, False
+        turns, parts, at, rewrites = [], [opening], len(opening), False
         for k, (role, text) in enumerate(messages):
             shown = messages[max(0, k - earlier):k]
             before, after = template(shown), template([*shown, (role, text)])
             kept = common_prefix(before, after)
             rewrites |= kept < len(before)
             added = len(after) - kept
+            parts.append(after[kept:])
             empty = template([*shown, (role, "")])
             head = common_prefix(empty, template([*shown, (role, PROBE)])) - kept
             turns.append((role, at, at + added, at + head, at + head + len(after) - len(empty)))
             at += added
-        if at == len(whole) and not rewrites:
+        if not rewrites and "".join(parts) == whole:
             break
     return whole, turns, rewrites
 

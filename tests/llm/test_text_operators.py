@@ -250,7 +250,21 @@ def test_templates_that_rewrite_history_are_found():
     def last_only(messages):
         return "".join(text if k == len(messages) - 1 else "..." for k, (_, text) in enumerate(messages))
 
+    def old_masked(messages):
+        return "".join("*" * len(text) if k < len(messages) - 10 else text for k, (_, text) in enumerate(messages))
+
     assert chat_format.render_with_spans([("user", "one"), ("user", "two")], last_only)[2]
+    assert chat_format.render_with_spans([("user", f"turn {k}") for k in range(30)], old_masked)[2]
+
+
+def test_spans_start_after_what_the_template_prints_first():
+    def with_opening(messages):
+        return "<s>" + "".join(f"{role}: {text}\n" for role, text in messages)
+
+    messages = [("user", f"turn {k}") for k in range(12)]  # made-up turns
+    whole, turns, rewrites = chat_format.render_with_spans(messages, with_opening)
+    assert not rewrites and [whole[turn[3]:turn[4]] for turn in turns] == [text for _, text in messages]
+    assert turns[0][1] == 3 and turns[-1][2] == len(whole)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
