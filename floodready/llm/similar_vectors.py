@@ -5,8 +5,8 @@ code is cut into parts, each the key of one table.  Two similar vectors agree in
 signs of small coordinates, so a vector also looks under the keys with such signs turned over.
 Cosines of the original vectors decide.
 
-Large groups of copies are never multiplied out.  Vectors very close to one other, the centre of their
-group, are all linked with each other.  Between two groups, the angle of the centres often settles
+Large groups of copies are never multiplied out.  Vectors within half the widest angle of one other, the
+centre of their group, are all linked with each other.  Between two groups, the angle of the centres often settles
 all pairs at once; only where it doesn't are members compared, in blocks.
 """
 
@@ -27,7 +27,7 @@ SIMILARITY = 0.95
 CODE_BITS = 64
 FIT_VALUES = 1 << 21     # numbers in the sample that the rotation is learned from (32,768 vectors of 64)
 FIT_ROUNDS = 50
-GROUP_ANGLE = 0.1        # members of a group lie within this angle (radians) of its centre
+GROUP_SIZE = 16          # smaller groups are taken apart again, as a wide group is looked up under many keys
 PROBED = 0.25            # share of the largest possible change of sign that is looked up, see ``probes``
 BLOCK = 256              # members compared at once
 ROUNDING = 1e-7
@@ -137,7 +137,7 @@ def similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     codes = learn_codes(unit_vectors(sample.toArrow()["embedding"].combine_chunks()), lengths["count"])
 
     widest = float(np.arccos(similarity))
-    members = stored(close_groups(usable, codes, min(GROUP_ANGLE, widest / 2)), "members")
+    members = stored(close_groups(usable, codes, widest / 2 - ROUNDING), "members")
     groups = stored(members.groupBy("center").agg(F.count(F.lit(1)).alias("size"), F.min("vec_id").alias("least"),
                                                   F.max("angle").alias("radius"))
                            .join(usable.toDF("center", "embedding"), "center"), "groups")
@@ -188,7 +188,10 @@ def close_groups(vectors: DataFrame, codes: Codes, angle: float) -> DataFrame:
     near = with_cosines(near, vectors).where(F.acos(F.least("cosine", F.lit(1.0))) <= angle)
     nearest = near.groupBy("a").agg(F.min(F.struct(F.xxhash64("b").alias("hash"), F.col("b").alias("center"),
                                                    F.acos(F.least("cosine", F.lit(1.0))).alias("angle"))).alias("to"))
-    return (vectors.select("vec_id").join(nearest.withColumnRenamed("a", "vec_id"), "vec_id", "left")
+    nearest = stored(nearest.select(F.col("a").alias("vec_id"), "to"), "nearest-leaders")
+    large = nearest.groupBy("to.center").count().where(F.col("count") >= GROUP_SIZE).select("center")
+    nearest = nearest.join(large, nearest["to.center"] == large["center"], "left_semi")
+    return (vectors.select("vec_id").join(nearest, "vec_id", "left")
                    .select("vec_id", F.coalesce("to.center", "vec_id").alias("center"),
                            F.coalesce("to.angle", F.lit(0.0)).alias("angle")))
 
