@@ -86,14 +86,13 @@ def _held_terms(batches: Iterator[pa.RecordBatch], terms: list[str]) -> Iterator
     order = np.argsort(hashes)
     for batch in batches:
         for row, n, text, found in terms_in(batch["text"], LETTERS_AND_DIGITS):
-            first, ids = found.distinct()
-            distinct = found.take(first)
-            at = np.minimum(np.searchsorted(hashes[order], distinct.hashes()), max(len(terms) - 1, 0))
+            first, hashes_found, ids = found.distinct()
+            strings = found.take(first).strings()
+            at = np.minimum(np.searchsorted(hashes[order], hashes_found), max(len(terms) - 1, 0))
             number = order[at] if len(terms) else np.zeros(len(first), np.int64)
             # Equal hashes can stand for several terms; then the strings decide.
-            strings = distinct.strings()
             right = pc.equal(wanted.take(pa.array(number)), strings).to_numpy(zero_copy_only=False)
-            unsure = np.flatnonzero(~right & (hashes[number] == distinct.hashes())) if len(terms) else []
+            unsure = np.flatnonzero(~right & (hashes[number] == hashes_found)) if len(terms) else []
             for k in unsure:
                 number[k] = pc.index(wanted, strings[int(k)]).as_py()
                 right[k] = number[k] >= 0

@@ -28,7 +28,7 @@ SLOTS_HELD = 1 << 24       # counters a task keeps before it passes them on
 
 TERM_COUNTS = "lang string, term string, hash long, n long"
 TABLES = "lang string, part int, parts int, terms array<string>, levels array<binary>"
-GROUP_COUNTS = "lang string, source string, term string, n long"
+GROUP_COUNTS = "lang string, source string, part int, slots array<int>, counts array<long>"
 
 
 def source_divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS,
@@ -45,15 +45,15 @@ def source_divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     """
     docs = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     tables = stored(hash_tables(frequent_terms(docs, min_documents)), "term-tables")
-    counts = [docs.where("false").select("lang", "source", F.lit("").alias("term"), F.lit(0).cast("long").alias("n"))]
+    counts = docs.sparkSession.createDataFrame([], "lang string, source string, part int, slot int, n long")
     for tables_of_pass in passes(tables, pass_terms):
         index = docs.sparkSession.sparkContext.broadcast(load_tables(tables_of_pass.collect()))
-        counts.append(stored(docs.mapInArrow(lambda batches, index=index: _recount(batches, index), GROUP_COUNTS)
-                                 .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "term-counts"))
-    total = counts[0]
-    for part in counts[1:]:
-        total = total.union(part)
-    return divergence(docs.select("lang", "source").distinct(), total, top_terms)
+        counted = docs.mapInArrow(lambda batches, index=index: _recount(batches, index), GROUP_COUNTS)
+        counts = counts.union(stored(
+            counted.select("lang", "source", "part", F.inline(F.arrays_zip("slots", F.col("counts").alias("n"))))
+                   .groupBy("lang", "source", "part", F.col("slots").alias("slot")).agg(F.sum("n").alias("n")), "term-counts"))
+    terms = tables.select("lang", "part", F.posexplode("terms").alias("slot", "term"))
+    return divergence(docs.select("lang", "source").distinct(), terms, counts, top_terms)
 
 
 def frequent_terms(docs: DataFrame, min_documents: int) -> DataFrame:
@@ -68,14 +68,14 @@ def _documents_with_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         langs = batch["lang"].dictionary_encode()
         lang_of = langs.indices.to_numpy()
         for row, _, text, terms in terms_in(batch["text"], LETTERS):
-            first, ids = terms.distinct()
+            first, hashes, ids = terms.distinct()
             n = max(len(first), 1)
             doc, term = np.divmod(np.unique(text * n + ids), n)  # once per document
             pairs, counts = np.unique(lang_of[row + doc] * n + term, return_counts=True)
-            distinct = terms.take(first)
+            strings = terms.take(first).strings().cast(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(pairs // n)), distinct.strings().take(pa.array(pairs % n)).cast(pa.string()),
-                 pa.array(distinct.hashes().view(np.int64)[pairs % n]), pa.array(counts)],
+                [langs.dictionary.take(pa.array(pairs // n)), strings.take(pa.array(pairs % n)),
+                 pa.array(hashes.view(np.int64)[pairs % n]), pa.array(counts)],
                 names=["lang", "term", "hash", "n"])
 
 
@@ -84,6 +84,7 @@ def hash_tables(terms: DataFrame) -> DataFrame:
     terms = stored(terms, "frequent-terms")
     parts = terms.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / TABLE_TERMS).cast("int").alias("parts"))
     return (terms.join(parts, "lang").withColumn("part", F.pmod("hash", "parts").cast("int"))
+                 .repartition("lang", "part")  # else all tables of a language come to one task
                  .groupBy("lang", "part").applyInArrow(_hash_table, TABLES))
 
 
@@ -119,7 +120,7 @@ class LanguageTerms:
     def __init__(self, parts: int, tables: dict[int, PerfectHash]):
         self.parts, self.tables = parts, tables
         self.starts = dict(zip(tables, np.cumsum([0, *(len(t.strings) for t in tables.values())])))
-        self.strings = pa.concat_arrays([table.strings for table in tables.values()])
+        self.size = sum(len(table.strings) for table in tables.values())
 
     def find(self, terms: pa.Array, hashes: np.ndarray) -> np.ndarray:
         slots = np.full(len(terms), -1)
@@ -158,10 +159,15 @@ def _recount(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa
 
     def passed_on() -> Iterator[pa.RecordBatch]:
         for (lang, source), slots in held.items():
-            used = np.flatnonzero(slots)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(used), pa.string()), pa.array([source] * len(used), pa.string()),
-                 languages[lang].strings.take(pa.array(used)), pa.array(slots[used])], names=["lang", "source", "term", "n"])
+            for part, start in languages[lang].starts.items():
+                counts = slots[start:start + len(languages[lang].tables[part].strings)]
+                used = np.flatnonzero(counts)
+                bounds = pa.array([0, len(used)], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang]), pa.array([source]), pa.array([part], pa.int32()),
+                     pa.ListArray.from_arrays(bounds, pa.array(used, pa.int32())),
+                     pa.ListArray.from_arrays(bounds, pa.array(counts[used]))],
+                    names=["lang", "source", "part", "slots", "counts"])
         held.clear()
 
     for batch in batches:
@@ -169,12 +175,11 @@ def _recount(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa
         n_sources = max(len(sources.dictionary), 1)
         group_of = langs.indices.to_numpy().astype(np.int64) * n_sources + sources.indices.to_numpy()
         for row, _, text, terms in terms_in(batch["text"], LETTERS):
-            first, ids = terms.distinct()
+            first, hashes, ids = terms.distinct()
             n = max(len(first), 1)
             pairs, counts = np.unique(group_of[row + text] * n + ids, return_counts=True)
             groups, terms_of_group = np.unique(pairs // n, return_index=True)
-            distinct = terms.take(first)
-            strings, hashes, slots_of = distinct.strings().cast(pa.string()), distinct.hashes(), {}
+            strings, slots_of = terms.take(first).strings().cast(pa.string()), {}
             for group, start, stop in zip(groups, terms_of_group, [*terms_of_group[1:], len(pairs)]):
                 lang = langs.dictionary[int(group // n_sources)].as_py()
                 if lang not in languages:
@@ -183,7 +188,7 @@ def _recount(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa
                     slots_of[lang] = languages[lang].find(strings, hashes)
                 key = (lang, sources.dictionary[int(group % n_sources)].as_py())
                 if key not in held:
-                    held[key] = np.zeros(len(languages[lang].strings), np.int64)
+                    held[key] = np.zeros(languages[lang].size, np.int64)
                 slots = slots_of[lang][pairs[start:stop] % n]
                 held[key][slots[slots >= 0]] += counts[start:stop][slots >= 0]
             if sum(map(len, held.values())) > SLOTS_HELD:
@@ -198,11 +203,15 @@ def share(count: Column, total: Column, terms: Column) -> Column:
                                       (total + 5 * terms).cast(wide))
 
 
-def divergence(groups: DataFrame, counts: DataFrame, top_terms: int) -> DataFrame:
-    """Ranked differences between ``groups`` (lang, source) by their ``counts`` (lang, source, term, n)."""
-    kept = counts.groupBy("lang", "term").agg(
+def divergence(groups: DataFrame, terms: DataFrame, counts: DataFrame, top_terms: int) -> DataFrame:
+    """Ranked differences between ``groups`` (lang, source).
+
+    ``terms`` (lang, part, slot, term) are the kept terms; ``counts`` (lang, source, part, slot, n) how
+    often each group has them.
+    """
+    kept = counts.groupBy("lang", "part", "slot").agg(
         F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("by_source"))
-    kept = stored(kept, "counts-by-term")
+    kept = stored(kept.join(terms, ["lang", "part", "slot"]), "counts-by-term")
     sizes = groups.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
     # One row per language with its sources; the result has a row for each pair of them.
     langs = (sizes.groupBy("lang").agg(

@@ -7,12 +7,13 @@ bytes behind them are compared, too.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from floodready.llm.text_hashes import BASE, BYTE_CODES, INVERSE, LOWER, mixed, powers_of, text_chunks
+from floodready.llm.text_hashes import BASE, BYTE_CODES, CHUNK_BYTES, INVERSE, LOWER, mixed, powers_of, text_chunks
 
 LETTERS = np.zeros(256, bool)           # ASCII letters and every byte of other characters
 LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -33,8 +34,9 @@ class Stretches(NamedTuple):
     def hashes(self) -> np.ndarray:
         """A hash of the bytes of each stretch, the same wherever it lies."""
         n = len(self.data) + 1
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[self.data] * powers_of(BASE, n)[:-1])])
-        return mixed((sums[self.stops] - sums[self.starts]) * powers_of(INVERSE, n)[self.starts])
+        powers, inverses = chunk_powers() if n <= CHUNK_BYTES + 1 else (powers_of(BASE, n), powers_of(INVERSE, n))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[self.data] * powers[:n - 1])])
+        return mixed((sums[self.stops] - sums[self.starts]) * inverses[self.starts])
 
     def joined(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all stretches one after another, and where each begins (and the last ends)."""
@@ -47,15 +49,22 @@ class Stretches(NamedTuple):
         return pa.Array.from_buffers(pa.large_string(), len(self.starts),
                                      [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """(first, ids): the first stretch of each distinct content, and the content of each stretch."""
-        _, first, ids = np.unique(self.hashes(), return_index=True, return_inverse=True)
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first stretch of each distinct content, its hash, and the number of each stretch's content."""
+        hashes = self.hashes()
+        _, first, ids = np.unique(hashes, return_index=True, return_inverse=True)
         same = self.take(first[ids])
         if (np.array_equal(self.stops - self.starts, same.stops - same.starts)
                 and np.array_equal(self.joined()[0], same.joined()[0])):
-            return first, ids
+            return first, hashes[first], ids
         contents = np.array(self.strings().to_pylist(), object)  # two contents with one hash
-        return np.unique(contents, return_index=True, return_inverse=True)[1:]
+        _, first, ids = np.unique(contents, return_index=True, return_inverse=True)
+        return first, hashes[first], ids
+
+
+@cache
+def chunk_powers() -> tuple[np.ndarray, np.ndarray]:
+    return powers_of(BASE, CHUNK_BYTES + 1), powers_of(INVERSE, CHUNK_BYTES + 1)
 
 
 def stretches_of(strings: pa.Array) -> Stretches:

@@ -71,5 +71,5 @@ def test_perfect_hash_tells_strings_with_equal_hashes_apart():
 def test_distinct_terms_with_equal_hashes_stay_apart(monkeypatch):
     stretches = stretches_of(pa.array(["a", "b", "a", "bb", "b"]))
     monkeypatch.setattr(type(stretches), "hashes", lambda self: np.zeros(len(self.starts), np.uint64))
-    first, ids = stretches.distinct()
+    first, _, ids = stretches.distinct()
     assert [list(first), list(ids)] == [[0, 1, 3], [0, 1, 0, 2, 1]]
