@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodready.plans.common import append_new, resolve_output, write_table
+from floodready.plans.common import append_new, read_written, resolve_output, write_table
 from floodready.sources.tables import Tables
 
 
@@ -81,6 +82,8 @@ def intake_alerts(spark: SparkSession, base: str, output: str | None = None, qua
 
 # ---------------------------------------------------------------- observations
 
+OBSERVATION_SCHEMA = ("id bigint, station_id bigint, observed_at timestamp_ntz, rainfall_mm decimal(8,2), "
+                      "duration_hrs int, source string, obs_date date")
 OBSERVATION_COLUMNS = ["id", "station_id", "observed_at", "rainfall_mm", "duration_hrs", "source", "obs_date"]
 
 
@@ -101,12 +104,6 @@ def classify_observations(obs: DataFrame, stations: DataFrame) -> DataFrame:
         F.to_date("observed_at").alias("obs_date"), reason.alias("reason"))
 
 
-def ingest_observations(obs: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid de-duplicated observation rows with defaults applied, and the invalid rows with a reason."""
-    c = classify_observations(obs.dropDuplicates(["id"]), stations)
-    return c.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS), c.where(F.col("reason").isNotNull())
-
-
 def ingest_rainfall_observations(spark: SparkSession, base: str, output: str | None = None,
                                  quarantine: str | None = None) -> DataFrame:
     """Clean, deduplicated observations; with ``output`` written partitioned by ``obs_date``.
@@ -117,15 +114,19 @@ def ingest_rainfall_observations(spark: SparkSession, base: str, output: str | N
     output = resolve_output(spark, output, "observations_clean", base)
     quarantine = resolve_output(spark, quarantine, "observations_quarantine", base)
     t = Tables(spark, base)
-    ok, bad = ingest_observations(t.rainfall_observations, t.rainfall_stations)
+    rows = classify_observations(t.rainfall_observations.dropDuplicates(["id"]), t.rainfall_stations)
+    if output and quarantine:
+        rows = rows.persist(StorageLevel.DISK_ONLY)  # both tables come from one classification
+    ok = rows.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS)
+    if quarantine:
+        write_table(rows.where(F.col("reason").isNotNull()), quarantine, "overwrite", ["obs_date"])
     if output:
         # Range partitions on (day, id) keep each task to a few consecutive days (one file per
         # day and task) while a day with very many readings still spreads over several tasks.
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         write_table(ok.repartitionByRange(parts, "obs_date", "id"), output, "overwrite", ["obs_date"])
-        ok = spark.read.parquet(output)
-    if quarantine:
-        write_table(bad, quarantine, "overwrite", ["obs_date"])
+        rows.unpersist()
+        ok = read_written(spark, output, OBSERVATION_SCHEMA).select(*OBSERVATION_COLUMNS)
     return ok
 
 

@@ -3,9 +3,8 @@
 Every stream reads a table folder (or file) as a file stream, keeps its own
 checkpoint, and writes a sink that survives restarts:
 
-* ``ingest_observations_stream`` -- micro-batches appended to the clean and the
-  quarantine table; rows whose ids these already hold on their day are left out,
-  so neither late nor replayed rows are lost or doubled.
+* ``ingest_observations_stream`` -- each micro-batch writes its own folder of the
+  clean and the quarantine table; ids seen before are left out, whatever their age.
 * ``daily_rainfall_stream``, ``latest_scores_stream``, ``feed_state_stream``
   -- stateful aggregations in update mode.  Each micro-batch's changed rows
   are written under ``batch=<id>`` with overwrite, so a replayed batch
@@ -30,14 +29,20 @@ from pyspark.sql.streaming import StreamingQuery
 from floodready.functions.cities import city_key
 from floodready.functions.scoring import readiness_score, risk_class
 from floodready.plans.analytics import local_day
-from floodready.plans.common import DEFAULT_AS_OF, FEED_TTL_SECONDS, read_written, seconds, ts, write_table
-from floodready.plans.intake import OBSERVATION_COLUMNS, classify_observations
+from floodready.plans.common import DEFAULT_AS_OF, FEED_TTL_SECONDS, read_written, seconds, ts
+from floodready.plans.intake import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, classify_observations
 from floodready.plans.wards import latest_snapshot
 from floodready.session import work_path
 from floodready.sources import feeds as fp
 from floodready.sources.tables import SCHEMAS, Tables, table_path
 
-LATENESS = "30 days"
+FILES_PER_BATCH = 200   # a backlog is taken in micro-batches of so many files
+
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,11 +57,6 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return r.parquet(path)
 
 
-def event_time(c: str) -> "F.Column":
-    """Watermarks need a zoned timestamp; the UTC wall clock maps to the same instant."""
-    return F.col(c).cast("timestamp")
-
-
 def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
 
@@ -107,29 +107,45 @@ def _newest_in_log(spark: SparkSession, path: str, keys: list[str], schema: str,
 
 # ---------------------------------------------------------------- observation ingest
 
-def ingest_observations_stream(spark: SparkSession, source: str, stations: DataFrame, output: str,
-                               quarantine: str, checkpoint: str, once: bool = True) -> list[StreamingQuery]:
-    """Start the observation ingest stream: clean and quarantined rows of each micro-batch are appended.
+def first_deliveries(obs: DataFrame) -> DataFrame:
+    """Readings whose id the stream has not delivered before, however long ago that was.
 
-    A reading is new if neither table has its id on its day, however late it comes.  Only the days of
-    the micro-batch are looked up, and a batch that is replayed after a failure finds its own rows.
+    The ids are the stream's state: dealt over the shuffle partitions by their hash and kept on disk,
+    so that a micro-batch looks up its own ids alone.  The state never expires; it grows by about 20
+    bytes for each reading and is saved with the checkpoint, changes only.
     """
-    obs = read_stream(spark, source, "rainfall_observations")
-    keys = "id bigint, obs_date date"
-
-    def append(batch: DataFrame, _: int) -> None:
-        rows = classify_observations(batch.dropDuplicates(["id"]), stations)
-        session = batch.sparkSession
-        known = read_written(session, output, keys).union(read_written(session, quarantine, keys))
-        new = rows.join(known, ["obs_date", "id"], "left_anti").persist()
+    conf = obs.sparkSession.conf
+    for key, value in DISK_STATE.items():
+        conf.set(key, value)
+    return obs.dropDuplicates(["id"])
+
+
+def ingest_observations_stream(spark: SparkSession, source: str, stations: DataFrame, output: str, quarantine: str,
+                               checkpoint: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> list[StreamingQuery]:
+    """Start the observation ingest stream: clean and quarantined rows in folders by micro-batch and day.
+
+    The first delivery of an id counts, even if it is invalid or a later one names another day.  A
+    micro-batch that is repeated after a failure replaces its own folder of both tables.
+    """
+    obs = first_deliveries(read_stream(spark, source, "rainfall_observations", files_per_batch))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = classify_observations(batch, stations).persist()
         # Spread by day and id: a live micro-batch is mostly one day.
-        parts = session.sparkContext.defaultParallelism
-        good = new.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS)
-        write_table(good.repartitionByRange(parts, "obs_date", "id"), output, "append", ["obs_date"])
-        write_table(new.where(F.col("reason").isNotNull()), quarantine, "append", ["obs_date"])
-        new.unpersist()
+        parts = batch.sparkSession.sparkContext.defaultParallelism
+        good = rows.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS)
+        for table, path in ((good.repartitionByRange(parts, "obs_date", "id"), output),
+                            (rows.where(F.col("reason").isNotNull()), quarantine)):
+            (table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("obs_date")
+                  .parquet(f"{path}/batch={batch_id}"))
+        rows.unpersist()
+
+    return [_trigger(obs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once).start()]
 
-    return [_trigger(obs.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), once).start()]
+
+def ingested_observations(spark: SparkSession, output: str) -> DataFrame:
+    """The clean observations that the ingest stream has written."""
+    return read_written(spark, output, OBSERVATION_SCHEMA).select(*OBSERVATION_COLUMNS)
 
 
 # ---------------------------------------------------------------- daily rainfall
@@ -138,21 +154,14 @@ DAILY_SCHEMA = "city string, day date, rainfall_mm decimal(18,2), readings bigin
 
 
 def daily_rainfall_stream(spark: SparkSession, source: str, stations: DataFrame, output: str, checkpoint: str,
-                          once: bool = True) -> StreamingQuery:
-    """Rain per city and local day; the watermark closes a day 30 days after it ends."""
-    obs = read_stream(spark, source, "rainfall_observations")
-    obs = (obs.withColumn("event_time", event_time("observed_at"))
-              .withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["id"])
-              .where(F.col("rainfall_mm") >= 0))
+                          once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    """Running totals of rain per city and local day; a day stays open for readings of any age."""
+    obs = first_deliveries(read_stream(spark, source, "rainfall_observations", files_per_batch))
     s = stations.select(F.col("id").alias("station_id"), city_key("city").alias("city")).where(F.col("city").isNotNull())
-    j = obs.join(s, "station_id", "inner")
-    # Local (UTC+05:30) days start at 18:30 UTC: 1110 minutes after midnight.
-    g = (j.groupBy("city", F.window("event_time", "1 day", "1 day", "1110 minutes").alias("w"))
-          .agg(F.sum("rainfall_mm").alias("rainfall_mm"), F.count(F.lit(1)).alias("readings")))
-    out = g.select("city", local_day(F.col("w.start").cast("timestamp_ntz")).alias("day"),
-                   F.col("rainfall_mm").cast("decimal(18,2)").alias("rainfall_mm"),
-                   F.col("readings").cast("long").alias("readings"))
-    w = out.writeStream.outputMode("update").foreachBatch(_batch_log(output)).option("checkpointLocation", checkpoint)
+    totals = (obs.where(F.col("rainfall_mm") >= 0).join(s, "station_id")
+                 .groupBy("city", local_day(F.col("observed_at")).alias("day"))
+                 .agg(F.sum("rainfall_mm").cast("decimal(18,2)").alias("rainfall_mm"), F.count(F.lit(1)).alias("readings")))
+    w = totals.writeStream.outputMode("update").foreachBatch(_batch_log(output)).option("checkpointLocation", checkpoint)
     return _trigger(w, once).start()
 
 
@@ -281,7 +290,7 @@ def stream_ingest_observations(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _paths(spark, "ingest_observations")
     _run(ingest_observations_stream(spark, table_path(base, "rainfall_observations"), t.rainfall_stations,
                                     out, out + "-quarantine", ckpt))
-    return spark.read.parquet(out).select(*OBSERVATION_COLUMNS)
+    return ingested_observations(spark, out)
 
 
 def stream_daily_rainfall(spark: SparkSession, base: str) -> DataFrame:

@@ -160,3 +160,32 @@ def test_late_reading_is_ingested_once(spark, base, tmp_path):
         q.awaitTermination()
     want = intake.ingest_rainfall_observations(spark, base, output=False, quarantine=False)
     assert rows(spark.read.parquet(out).select(*intake.OBSERVATION_COLUMNS)) == rows(want)
+
+
+def test_readings_count_once_however_late(spark, tmp_path):
+    """A year-late reading counts; an id delivered again with another day does not, also after a restart."""
+    stations = spark.createDataFrame([(1, "Pune ")], "id bigint, city string")
+    live, out, clean, quar = (str(tmp_path / name) for name in ("live", "out", "clean", "quar"))
+    deliveries = [[(1, 1, "2025-06-01 03:00:00", 5), (2, 1, "2025-06-01 20:00:00", 7), (3, 9, "2025-06-01 03:00:00", 1)],
+                  [(1, 1, "2025-06-09 03:00:00", 5), (4, 1, "2024-06-01 03:00:00", 2)], [(4, 1, "2024-06-01 03:00:00", 2)]]
+    for rows_of_file in deliveries:
+        (spark.createDataFrame([(a, b, t, mm) for a, b, t, mm in rows_of_file], "id long, station_id long, t string, mm int")
+              .selectExpr("id", "station_id", "cast(t as timestamp_ntz) observed_at", "cast(mm as decimal(8,2)) rainfall_mm",
+                          "cast(null as int) duration_hrs", "cast(null as string) source")
+              .coalesce(1).write.mode("append").parquet(live))
+        jobs.daily_rainfall_stream(spark, live, stations, out, str(tmp_path / "c1")).awaitTermination()
+        for q in jobs.ingest_observations_stream(spark, live, stations, clean, quar, str(tmp_path / "c2")):
+            q.awaitTermination()
+    assert [(str(day), float(mm), n) for _, day, mm, n in rows(jobs.daily_rainfall_final(spark, out))] == [
+        ("2024-06-01", 2.0, 1), ("2025-06-01", 5.0, 1), ("2025-06-02", 7.0, 1)]
+    assert [(r[0], str(r[-1])) for r in rows(jobs.ingested_observations(spark, clean))] == [
+        (1, "2025-06-01"), (2, "2025-06-01"), (4, "2024-06-01")]
+    assert [r["id"] for r in spark.read.parquet(quar).collect()] == [3]
+
+
+def test_ingest_of_an_empty_table(spark, base, tmp_path):
+    for name in ("rainfall_observations", "rainfall_stations"):
+        getattr(Tables(spark, base), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert jobs.stream_ingest_observations(spark, str(tmp_path)).count() == 0
+    assert jobs.stream_daily_rainfall(spark, str(tmp_path)).count() == 0
+    assert intake.ingest_rainfall_observations(spark, str(tmp_path)).count() == 0
