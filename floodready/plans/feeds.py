@@ -9,7 +9,7 @@ responses for a day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodready.functions.cities import baseline_drainage, baseline_flood_count, baseline_rain, city_key
@@ -284,19 +284,8 @@ def elevation_band_fallback(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- as-of freshness
 
-def feed_values_asof(feeds: DataFrame, cities: DataFrame) -> DataFrame:
-    """For every city and every landed fetch time t: the fresh feed values at t, else baselines.
-
-    Freshness bounds the look-back to 1800 s, so the as-of join becomes an
-    equi-join on (city, 30-minute bucket): each payload is offered to its own
-    bucket and the next one, and the newest payload no later than t wins.
-    """
-    ttl = FEED_TTL_SECONDS
-    times = feeds.select(F.col("fetched_at").alias("t")).distinct()
-    city_list = cities.select(F.collect_set(city_key("name"))).scalar()
-    queries = times.select(F.explode(city_list).alias("city"), "t")
-    queries = queries.withColumn("bucket", F.floor(F.unix_seconds(F.col("t").cast("timestamp")) / F.lit(ttl)))
-
+def live_values(feeds: DataFrame) -> DataFrame:
+    """What each parseable payload says of the live scoring inputs of its city: ``rain``, ``drain`` or ``created``."""
     wx = fp.feed_of(feeds, "weather")
     wx = wx.select("city_key", "fetched_at", "fetch_id", F.lit("weather").alias("feed"),
                    fp.weather_values(F.col("v"), F.col("city_key"))["rainfall_mm"].alias("rain"),
@@ -313,7 +302,23 @@ def feed_values_asof(feeds: DataFrame, cities: DataFrame) -> DataFrame:
     dis = dis.select("city_key", "fetched_at", "fetch_id", F.lit("disaster").alias("feed"),
                      F.lit(None).cast("double").alias("rain"), F.lit(None).cast("double").alias("drain"),
                      fp.created_times(F.col("v")).alias("created"))
-    values = wx.unionByName(osm).unionByName(dis)
+    return wx.unionByName(osm).unionByName(dis)
+
+
+def feed_values_asof(feeds: DataFrame, cities: DataFrame) -> DataFrame:
+    """For every city and every landed fetch time t: the fresh feed values at t, else baselines.
+
+    Freshness bounds the look-back to 1800 s, so the as-of join becomes an
+    equi-join on (city, 30-minute bucket): each payload is offered to its own
+    bucket and the next one, and the newest payload no later than t wins.
+    """
+    ttl = FEED_TTL_SECONDS
+    times = feeds.select(F.col("fetched_at").alias("t")).distinct()
+    city_list = cities.select(F.collect_set(city_key("name"))).scalar()
+    queries = times.select(F.explode(city_list).alias("city"), "t")
+    queries = queries.withColumn("bucket", F.floor(F.unix_seconds(F.col("t").cast("timestamp")) / F.lit(ttl)))
+
+    values = live_values(feeds)
     base_bucket = F.floor(F.unix_seconds(F.col("fetched_at").cast("timestamp")) / F.lit(ttl))
     values = values.withColumn("bucket", F.explode(F.array(base_bucket, base_bucket + 1)))
 
@@ -349,6 +354,61 @@ def fresh_feed_asof(spark: SparkSession, base: str) -> DataFrame:
     return feed_values_asof(t.feed_payloads, t.cities)
 
 
+def conditions_timeline(feeds: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per city the stretches of time in which its three live inputs stay the same, without gaps.
+
+    A value changes when a payload comes and when it expires, so the result grows with the payloads.
+    A payload counts for less than 1800 s; each day of a city therefore needs only its own payloads
+    and those of the 1800 s before it, and a city with very many payloads spreads over its days.
+    """
+    ttl = seconds(FEED_TTL_SECONDS)
+    names = cities.select(city_key("name").alias("city")).where("city is not null").distinct()
+    start = feeds.agg(F.min("fetched_at").alias("t"))
+    order = F.struct("t", "fetch_id")
+    values = live_values(feeds).select(
+        F.col("city_key").alias("city"), F.col("fetched_at").alias("t"), "fetch_id", "feed", "rain", "drain",
+        F.coalesce(five_year_count(F.col("created"), F.col("fetched_at")), F.lit(0)).cast("long").alias("floods"))
+    values = values.join(names, "city", "left_semi")
+
+    def newest(feed: str, column: str):
+        return F.max_by(F.when(F.col("feed") == feed, F.struct("t", F.col(column).alias("value"))),
+                        F.when(F.col("feed") == feed, order))
+
+    feeds_and_values = {"weather": "rain", "osm": "drain", "disaster": "floods"}
+    moments = (values.unionByName(values.select("city", (F.col("t") + ttl).alias("t")), allowMissingColumns=True)
+                     .unionByName(names.crossJoin(F.broadcast(start)), allowMissingColumns=True)  # one row
+                     .groupBy("city", "t").agg(*[newest(feed, column).alias(feed) for feed, column in feeds_and_values.items()]))
+    # Each moment belongs to its day, and shortly before midnight also to what comes before the next.
+    days = F.array_distinct(F.array(F.to_date("t"), F.to_date(F.col("t") + ttl)))
+    moments = moments.withColumn("day", F.explode(days))
+
+    day = Window.partitionBy("city", "day").orderBy("t")
+    inputs = {"weather": ("rainfall_mm", baseline_rain(F.col("city"))), "osm": ("drainage_score", baseline_drainage(F.col("city"))),
+              "disaster": ("flood_events_5yr", F.lit(0).cast("long"))}
+
+    def in_force(feed: str, default):
+        held = F.last(feed, ignorenulls=True).over(day)
+        return F.when(held["t"] > F.col("t") - ttl, held["value"]).otherwise(default)
+
+    states = moments.select("city", "day", "t", F.struct(
+        *[in_force(feed, default).alias(name) for feed, (name, default) in inputs.items()]).alias("now"))
+    before = F.coalesce(F.lag("now").over(day), F.struct(*[default.alias(name) for name, default in inputs.values()]))
+    changes = (states.withColumn("changed", ~before.eqNullSafe(F.col("now"))).join(F.broadcast(start.toDF("first")))
+                     .where((F.to_date("t") == F.col("day")) & (F.col("changed") | (F.col("t") == F.col("first")))))
+
+    # The end of a stretch is the next change, on the same day or on the next day that has one.
+    firsts = changes.groupBy("city", "day").agg(F.min("t").alias("first_of_day"))
+    firsts = firsts.select("city", "day", F.lead("first_of_day").over(Window.partitionBy("city").orderBy("day")).alias("next_day"))
+    return (changes.withColumn("next", F.lead("t").over(day)).join(firsts, ["city", "day"])
+                   .select("city", F.col("t").alias("valid_from"), F.coalesce("next", "next_day").alias("valid_to"), "now.*"))
+
+
+def city_conditions_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """The live scoring inputs of every city as a gapless timeline, to explain a score of any moment."""
+    t = Tables(spark, base)
+    return conditions_timeline(t.feed_payloads, t.cities)
+
+
 def baseline_tables(spark: SparkSession, base: str) -> DataFrame:
     """Per cities row: baseline rain, drainage score and flood count (the defaults for missing feeds)."""
     c = Tables(spark, base).cities.select(city_key("name").alias("city"))

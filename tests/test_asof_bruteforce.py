@@ -9,7 +9,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from floodready.plans.feeds import fresh_feed_asof
+from floodready.plans.feeds import city_conditions_timeline, fresh_feed_asof
 
 BASE_RAIN = {"mumbai": 168.0, "pune": 112.0, "delhi": 72.0, "chennai": 145.0, "kolkata": 158.0}
 BASE_DRAIN = {"mumbai": 28.0, "pune": 56.0, "delhi": 34.0, "chennai": 24.0, "kolkata": 30.0}
@@ -71,6 +71,33 @@ def value(feed, v, key, t):
     return sum(1 for it in items_of(v) if created(it) is None or created(it) >= t - FIVE_YEARS)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_timeline_matches_scan(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    feeds = pq.read_table(os.path.join(base, "feed_payloads.parquet")).to_pandas()
+    parsed = [(r.feed, r.city.strip().lower(), r.fetched_at.to_pydatetime(), r.fetch_id, parse(r.payload)) for r in feeds.itertuples()]
+    cities = {c.strip().lower() for c in pq.read_table(os.path.join(base, "cities.parquet"))["name"].to_pylist()}
+    got = {}
+    for r in sorted(city_conditions_timeline(spark, base).collect(), key=lambda r: (r["city"], r["valid_from"])):
+        got.setdefault(r["city"], []).append(tuple(r)[1:])
+    assert got.keys() == cities
+    ttl = dt.timedelta(seconds=1800)
+    for key in cities:
+        mine = [p for p in parsed if p[1] == key and p[4] is not None and p[0] in ("weather", "osm", "disaster")]
+        want = []
+        for t in sorted({feeds.fetched_at.min().to_pydatetime(), *(p[2] for p in mine), *(p[2] + ttl for p in mine)}):
+            now = []
+            for feed, default in (("weather", BASE_RAIN.get(key, 150.0)), ("osm", BASE_DRAIN.get(key, 35.0)), ("disaster", 0)):
+                fresh = [p for p in mine if p[0] == feed and t - ttl < p[2] <= t]
+                best = max(fresh, key=lambda p: (p[2], p[3])) if fresh else None
+                now.append(value(feed, best[4], key, best[2]) if best else default)
+            if not want or want[-1][2:] != tuple(now):
+                want.append((t, None, *now))
+        ends = [row[0] for row in want[1:]] + [None]
+        assert [row[:2] for row in got[key]] == [(row[0], end) for row, end in zip(want, ends)], key
+        assert [row[2:] for row in got[key]] == [pytest.approx(row[2:]) for row in want]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_asof_values_match_scan(spark, data_root, folder):
     base = os.path.join(data_root, folder)
