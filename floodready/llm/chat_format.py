@@ -22,7 +22,6 @@ Template = Callable[[list[Message]], str]
 BEGIN, FINISH = "<|im_start|>", "<|im_end|>"
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 PROBE = "\ue000"                        # a private character that templates don't produce
-EARLIER_TURNS = 8                         # shown before a turn when its span is located
 FORMATTED = ("conv_id long, formatted string, rewrites_history boolean, "
              "turns array<struct<role:string,start:long,end:long,text_start:long,text_end:long>>")
 
@@ -61,27 +60,20 @@ def common_prefix(a: str, b: str) -> int:
 def render_with_spans(messages: list[Message], template: Template) -> tuple[str, list[tuple], bool]:
     """The rendered text, (role, start, end, text start, text end) per turn, and whether history changed.
 
-    Each prefix shows the last few turns before the one located, so the work follows the length of
-    the conversation.  If these parts, after what the template prints for no messages, don't join to
-    exactly the whole output, whole prefixes are compared.
+    Every prefix of the conversation is rendered whole, since a template may treat early turns
+    differently once there are more; so the work grows with turns times length.
     """
-    whole, opening = template(messages), template([])
-    for earlier in (EARLIER_TURNS, len(messages)):
-        turns, parts, at, rewrites = [], [opening], len(opening), False
-        for k, (role, text) in enumerate(messages):
-            shown = messages[max(0, k - earlier):k]
-            before, after = template(shown), template([*shown, (role, text)])
-            kept = common_prefix(before, after)
-            rewrites |= kept < len(before)
-            added = len(after) - kept
-            parts.append(after[kept:])
-            empty = template([*shown, (role, "")])
-            head = common_prefix(empty, template([*shown, (role, PROBE)])) - kept
-            turns.append((role, at, at + added, at + head, at + head + len(after) - len(empty)))
-            at += added
-        if not rewrites and "".join(parts) == whole:
-            break
-    return whole, turns, rewrites
+    before, turns, rewrites = template([]), [], False
+    for k, (role, text) in enumerate(messages):
+        shown = messages[:k]
+        after = template([*shown, (role, text)])
+        kept = common_prefix(before, after)
+        rewrites |= kept < len(before)
+        empty = template([*shown, (role, "")])
+        head = common_prefix(empty, template([*shown, (role, PROBE)]))
+        turns.append((role, kept, len(after), head, head + len(after) - len(empty)))
+        before = after
+    return before, turns, rewrites
 
 
 def _format(batches: Iterator[pa.RecordBatch], template: Template) -> Iterator[pa.RecordBatch]:

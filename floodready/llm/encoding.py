@@ -12,8 +12,9 @@ import hashlib
 import re
 from collections.abc import Callable
 
-# Distinct pieces a worker remembers; the memory is emptied when it is full.
-PIECES_KEPT = 1 << 20
+# Distinct pieces a worker remembers, and their longest length; the memory is emptied when it is full.
+# A text without spaces is one piece, which is encoded and forgotten.
+PIECES_KEPT, PIECE_LENGTH = 1 << 20, 64
 
 CLEAN_SPACE = re.compile(r"(?<!\s) (?!\s)")
 TWO_SPACES = re.compile(r"\s\s")
@@ -30,6 +31,15 @@ def tokenizer_version(definition: str) -> str:
     return hashlib.sha256(definition.encode()).hexdigest()
 
 
+def drops_outer_space(definition: str) -> bool:
+    """Whether white space around a text makes no difference to a tokenizer."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    return all(tokenizer.encode(text, add_special_tokens=False).ids
+               == tokenizer.encode(text.strip(), add_special_tokens=False).ids for text in ("   ", " a ", "  a,  "))
+
+
 def pieces(text: str) -> list[str]:
     """Cut before every single space between two other characters; the pieces join to the text.
 
@@ -64,9 +74,13 @@ def piece_encoder(definition: str, kind: str, convert: Callable) -> Callable[[li
         if len(known) + len(new) > PIECES_KEPT:
             known.clear()
             new = list(set(batch))
+        long = {}
         for at in range(0, len(new), 1000):
             part = new[at:at + 1000]
             known.update(zip(part, (convert(e.ids) for e in tokenizer.encode_batch(part, add_special_tokens=False))))
-        return known.__getitem__
+        for piece in new:
+            if len(piece) > PIECE_LENGTH:
+                long[piece] = known.pop(piece)
+        return (lambda piece: long[piece] if piece in long else known[piece]) if long else known.__getitem__
 
     return learn

@@ -14,7 +14,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
 EDGE = ".,;:!?\"'<>[]{}*#$%&|="
+LONG_WORD, CUTS = 64, set(",;/?&=|\"'<>()[]{}")   # words that go on for longer end at the nearest of these
 
 
 def passes_luhn(digits: str) -> bool:
@@ -67,6 +68,29 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda span: (span[0], span[2]))
 
 
+def word_start(text: str, at: int, least: int) -> int:
+    """Where the word around ``at`` begins: after a space, or after the nearest cut if that is far."""
+    start, cut = at, None
+    while start > least and not text[start - 1].isspace():
+        if cut is None and text[start - 1] in CUTS:
+            cut = start
+        if cut is not None and at - start >= LONG_WORD:
+            return cut
+        start -= 1
+    return start
+
+
+def word_end(text: str, at: int) -> int:
+    end, cut = at, None
+    while end < len(text) and not text[end].isspace():
+        if cut is None and text[end] in CUTS:
+            cut = end
+        if cut is not None and end - at >= LONG_WORD:
+            return cut
+        end += 1
+    return end
+
+
 def marked_runs(text: str) -> Iterator[list[tuple[int, int]]]:
     """Runs of neighbouring words that have a digit or an @, as the words' bounds."""
     run: list[tuple[int, int]] = []
@@ -74,21 +98,17 @@ def marked_runs(text: str) -> Iterator[list[tuple[int, int]]]:
     for mark in MARK.finditer(text):
         if mark.start() < end:
             continue
-        start = mark.start()
-        while start > end and not text[start - 1].isspace():
-            start -= 1
+        start = word_start(text, mark.start(), end)
         if run and text[end:start].strip():
             yield run
             run = []
-        end = mark.end()
-        while end < len(text) and not text[end].isspace():
-            end += 1
+        end = word_end(text, mark.end())
         run.append((start, end))
     if run:
         yield run
 
 
-@cache
+@lru_cache(1 << 16)
 def row_of(feature: str) -> int:
     value = 2166136261
     for byte in feature.encode():
@@ -98,15 +118,15 @@ def row_of(feature: str) -> int:
 
 def shape(word: str) -> str:
     """The word's form: runs of digits with their length, letters as a, other characters as they are."""
-    word = re.sub(r"[^\W\d_]+", "a", word[:64].strip(EDGE))
+    word = re.sub(r"[^\W\d_]+", "a", word.strip(EDGE))
     return re.sub(r"[0-9]+", lambda digits: f"9{min(len(digits[0]), 5)}", word)
 
 
 def word_features(before: str, word: str, after: str) -> list[int]:
     form = shape(word)
-    digits = sum(c.isdigit() for c in word[:64])
+    digits = sum(c.isdigit() for c in word)
     return [row_of(f) for f in (
-        "bias", "shape " + form, f"digits {min(digits, 20)}", "letters " + str(any(map(str.isalpha, word[:64]))),
+        "bias", "shape " + form, f"digits {min(digits, 20)}", "letters " + str(any(map(str.isalpha, word))),
         "marks " + "".join(sorted(set(re.sub(r"[\w\s]", "", form)))),
         "before " + (shape(before) if MARK.search(before) else before.lower().strip(EDGE)),
         "after " + (shape(after) if MARK.search(after) else "word"))]

@@ -11,10 +11,10 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodready.llm.encoding import piece_encoder, pieces, read_tokenizer, tokenizer_version
+from floodready.llm.encoding import drops_outer_space, piece_encoder, pieces, read_tokenizer, tokenizer_version
 from floodready.llm.storage import read_table, shared_path
 
 CACHE_SCHEMA = "version string, digest string, n_tokens long"
@@ -34,7 +34,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str, tok
     version = tokenizer_version(definition)
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_path)
 
-    content = normalised_content(F.col("text"))
+    content = normalised_content(F.col("text"), drops_outer_space(definition))
     rows = documents.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
                             F.sha2(content, 256).alias("digest"))
     cached = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("version") == version)
@@ -55,12 +55,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str, tok
                 .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > token_limit).alias("over_limit")))
 
 
-def normalised_content(text):
-    """The form of a text that is digested: null as empty, without spaces and line ends around it.
-
-    Tokenizers of this cache drop white space, so the removed characters never change a count.
-    """
-    return F.trim(F.coalesce(text, F.lit("")))
+def normalised_content(text: Column, drop_outer_space: bool) -> Column:
+    """The form of a text that is digested: null as empty, without outer spaces if those never count."""
+    text = F.coalesce(text, F.lit(""))
+    return F.trim(text) if drop_outer_space else text
 
 
 def _count(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:

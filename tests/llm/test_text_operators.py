@@ -66,6 +66,22 @@ def test_token_counts_and_their_cache(documents, texts, empty, tmp_path):
     assert token_counts.count_tokens(empty, tokenizer, cache).count() == 0
 
 
+def test_outer_space_counts_where_the_tokenizer_counts_it(spark, tmp_path):
+    tokenizer, rows = path_of("byte_bpe_50k.json"), ["   a b  ", "a b", "  ", "\u6c34" * 500 + " x"]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = by_id(token_counts.count_tokens(df, tokenizer, str(tmp_path / "cache")))
+    assert [got[k]["n_tokens"] for k in range(4)] == [
+        len(Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids) for text in rows]
+
+
+def test_long_pieces_are_not_remembered():
+    learn = piece_encoder(read_tokenizer(path_of("byte_bpe_50k.json")), "long", len)
+    long = "\u6c34" * 500  # made up: text without spaces
+    assert learn([long, " a"])(long) > 100
+    with pytest.raises(KeyError):
+        learn([" a"])(long)
+
+
 def test_token_files_round_trip(spark, documents, texts, empty, tmp_path):
     tokenizer = path_of("byte_bpe_50k.json")
     token_files.write_token_files(documents, tokenizer, str(tmp_path / "ids"))
@@ -210,6 +226,13 @@ def test_personal_data_patterns_and_field(spark, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_long_words_are_judged_whole():
+    text = "https://example.com/" + "a" * 80 + "?call=555-123-4567&x=" + "b" * 90 + ",10.0.0.1"  # made up
+    words = [text[a:b] for run in personal_data.marked_runs(text) for a, b in run]
+    assert any("555-123-4567" in word and len(word) < 80 for word in words) and words[-1].endswith("10.0.0.1")
+    assert personal_data.word_features("", "x" * 100 + "1", "") != personal_data.word_features("", "x" * 100, "")
+
+
 def test_field_on_held_out_runs():
     field = personal_data.train_field(personal_data.labelled_examples())
     runs = personal_data.labelled_examples(300, seed=99)
@@ -256,6 +279,12 @@ def test_templates_that_rewrite_history_are_found():
     assert chat_format.render_with_spans([("user", "one"), ("user", "two")], last_only)[2]
     assert chat_format.render_with_spans([("user", f"turn {k}") for k in range(30)], old_masked)[2]
 
+    def masked_for_a_while(messages):
+        masked = 3 if 12 <= len(messages) <= 15 else 0
+        return "".join("*" * len(text) if k < masked else text for k, (_, text) in enumerate(messages))
+
+    assert chat_format.render_with_spans([("user", f"turn {k}") for k in range(20)], masked_for_a_while)[2]
+
 
 def test_spans_start_after_what_the_template_prints_first():
     def with_opening(messages):
