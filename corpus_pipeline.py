@@ -19,38 +19,60 @@ from floodready.llm.token_files import token_files_of
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the quality rules reject."""
+    """Leave out documents that the quality rules reject.
+
+    Null and empty texts have too few words and go; rows that repeat id and text are judged alike.
+    """
     judged = quality_rules(docs, read_table(spark, sf_dir, "labels"))
     return keep(docs, judged.where("kept").select("doc_key"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    firsts = duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of every group of near-duplicates.
+
+    Rows are told apart by a key of their own, so documents without an id take part like others, and
+    of rows that repeat id and text one stays.  Texts without words, null included, all stay.
+    """
+    key = free_name(docs, "row_key")
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    firsts = duplicate_classes(keyed.select(F.col(key).alias("doc_id"), "text")).where("doc_id = class_id")
+    return keyed.join(firsts.select(F.col("doc_id").alias(key)), key, "left_semi").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a passage of a benchmark."""
+    """Leave out documents that hold a passage of a benchmark.  Null texts hold none and stay."""
     found = contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return keep(docs, found.where("not contaminated").select("doc_key"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take every document as often as the mix of sources does, once, twice or not at all."""
-    passes = (mix_sources(docs).select(F.struct("doc_id", "content").alias("doc_key"), "passes")
-              .groupBy("doc_key").agg(F.max("passes").alias("passes")).where("passes > 0"))
-    return (docs.withColumn("doc_key", doc_key()).join(passes, "doc_key")
-                .withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes")))).select(docs.columns))
+    """Take every document as often as the mix of sources does, once, twice or not at all.
+
+    Rows that repeat id and text are taken equally often.  Texts without words are never taken.
+    """
+    key, passes = free_name(docs, "doc_key"), free_name(docs, "passes")
+    taken = (mix_sources(docs).select(F.struct("doc_id", "content").alias(key), F.col("passes").alias(passes))
+             .groupBy(key).agg(F.max(passes).alias(passes)).where(F.col(passes) > 0))
+    return (docs.withColumn(key, doc_key()).join(taken, key)
+                .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(passes)))).select(docs.columns))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and return where each document lies in them."""
+    """Write the token files and return where each document lies in them; a null text is its end id alone."""
     return token_files_of(docs)
 
 
 def keep(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    return docs.withColumn("doc_key", doc_key()).join(keys, "doc_key", "left_semi").select(docs.columns)
+    """The rows of ``docs`` whose id and text are among ``keys`` (doc_key)."""
+    key = free_name(docs, "doc_key")
+    return docs.withColumn(key, doc_key()).join(keys.withColumnRenamed("doc_key", key), key, "left_semi").select(docs.columns)
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
 
 STAGES = [
