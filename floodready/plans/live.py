@@ -246,8 +246,8 @@ def report_prompt(df: DataFrame) -> "F.Column":
 def fallback_report() -> "F.Column":
     """The fixed report text used when no generator is given or it fails."""
     return F.format_string(
-        "Ward %s (%s) has a flood readiness score of %s/100 and is classed %s. "
-        "Inputs: rainfall %s mm, elevation %s m, drainage %s%%. "
+        "Readiness report for %s, %s: %s of 100 points, risk class %s. "
+        "This rests on %s mm of rain, ground at %s m and drains working at %s%%. "
         "Keep drains clear, check pumps and shelters, and follow local advisories.",
         F.coalesce(F.col("name"), F.lit("unknown")), F.coalesce(F.col("city"), F.lit("unknown")),
         F.coalesce(F.col("score").cast("string"), F.lit("n/a")),

@@ -9,7 +9,10 @@ projection to UTM zone 43N (a parameter), whatever the city's real zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodready.functions.geo import (DEG2_TO_KM2, line_length_m, planar_length, polygon_area,
@@ -126,25 +129,46 @@ def ward_drainage_density(spark: SparkSession, base: str) -> DataFrame:
                                                               "blocked_count")
 
 
-def ward_drainage_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
-    """The ward drainage table (overwritten per run when ``output`` is given)."""
-    output = resolve_output(spark, output, "ward_drainage", base)
-    t = Tables(spark, base)
-    d = ward_drainage(t.drainage_segments, t.wards)
-    out = d.select(
-        "ward_id",
-        round_half_even(F.col("total_drain_length"), 2).try_cast("decimal(10,2)").alias("total_drain_length"),
-        round_half_even(F.col("drainage_density"), 4).try_cast("decimal(6,4)").alias("drainage_density"),
-        round_half_even(F.least(F.lit(100.0), F.col("drainage_density") * F.lit(100.0)), 2)
-        .try_cast("decimal(5,2)").alias("capacity_pct"),
-        F.col("blocked_count").cast("int").alias("blocked_count"), "line_count",
-        ts(as_of).alias("assessed_at"))
+def written_fitting(values: DataFrame, columns: dict[str, tuple[int, int]], rest: list, output: str | None,
+                    quarantine: str | None) -> DataFrame:
+    """``values`` with ``columns`` rounded to decimals of (digits, places), and then ``rest``, as written to ``output``.
+
+    A value that is too large for its decimal becomes null; ``quarantine`` gets the rows that have any,
+    as they were.
+    """
+    def fitted(name: str) -> Column:
+        digits, places = columns[name]
+        return round_half_even(F.col(name), places).try_cast(f"decimal({digits},{places})")
+
+    if output and quarantine:
+        values = values.persist(StorageLevel.DISK_ONLY)  # one row per ward, for two tables
+    out = values.select("ward_id", *[fitted(name).alias(name) for name in columns], *rest)
+    if quarantine:
+        write_table(values.where(reduce(Column.__or__, [F.col(name).isNotNull() & fitted(name).isNull() for name in columns])),
+                    quarantine)
     if output:
         write_table(out, output)
-        return spark.read.parquet(output)
+        values.unpersist()
+        return values.sparkSession.read.schema(out.schema).parquet(output)
     return out
 
 
+def ward_drainage_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None,
+                          quarantine: str | None = None) -> DataFrame:
+    """The ward drainage table (overwritten per run when ``output`` is given).
+
+    Lengths and densities too large for their columns are null there; ``quarantine`` has their wards.
+    """
+    output = resolve_output(spark, output, "ward_drainage", base)
+    quarantine = resolve_output(spark, quarantine, "ward_drainage_oversize", base)
+    t = Tables(spark, base)
+    d = ward_drainage(t.drainage_segments, t.wards).withColumn(
+        "capacity_pct", F.least(F.lit(100.0), F.col("drainage_density") * F.lit(100.0)))
+    return written_fitting(d, {"total_drain_length": (10, 2), "drainage_density": (6, 4), "capacity_pct": (5, 2)},
+                           [F.col("blocked_count").cast("int").alias("blocked_count"), "line_count", ts(as_of).alias("assessed_at")],
+                           output, quarantine)
+
+
 # ---------------------------------------------------------------- DEM pixels
 
 def valid_pixels(pixels: DataFrame) -> DataFrame:
@@ -187,23 +211,19 @@ def zonal_elevation(spark: SparkSession, base: str) -> DataFrame:
     return zonal_stats(t.dem_pixels, t.wards)
 
 
-def ward_terrain_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
-    """The ward elevation table (overwritten per run when ``output`` is given)."""
+def ward_terrain_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, output: str | None = None,
+                         quarantine: str | None = None) -> DataFrame:
+    """The ward elevation table (overwritten per run when ``output`` is given).
+
+    Elevations too large for their columns are null there; ``quarantine`` has their wards.
+    """
     output = resolve_output(spark, output, "ward_elevation", base)
+    quarantine = resolve_output(spark, quarantine, "ward_elevation_oversize", base)
     t = Tables(spark, base)
-    z = zonal_stats(t.dem_pixels, t.wards)
-
-    def d2(c, p=8):
-        return round_half_even(F.col(c), 2).try_cast(f"decimal({p},2)")
-
-    out = z.select("ward_id", d2("mean_elevation").alias("mean_elevation"), d2("min_elevation").alias("min_elevation"),
-                   d2("max_elevation").alias("max_elevation"), d2("std_elevation").alias("std_elevation"),
-                   d2("low_lying_pct", 5).alias("low_lying_pct"), "pixel_count",
-                   F.lit("local_cartodem").alias("dem_source"), ts(as_of).alias("processed_at"))
-    if output:
-        write_table(out, output)
-        return spark.read.parquet(output)
-    return out
+    columns = {**dict.fromkeys(["mean_elevation", "min_elevation", "max_elevation", "std_elevation"], (8, 2)), "low_lying_pct": (5, 2)}
+    return written_fitting(zonal_stats(t.dem_pixels, t.wards), columns,
+                           ["pixel_count", F.lit("local_cartodem").alias("dem_source"), ts(as_of).alias("processed_at")],
+                           output, quarantine)
 
 
 def ward_terrain(wards: DataFrame, feeds: DataFrame, pixels: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floodready.functions.geo import (point_in_edges, polygon_area, polygon_centroid, polygon_edges, project_line,
                                       segment_meets_polygon)
-from floodready.operators.spatial import lines_meet_polygons, points_in_polygons, segments_of
+from floodready.operators.spatial import _crossed_cells, lines_meet_polygons, points_in_polygons, segments_of
 from floodready.plans import terrain
 from floodready.sources.tables import Tables
 
@@ -139,3 +139,24 @@ def test_grid_join_equals_brute_force_on_random_shapes(spark, data, cell):
     l = spark.createDataFrame(lines, LINE)
     got = {(r[0], r[1]) for r in lines_meet_polygons(l, "id", "pts", p, "id", "rings", cell).collect()}
     assert got == brute_pairs(l, p)
+
+
+def test_a_stray_vertex_costs_no_more_than_its_length(spark):
+    lines = spark.createDataFrame([(1, ring([(0.0, 0.0), (72.9, 19.1)])), (2, ring([(72.85, 19.0), (72.85, -3.0)]))], LINE)
+    polys = spark.createDataFrame([(k, [ring(square(72.8 + 0.005 * (k % 30), 19.05 + 0.005 * (k // 30), 0.005))]) for k in range(900)]
+                                  + [(900, [ring(square(36.45, 9.55, 0.001))]), (901, [ring(square(36.45, 9.6, 0.001))])], POLY)
+    got = {(r[0], r[1]) for r in lines_meet_polygons(lines, "id", "pts", polys, "id", "rings").collect()}
+    assert got == brute_pairs(lines, polys) and (1, 900) in got
+    seg = segments_of(lines, "id", "pts").select(F.size(_crossed_cells(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"), 0.01)))
+    assert max(r[0] for r in seg.collect()) < 12_000  # the box of the first has 14 million cells
+
+
+def test_values_too_large_for_the_ward_table_are_kept_apart(spark, tmp_path):
+    ward = [ring(square(75.0, 19.0, 0.0001))]  # about 120 square metres under 20 km of drains
+    spark.createDataFrame([(1, ward)], POLY).selectExpr("id", "rings boundary").write.parquet(str(tmp_path / "wards.parquet"))
+    line = ring([(75.00005, 19.00005), (75.2, 19.0)])
+    spark.createDataFrame([(1, line)], LINE).selectExpr("id", "pts geometry", "'good' condition").write.parquet(
+        str(tmp_path / "drainage_segments.parquet"))
+    out = terrain.ward_drainage_refresh(spark, str(tmp_path), output=str(tmp_path / "out"), quarantine=str(tmp_path / "large"))
+    assert [r["drainage_density"] for r in out.collect()] == [None]
+    assert spark.read.parquet(str(tmp_path / "large")).first()["drainage_density"] > 100
