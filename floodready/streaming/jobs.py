@@ -57,7 +57,7 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return r.parquet(path)
 
 
-def _trigger(writer, once: bool):
+def trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
 
 
@@ -140,7 +140,7 @@ def ingest_observations_stream(spark: SparkSession, source: str, stations: DataF
                   .parquet(f"{path}/batch={batch_id}"))
         rows.unpersist()
 
-    return [_trigger(obs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once).start()]
+    return [trigger(obs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once).start()]
 
 
 def ingested_observations(spark: SparkSession, output: str) -> DataFrame:
@@ -162,7 +162,7 @@ def daily_rainfall_stream(spark: SparkSession, source: str, stations: DataFrame,
                  .groupBy("city", local_day(F.col("observed_at")).alias("day"))
                  .agg(F.sum("rainfall_mm").cast("decimal(18,2)").alias("rainfall_mm"), F.count(F.lit(1)).alias("readings")))
     w = totals.writeStream.outputMode("update").foreachBatch(_batch_log(output)).option("checkpointLocation", checkpoint)
-    return _trigger(w, once).start()
+    return trigger(w, once).start()
 
 
 def daily_rainfall_final(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
@@ -189,7 +189,7 @@ def latest_scores_stream(spark: SparkSession, source: str, output: str, checkpoi
                                                    "risk_class")).alias("b"))
     out = best.select("ward_id", "b.computed_at", "b.score_id", "b.score", "b.risk_class")
     w = out.writeStream.outputMode("update").foreachBatch(_batch_log(output)).option("checkpointLocation", checkpoint)
-    return _trigger(w, once).start()
+    return trigger(w, once).start()
 
 
 def latest_scores_final(spark: SparkSession, output: str, wards: DataFrame, snapshot: str | None = None) -> DataFrame:
@@ -206,7 +206,7 @@ FEED_STATE_SCHEMA = ("city string, fetched_at timestamp_ntz, fetch_id bigint, ra
                      "forecast_72h array<double>, rainfall_24h_mm double")
 
 
-def _weather_updates(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def weather_updates(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     f = read_stream(spark, source, "feed_payloads", files_per_batch)
     w = fp.feed_of(f, "weather")
     vals = fp.weather_values(F.col("v"), F.col("city_key"))
@@ -216,13 +216,13 @@ def _weather_updates(spark: SparkSession, source: str, files_per_batch: int | No
 def feed_state_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                       once: bool = True) -> StreamingQuery:
     """Per city the newest weather values seen so far; older arrivals and re-deliveries change nothing."""
-    u = _weather_updates(spark, source)
+    u = weather_updates(spark, source)
     best = u.groupBy("city").agg(F.max_by(F.struct("fetched_at", "fetch_id", "rainfall_mm", "forecast_72h",
                                                    "rainfall_24h_mm"),
                                           F.struct("fetched_at", "fetch_id")).alias("b"))
     out = best.select("city", "b.fetched_at", "b.fetch_id", "b.rainfall_mm", "b.forecast_72h", "b.rainfall_24h_mm")
     w = out.writeStream.outputMode("update").foreachBatch(_batch_log(output)).option("checkpointLocation", checkpoint)
-    return _trigger(w, once).start()
+    return trigger(w, once).start()
 
 
 def feed_state_final(spark: SparkSession, output: str, as_of=DEFAULT_AS_OF, snapshot: str | None = None) -> DataFrame:
@@ -242,26 +242,26 @@ ALERT_SCHEMA = ("fetch_id bigint, ward_id bigint, fetched_at timestamp_ntz, rain
 
 def rescore_alerts_stream(spark: SparkSession, source: str, snapshot: DataFrame, output: str, checkpoint: str,
                           once: bool = True, files_per_batch: int = 8) -> StreamingQuery:
-    """Each weather update rescores its city's wards; red and watch wards become alert rows.
-
-    A micro-batch takes at most ``files_per_batch`` landed payload files, which bounds the size
-    of the broadcast side of the join below even when a backlog is replayed.
-    """
-    u = _weather_updates(spark, source, files_per_batch).select("city", "fetch_id", "fetched_at", "rainfall_mm")
+    """Each weather update rescores its city's wards; red and watch wards become alert rows."""
+    u = weather_updates(spark, source, files_per_batch).select("city", "fetch_id", "fetched_at", "rainfall_mm")
     wards = snapshot.select(F.col("id").alias("ward_id"), city_key("city").alias("city"), "elevation_m",
                             "drainage_pct", "flood_events_5yr").where(F.col("city").isNotNull())
-    # The micro-batch of weather updates is small and bounded by the trigger; broadcasting it
-    # leaves the ward snapshot in place instead of shuffling it by city (a hot city would land
-    # in one task) on every micro-batch.
-    j = F.broadcast(u).join(wards, "city", "inner")
-    score = readiness_score(F.col("rainfall_mm"), F.col("elevation_m"), F.col("drainage_pct"), F.col("flood_events_5yr"))
-    r = j.select("fetch_id", "ward_id", "fetched_at", "rainfall_mm", score.alias("score"))
-    # Red and watch classes are exactly the scores up to 70; filtering on the score keeps the
-    # pushed-down condition to one evaluation of the formula.
-    r = r.where(F.col("score") <= 70).withColumn("risk_class", risk_class("score"))
-    r = r.withColumn("severity", F.when(F.col("risk_class") == "RED_ALERT", F.lit("CRITICAL")).otherwise(F.lit("WARNING")))
-    w = r.writeStream.outputMode("append").foreachBatch(_batch_log(output)).option("checkpointLocation", checkpoint)
-    return _trigger(w, once).start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Once cached, the updates have a known size: a few are broadcast, which leaves the wards in
+        # place; a large backlog is joined by shuffling.
+        updates = batch.persist()
+        updates.count()
+        score = readiness_score(F.col("rainfall_mm"), F.col("elevation_m"), F.col("drainage_pct"), F.col("flood_events_5yr"))
+        r = updates.join(wards, "city").select("fetch_id", "ward_id", "fetched_at", "rainfall_mm", score.alias("score"))
+        # Red and watch classes are exactly the scores up to 70; filtering on the score keeps the
+        # pushed-down condition to one evaluation of the formula.
+        r = r.where(F.col("score") <= 70).withColumn("risk_class", risk_class("score"))
+        severity = F.when(F.col("risk_class") == "RED_ALERT", F.lit("CRITICAL")).otherwise(F.lit("WARNING"))
+        _batch_log(output)(r.withColumn("severity", severity), batch_id)
+        updates.unpersist()
+
+    return trigger(u.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once).start()
 
 
 def rescore_alerts_final(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
@@ -272,14 +272,14 @@ def rescore_alerts_final(spark: SparkSession, output: str, snapshot: str | None
 
 # ---------------------------------------------------------------- whole-table runs
 
-def _run(queries) -> None:
+def run_to_end(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
         if q.exception():
             raise q.exception()
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
+def stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     root = work_path(spark, "streams", name, fresh=True)
     return f"{root}/out", f"{root}/checkpoint"
 
@@ -287,8 +287,8 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_ingest_observations(spark: SparkSession, base: str) -> DataFrame:
     """Run the observation ingest stream over the whole table; the clean table it wrote."""
     t = Tables(spark, base)
-    out, ckpt = _paths(spark, "ingest_observations")
-    _run(ingest_observations_stream(spark, table_path(base, "rainfall_observations"), t.rainfall_stations,
+    out, ckpt = stream_paths(spark, "ingest_observations")
+    run_to_end(ingest_observations_stream(spark, table_path(base, "rainfall_observations"), t.rainfall_stations,
                                     out, out + "-quarantine", ckpt))
     return ingested_observations(spark, out)
 
@@ -296,31 +296,31 @@ def stream_ingest_observations(spark: SparkSession, base: str) -> DataFrame:
 def stream_daily_rainfall(spark: SparkSession, base: str) -> DataFrame:
     """Run the daily rainfall stream over the whole table; its final daily totals."""
     t = Tables(spark, base)
-    out, ckpt = _paths(spark, "daily_rainfall")
-    _run(daily_rainfall_stream(spark, table_path(base, "rainfall_observations"), t.rainfall_stations, out, ckpt))
+    out, ckpt = stream_paths(spark, "daily_rainfall")
+    run_to_end(daily_rainfall_stream(spark, table_path(base, "rainfall_observations"), t.rainfall_stations, out, ckpt))
     return daily_rainfall_final(spark, out)
 
 
 def stream_latest_scores(spark: SparkSession, base: str) -> DataFrame:
     """Run the latest-score stream over the whole score history; the snapshot it keeps."""
     t = Tables(spark, base)
-    out, ckpt = _paths(spark, "latest_scores")
-    _run(latest_scores_stream(spark, table_path(base, "flood_scores"), out, ckpt))
+    out, ckpt = stream_paths(spark, "latest_scores")
+    run_to_end(latest_scores_stream(spark, table_path(base, "flood_scores"), out, ckpt))
     return latest_scores_final(spark, out, t.wards)
 
 
 def stream_feed_state(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run the weather state stream over all payloads; the state held per city."""
-    out, ckpt = _paths(spark, "feed_state")
-    _run(feed_state_stream(spark, table_path(base, "feed_payloads"), out, ckpt))
+    out, ckpt = stream_paths(spark, "feed_state")
+    run_to_end(feed_state_stream(spark, table_path(base, "feed_payloads"), out, ckpt))
     return feed_state_final(spark, out, as_of)
 
 
 def stream_rescore_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Run the rescoring stream over all weather payloads; the alerts it emitted."""
     t = Tables(spark, base)
-    out, ckpt = _paths(spark, "rescore_alerts")
+    out, ckpt = stream_paths(spark, "rescore_alerts")
     latest_snapshot(t.wards, t.flood_scores).write.parquet(out + "-snapshot")  # else every micro-batch makes it anew
     snap = spark.read.parquet(out + "-snapshot")
-    _run(rescore_alerts_stream(spark, table_path(base, "feed_payloads"), snap, out, ckpt))
+    run_to_end(rescore_alerts_stream(spark, table_path(base, "feed_payloads"), snap, out, ckpt))
     return rescore_alerts_final(spark, out)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from floodready.plans import analytics, baselines, feeds, hindsight, intake, live, model, terrain, wards
+from floodready.streaming import changes
 
 from compare import assert_same, duck
 
@@ -73,6 +74,7 @@ CASES = {
     "backtest_scores": (hindsight.backtest_scores, hindsight.SCORE_BACKTEST_SQL),
     "verify_forecasts": (hindsight.verify_forecasts, hindsight.FORECAST_ERRORS_SQL),
     "rainfall_against_normals": (baselines.rainfall_against_normals, baselines.RAINFALL_DEPARTURES_SQL),
+    "stream_class_changes": (changes.stream_class_changes, changes.CLASS_CHANGES_SQL),
 }
 
 

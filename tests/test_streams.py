@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from compare import assert_same, duck
 from pyspark.sql import functions as F
 
 from floodready.functions.cities import city_key
@@ -12,7 +13,7 @@ from floodready.plans import analytics, intake
 from floodready.plans.wards import latest_snapshot
 from floodready.sources import feeds as fp
 from floodready.sources.tables import Tables
-from floodready.streaming import jobs
+from floodready.streaming import changes, jobs
 
 
 def split_table(src: str, dst_dir: str, parts: int) -> list[str]:
@@ -189,3 +190,34 @@ def test_ingest_of_an_empty_table(spark, base, tmp_path):
     assert jobs.stream_ingest_observations(spark, str(tmp_path)).count() == 0
     assert jobs.stream_daily_rainfall(spark, str(tmp_path)).count() == 0
     assert intake.ingest_rainfall_observations(spark, str(tmp_path)).count() == 0
+
+
+def test_class_changes_are_the_same_in_any_order_of_arrival(spark, base, tmp_path):
+    t = Tables(spark, base)
+    snapshot = str(tmp_path / "snapshot")
+    latest_snapshot(t.wards, t.flood_scores).write.parquet(snapshot)
+    live, files = stage(tmp_path, base, "feed_payloads", parts=4)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for arrived in (files[3:], files[:1], files[2:3], files[1:2], []):
+        move_in(arrived, live)
+        changes.class_changes_stream(spark, live, spark.read.parquet(snapshot), out, ckpt).awaitTermination()
+    final = changes.class_changes_final(spark, out)
+    assert assert_same(final, duck(base), changes.CLASS_CHANGES_SQL) > 0
+
+
+def test_late_payload_takes_back_a_change(spark, tmp_path):
+    """Rain of 300 mm, then (late) 0 mm before it: the ward turned red at the second update, not the first."""
+    ward = spark.createDataFrame([(1, " Pune", 100, 10, 8, "RED_ALERT"), (2, "pune", None, 10, 8, "SAFE_ZONE")],
+                                 "id long, city string, elevation_m int, drainage_pct int, flood_events_5yr int, risk_class string")
+    ward.write.parquet(str(tmp_path / "wards"))
+    seen = []
+    for fetch_id, day, rain in ((7, "2026-03-09", 300), (5, "2025-12-01", 0), (7, "2026-03-09", 300), (6, "2026-03-08", 300)):
+        (spark.createDataFrame([(fetch_id, day, f'{{"daily": {{"precipitation_sum": [{rain}]}}}}')], "fetch_id long, day string, payload string")
+              .selectExpr("fetch_id", "'weather' feed", "'PUNE' city", "cast(day as timestamp_ntz) fetched_at", "payload")
+              .coalesce(1).write.mode("append").parquet(str(tmp_path / "live")))
+        changes.class_changes_stream(spark, str(tmp_path / "live"), spark.read.parquet(str(tmp_path / "wards")),
+                                     str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+        seen.append([(r.fetch_id, r.old_class, r.new_class) for r in
+                     changes.class_changes_final(spark, str(tmp_path / "out")).orderBy("fetched_at").collect()])
+    down, up = (5, "RED_ALERT", "WATCH_ZONE"), ("WATCH_ZONE", "RED_ALERT")
+    assert seen == [[], [down, (7, *up)], [down, (7, *up)], [down, (6, *up)]]
