@@ -12,16 +12,16 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from floodready.plans import (analytics, baselines, features, feeds, hindsight, intake, live, model, nearby, terrain, wards,
-                              zones)
+from floodready.plans import (analytics, baselines, features, feeds, hindsight, intake, live, model, nearby, outcomes, terrain,
+                              wards, zones)
 from floodready.session import build_session
 from floodready.streaming import changes
 from floodready.streaming import jobs as streams
 
 JOBS = {
     name: fn
-    for module in (wards, live, analytics, hindsight, baselines, feeds, terrain, features, nearby, zones, model, intake, streams,
-                   changes)
+    for module in (wards, live, analytics, hindsight, baselines, feeds, terrain, features, nearby, zones, model, outcomes, intake,
+                   streams, changes)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn) and fn.__module__ == module.__name__
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "base"]

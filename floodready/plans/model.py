@@ -45,12 +45,17 @@ MIN_HISTORY_ROWS = 100
 
 
 class TreeParams:
-    """Boosted-tree settings: 200 trees of depth 6, rate 0.05, row and feature sampling 0.8."""
+    """Boosted-tree settings: 200 trees of depth 6, rate 0.05, row and feature sampling 0.8.
+
+    A fit takes about ``max_rows`` labelled rows at most, chosen by a seeded hash of their id: two hundred
+    trees learn no more from a longer history, but pass over it 1,400 times.
+    """
 
     def __init__(self, trees: int = 200, depth: int = 6, step: float = 0.05, subsample: float = 0.8,
-                 feature_fraction: str = "0.8", seed: int = SEED):
+                 feature_fraction: str = "0.8", seed: int = SEED, max_rows: int = 2_000_000):
         self.trees, self.depth, self.step = trees, depth, step
         self.subsample, self.feature_fraction, self.seed = subsample, feature_fraction, seed
+        self.max_rows = max_rows
 
 
 def uniform(key, seed: int, stream: int) -> "F.Column":
@@ -61,8 +66,11 @@ def uniform(key, seed: int, stream: int) -> "F.Column":
 
 # ---------------------------------------------------------------- training rows
 
-def training_rows(scores: DataFrame, wards: DataFrame) -> DataFrame:
-    """Model training rows from score history rows with complete inputs, labelled by stored class."""
+def training_rows(scores: DataFrame, wards: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Model training rows from score history rows with complete inputs, labelled by stored class.
+
+    ``keep`` names further columns of the score history to pass on.
+    """
     s = scores.where(F.col("rainfall_mm").isNotNull() & F.col("elevation_m").isNotNull()
                      & F.col("drainage_pct").isNotNull() & F.col("flood_events_5yr").isNotNull())
     w = wards.select(F.col("id").alias("ward_id"), F.col("area_km2").alias("ward_area"))
@@ -77,7 +85,7 @@ def training_rows(scores: DataFrame, wards: DataFrame) -> DataFrame:
         (F.col("drainage_pct").cast("double") / F.lit(100.0)).alias("drainage_density"),
         F.col("flood_events_5yr").cast("double").alias("flood_events_5yr"),
         F.coalesce(F.col("ward_area").cast("double"), F.lit(10.0)).alias("area_km2"),
-        F.col("risk_class").isin("RED_ALERT", "WATCH_ZONE").cast("int").alias("label"),
+        F.col("risk_class").isin("RED_ALERT", "WATCH_ZONE").cast("int").alias("label"), *keep,
     )
 
 
@@ -172,10 +180,10 @@ def stratified_split_approx(spark: SparkSession, base: str, test_fraction: float
 
 # ---------------------------------------------------------------- fitting
 
-def make_pipeline(params: TreeParams | None = None) -> Pipeline:
+def make_pipeline(params: TreeParams | None = None, features: list[str] = FEATURES) -> Pipeline:
     """Feature assembler and boosted-tree classifier with the given settings."""
     p = params or TreeParams()
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=p.trees, maxDepth=p.depth,
                         stepSize=p.step, subsamplingRate=p.subsample, featureSubsetStrategy=p.feature_fraction,
                         lossType="logistic", seed=p.seed)
@@ -185,19 +193,21 @@ def make_pipeline(params: TreeParams | None = None) -> Pipeline:
 ROWS_PER_PARTITION = 250_000
 
 
-def fit(rows: DataFrame, params: TreeParams | None = None) -> PipelineModel:
-    """Fit the pipeline on rows sized into partitions of about ``ROWS_PER_PARTITION`` rows.
+def fit(rows: DataFrame, params: TreeParams | None = None, features: list[str] = FEATURES) -> PipelineModel:
+    """Fit the pipeline on at most ``params.max_rows`` rows, in partitions of about ``ROWS_PER_PARTITION``.
 
     Boosting runs one distributed pass per tree level and per tree; with
     partitions sized to the data, small training sets do not pay for many
     near-empty tasks on every pass, and large ones still spread out.
     """
-    data = rows.select(*FEATURES, F.col("label").cast("double").alias("label"))
-    n = data.count()
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    data = _persisted(data.repartition(parts))
+    p = params or TreeParams()
+    n = rows.count()
+    if n > p.max_rows:
+        rows = rows.where(uniform(F.col("score_id"), p.seed, 8) < F.lit(p.max_rows / n))
+    parts = max(1, math.ceil(min(n, p.max_rows) / ROWS_PER_PARTITION))
+    data = _persisted(rows.select(*features, F.col("label").cast("double").alias("label")).repartition(parts))
     try:
-        return make_pipeline(params).fit(data)
+        return make_pipeline(p, features).fit(data)
     finally:
         data.unpersist()
 
@@ -215,7 +225,7 @@ def _persisted(df: DataFrame) -> DataFrame:
 
 def train_classifier_rows(rows: DataFrame, params: TreeParams | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training split; return the model and its test-row probabilities."""
-    split = _persisted(stratified_split_rows(rows))
+    split = stratified_split_rows(rows)  # sorted once and kept as a checkpoint
     model = fit(split.where(F.col("split") == "train"), params)
     test = predict(model, split.where(F.col("split") == "test"))
     return model, test.select("score_id", "label", "probability",
@@ -266,22 +276,29 @@ def cross_validated_f1(rows: DataFrame, params: TreeParams | None = None, folds:
         model = fit(data.where(F.col("_fold") != k), params)
         return classification_metrics(predict(model, data.where(F.col("_fold") == k)))["f1"]
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(one, range(folds)))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(one, range(folds)))
+    finally:
+        data.unpersist()
 
 
 def evaluate_rows(rows: DataFrame, params: TreeParams | None = None,
                   cross_validate: bool = True) -> tuple[PipelineModel, dict]:
     """Hold-out fit and metrics, plus (optionally) five-fold F1 run as concurrent fits."""
     rows = _persisted(rows)
-    with ThreadPoolExecutor(max_workers=1) as side:
-        cv = side.submit(cross_validated_f1, rows, params) if cross_validate else None
-        model, test = train_classifier_rows(rows, params)
-        test = _persisted(test)
-        m = classification_metrics(test)
-        f1s = cv.result() if cv else []
-    n_test = m["n"]
-    n_total = rows.count()
+    try:
+        with ThreadPoolExecutor(max_workers=1) as side:
+            cv = side.submit(cross_validated_f1, rows, params) if cross_validate else None
+            model, test = train_classifier_rows(rows, params)
+            test = _persisted(test)
+            m = classification_metrics(test)
+            test.unpersist()
+            f1s = cv.result() if cv else []
+        n_test = m["n"]
+        n_total = rows.count()
+    finally:
+        rows.unpersist()
     metrics = {"n_train": n_total - n_test, "n_test": n_test, "accuracy": round(m["accuracy"], 4),
                "f1": round(m["f1"], 4), "roc_auc": round(m["roc_auc"], 4)}
     if f1s:
@@ -305,11 +322,12 @@ def evaluate_model(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model store
 
-def save_model(model: PipelineModel, path: str, source: str, metrics: dict | None = None) -> None:
+def save_model(model: PipelineModel, path: str, source: str, metrics: dict | None = None,
+               features: list[str] = FEATURES) -> None:
     """Save the pipeline with a metadata row: feature list, provenance, metrics."""
     spark = SparkSession.getActiveSession()
     model.write().overwrite().save(os.path.join(path, "pipeline"))
-    meta = {"features": FEATURES, "source": source, "trained_on_synthetic": source == "synthetic",
+    meta = {"features": features, "source": source, "trained_on_synthetic": source == "synthetic",
             "metrics": metrics or {}}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
         os.path.join(path, "meta"))
