@@ -14,12 +14,12 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from floodready.functions.cities import city_key
-from floodready.functions.scoring import readiness_score, risk_class
+from floodready.functions.scoring import RED_ALERT, SAFE_ZONE, WATCH_ZONE, composite_of, risk_terms, score_from_composite
 from floodready.plans.feeds import WEATHER_PAYLOADS_SQL
 from floodready.plans.wards import LATEST_SNAPSHOT_SQL, latest_snapshot
 from floodready.sources.tables import Tables, table_path
@@ -33,6 +33,7 @@ STEP_SCHEMA = "city string, fetch_id bigint, fetched_at bigint, rainfall_mm doub
 CHANGE_SCHEMA = ("fetch_id bigint, ward_id bigint, fetched_at timestamp_ntz, old_class string, new_class string, "
                  "score int")
 MONTH = 30 * 86_400_000_000  # microseconds
+CLASSES = (RED_ALERT, WATCH_ZONE, SAFE_ZONE)  # numbered from 1
 
 
 class UpdatesInOrder(StatefulProcessor):
@@ -95,17 +96,34 @@ class UpdatesInOrder(StatefulProcessor):
 
 def class_changes(steps: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The wards whose class at an update differs from that at the update before it, or, at their city's
-    first update, from the stored class.  Wards that lack an input have no score and no changes."""
-    wards = snapshot.select(F.col("id").alias("ward_id"), city_key("city").alias("city"), "elevation_m", "drainage_pct",
-                            "flood_events_5yr", F.col("risk_class").alias("stored_class"))
-    score = lambda rain: readiness_score(F.col(rain), F.col("elevation_m"), F.col("drainage_pct"), F.col("flood_events_5yr"))
-    before = F.when(F.col("rainfall_before").isNull(), F.col("stored_class")).otherwise(risk_class(score("rainfall_before")))
-    scored = (steps.join(wards.where(F.col("city").isNotNull()), "city")
-                   .select("fetch_id", "ward_id", F.timestamp_micros("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
-                           before.alias("old_class"), score("rainfall_mm").alias("score")))
-    return (scored.where(F.col("score").isNotNull()).withColumn("new_class", risk_class("score"))
-                  .where(~F.col("old_class").eqNullSafe(F.col("new_class")))
-                  .select("fetch_id", "ward_id", "fetched_at", "old_class", "new_class", "score"))
+    first update, from the stored class.  Wards that lack an input have no score and no changes.
+
+    A city's updates meet all its wards, and few of these pairs are changes.  So a pair only adds up terms
+    that each side has ready, and classes are told apart by number; only changes get their names.
+    """
+    now, before = (risk_terms(rain, "elevation_m", "drainage_pct", "flood_events_5yr") for rain in ("rainfall_mm", "rainfall_before"))
+    fixed = ("elev", "drain", "hist")
+    stored = F.coalesce(F.array_position(F.array(*map(F.lit, CLASSES)), F.col("risk_class")).cast("int"), F.lit(0))
+    wards = snapshot.select(F.col("id").alias("ward_id"), city_key("city").alias("city"), F.col("risk_class").alias("stored_class"),
+                            stored.alias("stored"), *[now[term].alias(term) for term in fixed])
+    wards = wards.where("city is not null and elev is not null and drain is not null and hist is not null")
+    updates = steps.select("city", "fetch_id", F.timestamp_micros("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
+                           F.col("rainfall_before").isNull().alias("first"), now["rain"].alias("now"),
+                           F.coalesce(before["rain"], now["rain"]).alias("before")).where("now is not null and before is not null")
+
+    def composite(rain: str) -> Column:
+        return composite_of(F.col(rain), *map(F.col, fixed))
+
+    def number(rain: str) -> Column:
+        raw = F.rint((F.lit(1.0) - composite(rain)) * F.lit(100.0))  # the score, but for its bounds
+        return F.lit(1) + (raw > 40).cast("int") + (raw > 70).cast("int")
+
+    old = F.when(F.col("first"), F.col("stored")).otherwise(number("before"))
+    changed = updates.join(wards, "city").where(old != number("now"))
+    names = F.array(*map(F.lit, CLASSES))
+    return changed.select("fetch_id", "ward_id", "fetched_at",
+                          F.when(F.col("first"), F.col("stored_class")).otherwise(F.get(names, number("before") - 1)).alias("old_class"),
+                          F.get(names, number("now") - 1).alias("new_class"), score_from_composite(composite("now")).alias("score"))
 
 
 def class_changes_stream(spark: SparkSession, source: str, snapshot: DataFrame, output: str, checkpoint: str,

@@ -221,3 +221,17 @@ def test_late_payload_takes_back_a_change(spark, tmp_path):
                      changes.class_changes_final(spark, str(tmp_path / "out")).orderBy("fetched_at").collect()])
     down, up = (5, "RED_ALERT", "WATCH_ZONE"), ("WATCH_ZONE", "RED_ALERT")
     assert seen == [[], [down, (7, *up)], [down, (7, *up)], [down, (6, *up)]]
+
+
+def test_class_changes_join_only_terms_computed_beforehand(spark):
+    """A city's updates meet all its wards, so the pairs must not evaluate the formula from the raw inputs."""
+    wards = spark.range(3).selectExpr("id", "'pune' city", "100 elevation_m", "10 drainage_pct", "8 flood_events_5yr",
+                                      "'RED_ALERT' risk_class").localCheckpoint()
+    steps = spark.range(2).selectExpr("'pune' city", "id fetch_id", "id fetched_at", "300D * id rainfall_mm",
+                                      "if(id > 0, 0D, null) rainfall_before").localCheckpoint()
+    found = changes.class_changes(steps, wards)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[:plan.index("Join") + plan[plan.index("Join"):].index("\n")]
+    assert not any(raw in above for raw in ("elevation_m", "drainage_pct", "flood_events_5yr", "rainfall_mm"))
+    assert sorted((r.fetch_id, r.ward_id, r.old_class, r.new_class) for r in found.collect()) == [
+        (at, ward, *classes) for at, classes in enumerate([("RED_ALERT", "WATCH_ZONE"), ("WATCH_ZONE", "RED_ALERT")]) for ward in range(3)]
