@@ -235,3 +235,19 @@ def test_class_changes_join_only_terms_computed_beforehand(spark):
     assert not any(raw in above for raw in ("elevation_m", "drainage_pct", "flood_events_5yr", "rainfall_mm"))
     assert sorted((r.fetch_id, r.ward_id, r.old_class, r.new_class) for r in found.collect()) == [
         (at, ward, *classes) for at, classes in enumerate([("RED_ALERT", "WATCH_ZONE"), ("WATCH_ZONE", "RED_ALERT")]) for ward in range(3)]
+
+
+def test_repeated_payload_writes_its_alerts_once(spark, tmp_path):
+    """The alert table itself has one row per payload and ward, so that readers need not compare all rows."""
+    wards = spark.createDataFrame([(1, "pune", 2, 10, 8), (2, "pune", 2, 10, 8)],
+                                  "id long, city string, elevation_m int, drainage_pct int, flood_events_5yr int")
+    payload = '{"daily": {"precipitation_sum": [300]}}'
+    live, out = str(tmp_path / "live"), str(tmp_path / "out")
+    for fetch_id in (7, 7, 8):
+        (spark.createDataFrame([(fetch_id, payload)], "fetch_id long, payload string")
+              .selectExpr("fetch_id", "'weather' feed", "'Pune' city", "timestamp_ntz'2026-03-09 00:00:00' fetched_at", "payload")
+              .coalesce(1).write.mode("append").parquet(live))
+        jobs.rescore_alerts_stream(spark, live, wards, out, str(tmp_path / "ckpt")).awaitTermination()
+    want = [(fetch_id, ward) for fetch_id in (7, 8) for ward in (1, 2)]
+    assert sorted((r.fetch_id, r.ward_id) for r in spark.read.parquet(out).collect()) == want
+    assert sorted((r.fetch_id, r.ward_id) for r in jobs.rescore_alerts_final(spark, out).collect()) == want
