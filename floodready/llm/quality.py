@@ -18,7 +18,6 @@ from floodready.llm.storage import read_table, stored
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE, SYMBOLS = " \t\n\x0b\f\r", "#*$%&|<>"
 BUCKETS = 1 << 18
-TRUSTED_ROWS = 20_000      # labelled documents that the trusted multinomial is counted from, at most
 TRUSTED_FAILING = 0.001    # share of trusted documents that may score too low, by each of the three scores
 PSEUDO_COUNT = 20.0        # keeps rare n-grams near a ratio of 1
 LEAST_WORDS = 50
@@ -93,13 +92,12 @@ def hashed_words(documents: DataFrame, *columns: str) -> DataFrame:
                              (BUCKETS + bucket(before, F.col("word"))).alias("pair_bucket")))
 
 
-def trusted_documents(labels: DataFrame, most: int = TRUSTED_ROWS) -> DataFrame:
-    """At most ``most`` ids of good, non-toxic documents, the first by hash: doc_id, part.
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The ids of all good, non-toxic documents: doc_id, part.
 
     Part 0 is counted; part 1 shows how trusted texts score that were not counted.
     """
     return (labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
-                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
                   .select("doc_id", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(2)).cast("int").alias("part")))
 
 
@@ -110,7 +108,7 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     corpus counts cover every text.
     """
     counted = trusted.where("part = 0").select("doc_id", F.lit(1).alias("trusted"))
-    flagged = documents.join(F.broadcast(counted), "doc_id", "left").na.fill(0, ["trusted"])
+    flagged = documents.join(counted, "doc_id", "left").na.fill(0, ["trusted"])
     ngrams = hashed_words(flagged, "trusted").select(
         "trusted", F.explode(F.array("word_bucket", "pair_bucket")).alias("bucket"))
     counts = stored(ngrams.groupBy("bucket")
@@ -134,6 +132,15 @@ def worst_stretch(blocks: Column) -> Column:
     return F.array_min(F.transform(F.slice(blocks, F.lit(1), F.greatest(F.size(blocks) - 1, F.lit(1))), mean))
 
 
+def low_percentile(values: DataFrame, column: str, share: float, n: int) -> float:
+    """The exact percentile at a small ``share`` of the ``n`` rows of ``values``, read from the lowest ones alone."""
+    place = share * (n - 1)
+    below = int(place)
+    lowest = values.select(column).orderBy(column).limit(below + 2)
+    high, low = ([row[0] for row in lowest.orderBy(F.desc(column)).limit(2).collect()] * 2)[:2]
+    return low if low == high else (below + 1 - place) * low + (place - below) * high
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document that has a word, doc_key and quality_score.
 
@@ -159,11 +166,11 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
                                       F.sort_array(F.collect_list(F.struct("block", "words", "n"))).alias("blocks"))
         .withColumn("worst", worst_stretch(F.col("blocks"))).drop("blocks"), "quality-scores")
     kinds = ("words", "pairs", "worst")
-    level = (scores.where(F.col("n_words") >= LEAST_WORDS).withColumn("doc_id", F.col("doc_key.doc_id"))
-                   .join(F.broadcast(trusted.where("part = 1")), "doc_id")
-                   .agg(*(F.percentile(kind, F.lit(TRUSTED_FAILING)) for kind in kinds)).first())
-    return scores.select("doc_key", F.least(*(F.col(kind) - (least if least is not None else -1e9)
-                                              for kind, least in zip(kinds, level))).alias("quality_score"))
+    unseen = stored(scores.where(F.col("n_words") >= LEAST_WORDS).withColumn("doc_id", F.col("doc_key.doc_id"))
+                          .join(trusted.where("part = 1"), "doc_id").select(*kinds), "trusted-scores")
+    n = unseen.count()
+    level = [low_percentile(unseen, kind, TRUSTED_FAILING, n) if n else -1e9 for kind in kinds]
+    return scores.select("doc_key", F.least(*(F.col(kind) - least for kind, least in zip(kinds, level))).alias("quality_score"))
 
 
 def doc_key() -> Column:

@@ -306,3 +306,15 @@ def test_pieces_encode_as_the_whole_text(name):
     for text in awkward:
         whole = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
         assert [token for piece in pieces(text) for token in look_up(piece)] == whole
+
+
+def test_all_trusted_labels_count(spark):
+    """However many documents people marked as good, each is either counted or shows the level to reach."""
+    labels = spark.range(30_000).selectExpr("id doc_id", "1 quality", "0 toxic")
+    assert quality.trusted_documents(labels).where("part in (0, 1)").count() == 30_000
+
+
+@pytest.mark.parametrize("n", [1, 2, 1_000, 2_501, 3_001])
+def test_low_percentile_equals_that_of_all_rows(spark, n):
+    values = spark.range(n).selectExpr("sin(id) v")
+    assert quality.low_percentile(values, "v", 0.001, n) == values.agg(F.percentile("v", F.lit(0.001))).first()[0]
