@@ -25,8 +25,8 @@ from floodready.llm.storage import read_table, stored
 from floodready.llm.text_hashes import BASE, Words, mixed, words_in
 
 CLASSES = 64             # class 0 is the end of a text
-ROWS = 4096              # of weights, shared by all hashed features
-ROW_GROUPS = 16
+ROWS = 1 << 15           # of weights, shared by all hashed features; with fewer, unlike contexts spoil each other's
+ROW_GROUPS = 128
 STEPS = 3                # each takes its own share of the training texts; together they take all
 FREQUENT_WORDS = 1 << 17
 BLOCK = 1 << 14          # tokens scored at once
@@ -54,7 +54,7 @@ class Tokens:
 
         one, two = earlier(1), earlier(2)
         rows = np.stack([one, mixed(two + np.uint64(1)), mixed(one * np.uint64(BASE) + two)], 1)
-        return (rows % np.uint64(ROWS)).astype(np.int64)
+        return (rows % np.uint64(ROWS)).astype(np.uint16)  # short numbers sort fastest
 
 
 def class_log_probabilities(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -105,7 +105,7 @@ def _gradient(batches: Iterator[pa.RecordBatch], weights: np.ndarray, prior: np.
                 error[:, :-1] = np.exp(class_log_probabilities(weights, prior, rows))
                 error[np.arange(len(rows)), kind] -= 1
                 for column in rows.T:
-                    order = np.argsort(column)
+                    order = np.argsort(column, kind="stable")
                     first = np.flatnonzero(np.concatenate([[True], np.diff(column[order]) != 0]))
                     total[column[order][first]] += np.add.reduceat(error[order], first)
     groups = np.split(total, ROW_GROUPS)

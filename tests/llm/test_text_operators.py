@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -318,3 +319,9 @@ def test_all_trusted_labels_count(spark):
 def test_low_percentile_equals_that_of_all_rows(spark, n):
     values = spark.range(n).selectExpr("sin(id) v")
     assert quality.low_percentile(values, "v", 0.001, n) == values.agg(F.percentile("v", F.lit(0.001))).first()[0]
+
+
+def test_contexts_of_a_language_model_rarely_share_weights():
+    text = pa.array([" ".join(f"word{k}" for k in range(20_000))])
+    tokens = [language_model.Tokens(words) for words in language_model.words_in(text)]
+    assert len(np.unique(np.concatenate([t.features()[:, 0] for t in tokens]))) > 12_000
