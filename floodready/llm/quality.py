@@ -22,6 +22,7 @@ TRUSTED_FAILING = 0.001    # share of trusted documents that may score too low,
 PSEUDO_COUNT = 20.0        # keeps rare n-grams near a ratio of 1
 LEAST_WORDS = 50
 BLOCK = LEAST_WORDS // 2   # words; two neighbouring blocks are a stretch that is scored by itself
+ID_BITS = 1 << 25          # bits that tell most other documents from the trusted ones, in any corpus
 
 
 def words_of(text: Column) -> Column:
@@ -37,8 +38,9 @@ def base_rules(documents: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACE, "")) > 0)
     counted = (documents.withColumn("words", words_of(F.col("text")))
                .withColumn("lines", lines)
-               .withColumn("windows", three_word_windows(F.col("words"))))
-    counted = counted.withColumn("starts", repeated_windows(F.col("windows")))
+               .withColumn("hashes", three_word_windows(F.col("words"))))
+    counted = (counted.withColumn("windows", sorted_if_repeated(F.col("hashes")))
+                      .withColumn("starts", repeated_windows(F.col("windows"))))
     n_words = F.size("words").cast("long")
     return (counted
             .withColumn("n_words", n_words)
@@ -48,14 +50,19 @@ def base_rules(documents: DataFrame) -> DataFrame:
             .withColumn("n_repeat_words", covered_words(F.col("starts")).cast("long"))
             .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
                         | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-            .drop("lines", "windows", "starts"))
+            .drop("lines", "hashes", "windows", "starts"))
 
 
 def three_word_windows(words: Column) -> Column:
-    """Sorted (hash, start) of every window of three words; 64 bits tell a text's windows apart."""
+    """A hash of every window of three words, in order; 64 bits tell a text's windows apart."""
     starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(starts, lambda word, at: F.struct(
-        F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)).alias("hash"), at.alias("start"))))
+    return F.transform(starts, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+
+
+def sorted_if_repeated(hashes: Column) -> Column:
+    """Sorted (hash, start) of all windows; none for a text that repeats no window, which saves sorting most."""
+    placed = F.transform(hashes, lambda window, at: F.struct(window.alias("hash"), at.alias("start")))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(placed)).otherwise(F.array())
 
 
 def repeated_windows(windows: Column) -> Column:
@@ -101,6 +108,20 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
                   .select("doc_id", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(2)).cast("int").alias("part")))
 
 
+def split_by_trust(documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents that may be among the ``trusted`` ids, and those that are not.
+
+    The ids set bits by their hash.  The bits fit into every task, so no text has to move for this.
+    """
+    place = F.xxhash64(F.col("doc_id").cast("string")).bitwiseAND(F.lit(ID_BITS - 1))
+    bit, group = F.expr("shiftleft(1L, cast(place % 64 AS int))"), F.shiftright("place", 6)
+    bits = trusted.select(place.alias("place")).groupBy(group.alias("group")).agg(F.bit_or(bit).alias("bits"))
+    placed = (documents.withColumn("place", place).withColumn("group", group)
+                       .join(F.broadcast(bits), "group", "left"))  # at most ID_BITS / 64 rows
+    found = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return placed.where(found).select(documents.columns), placed.where(~found).select(documents.columns)
+
+
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """Per bucket, log(share among trusted documents / share in the corpus), at most 0: bucket, ratio.
 
@@ -108,7 +129,9 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     corpus counts cover every text.
     """
     counted = trusted.where("part = 0").select("doc_id", F.lit(1).alias("trusted"))
-    flagged = documents.join(counted, "doc_id", "left").na.fill(0, ["trusted"])
+    likely, others = split_by_trust(documents, counted)
+    flagged = (likely.join(counted, "doc_id", "left").na.fill(0, ["trusted"])
+                     .unionByName(others.withColumn("trusted", F.lit(0))))
     ngrams = hashed_words(flagged, "trusted").select(
         "trusted", F.explode(F.array("word_bucket", "pair_bucket")).alias("bucket"))
     counts = stored(ngrams.groupBy("bucket")

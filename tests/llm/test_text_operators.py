@@ -309,6 +309,15 @@ def test_pieces_encode_as_the_whole_text(name):
         assert [token for piece in pieces(text) for token in look_up(piece)] == whole
 
 
+def test_only_texts_that_may_be_trusted_are_joined(spark):
+    documents = spark.range(20_000).selectExpr("id doc_id", "'text' text").unionByName(
+        spark.createDataFrame([(None, "no id"), (7, "again")], "doc_id long, text string"))
+    likely, others = quality.split_by_trust(documents, spark.range(0, 20_000, 7).selectExpr("id doc_id"))
+    assert likely.where("doc_id % 7 = 0").count() == 2_859 and likely.count() < 2_900
+    assert likely.count() + others.count() == 20_002
+    assert likely.where("doc_id = 7").count() == 2
+
+
 def test_all_trusted_labels_count(spark):
     """However many documents people marked as good, each is either counted or shows the level to reach."""
     labels = spark.range(30_000).selectExpr("id doc_id", "1 quality", "0 toxic")
