@@ -9,8 +9,11 @@ job is started.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 # Distinct pieces a worker remembers, and their longest length; the memory is emptied when it is full.
 # A text without spaces is one piece, which is encoded and forgotten.
@@ -19,6 +22,10 @@ PIECES_KEPT, PIECE_LENGTH = 1 << 20, 64
 CLEAN_SPACE = re.compile(r"(?<!\s) (?!\s)")
 TWO_SPACES = re.compile(r"\s\s")
 
+# Byte-level tokenizers cut plain text into these parts: letters, digits or marks, each with one space
+# before them, and single line breaks.  Apostrophes and letters of other scripts are not plain.
+PLAIN_PART = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+| ?[0-9]+| ?[!-&(-/:-@\[-`{-~]+|(?<!\n)\n(?!\n)")
+
 _loaded: dict[tuple[str, str], tuple] = {}
 
 
@@ -53,11 +60,27 @@ def pieces(text: str) -> list[str]:
     return [parts[0], *[" " + part for part in parts[1:]]]
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in the vocabulary of byte-level tokenizers."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in shown]
+    return {byte: chr(byte) for byte in shown} | {byte: chr(256 + at) for at, byte in enumerate(hidden)}
+
+
+def cuts_plain_parts(definition: dict) -> bool:
+    """Whether a tokenizer gives each PLAIN_PART to its model by itself and unchanged."""
+    cut = definition.get("pre_tokenizer") or {}
+    return (cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+            and not definition.get("normalizer") and definition["model"].get("type") == "BPE")
+
+
 def piece_encoder(definition: str, kind: str, convert: Callable) -> Callable[[list[str]], Callable]:
     """A function that makes a batch's pieces known and returns the look-up of their values.
 
-    ``convert`` turns a piece's token ids into the value to keep (a count, or packed ids); ``kind``
-    names it among what the worker process remembers.
+    ``convert`` turns a list of token ids into the value to keep (a count, or packed ids), such that the
+    values of two parts add up to that of the whole; ``kind`` names it among what the worker process
+    remembers.  Where the tokenizer allows it, new pieces are put together from their plain parts: the
+    model takes a part in a third of the time of a whole call, and once whatever stands beside it.
     """
     key = (tokenizer_version(definition), kind)
     if key not in _loaded:
@@ -66,14 +89,31 @@ def piece_encoder(definition: str, kind: str, convert: Callable) -> Callable[[li
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _loaded[key] = (tokenizer, {})
-    tokenizer, known = _loaded[key]
+        special = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        _loaded[key] = (tokenizer, tokenizer.model if cuts_plain_parts(json.loads(definition)) else None,
+                        re.compile("|".join(special) or "(?!)"), {})
+    tokenizer, model, special, known = _loaded[key]
+    letters = byte_letters()
+
+    def put_together(piece: str) -> bool:
+        parts = PLAIN_PART.findall(piece)
+        if len(piece) > PIECE_LENGTH or not parts or "".join(parts) != piece or special.search(piece):
+            return False
+        for part in parts:
+            if part not in known:
+                shown = part.encode().decode("latin-1").translate(letters)
+                known[part] = convert([token.id for token in model.tokenize(shown)])
+        if len(parts) > 1:
+            known[piece] = reduce(add, [known[part] for part in parts])
+        return True
 
     def learn(batch: list[str]) -> Callable:
         new = list({piece for piece in batch if piece not in known})
         if len(known) + len(new) > PIECES_KEPT:
             known.clear()
             new = list(set(batch))
+        if model:
+            new = [piece for piece in new if not put_together(piece)]
         long = {}
         for at in range(0, len(new), 1000):
             part = new[at:at + 1000]

@@ -309,6 +309,15 @@ def test_pieces_encode_as_the_whole_text(name):
         assert [token for piece in pieces(text) for token in look_up(piece)] == whole
 
 
+def test_plain_parts_have_the_ids_of_a_whole_call():
+    tokenizer = Tokenizer.from_file(path_of("byte_bpe_50k.json"))
+    texts = [f"{a}{b}{c}" for a in ("", " ", "\n", "x\n", "7", " <|", "(") for b in ("Wörter", "слово", "abc", "42", "Of\nten", "endoftext", "ҁȺ")
+             for c in ("", ".", ",\n", "%%%$", "|>", "9a", ".\nNo", "?!\n -")]  # made-up words
+    whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    look_up = piece_encoder(read_tokenizer(path_of("byte_bpe_50k.json")), "plain", list)(texts)
+    assert [look_up(text) for text in texts] == whole
+
+
 def test_only_texts_that_may_be_trusted_are_joined(spark):
     documents = spark.range(20_000).selectExpr("id doc_id", "'text' text").unionByName(
         spark.createDataFrame([(None, "no id"), (7, "again")], "doc_id long, text string"))
