@@ -85,6 +85,16 @@ def test_small_model_round_trip(spark, base, tmp_path):
     assert len(weights) == len(model.FEATURES) and abs(weights.sum() - 1) < 1e-6 and (weights >= 0).all()
 
 
+def test_a_fit_takes_the_whole_history(spark, monkeypatch):
+    class Counting:
+        def fit(self, rows):
+            return rows.count()
+
+    monkeypatch.setattr(model, "make_pipeline", lambda *settings: Counting())
+    rows = spark.range(2_100_000).selectExpr("id score_id", "1 label", *[f"1.0D {name}" for name in model.FEATURES])
+    assert model.fit(rows) == 2_100_000
+
+
 def test_full_model_meets_the_accuracy_floor(spark, data_root):
     rows = model.training_set(spark, os.path.join(data_root, "sf0.001"))
     _, test = model.train_classifier_rows(rows)          # 200 trees of depth 6, as trained for use
