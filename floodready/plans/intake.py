@@ -104,6 +104,15 @@ def classify_observations(obs: DataFrame, stations: DataFrame) -> DataFrame:
         F.to_date("observed_at").alias("obs_date"), reason.alias("reason"))
 
 
+def by_day(rows: DataFrame, parts: int) -> DataFrame:
+    """Deal observations over ``parts`` tasks for writing by day.
+
+    Ranges of (day, id) keep each task to a few consecutive days, so there is about one file per day and
+    not one per day and task, while a day with very many readings still spreads over several tasks.
+    """
+    return rows.repartitionByRange(parts, "obs_date", "id")
+
+
 def ingest_rainfall_observations(spark: SparkSession, base: str, output: str | None = None,
                                  quarantine: str | None = None) -> DataFrame:
     """Clean, deduplicated observations; with ``output`` written partitioned by ``obs_date``.
@@ -118,13 +127,11 @@ def ingest_rainfall_observations(spark: SparkSession, base: str, output: str | N
     if output and quarantine:
         rows = rows.persist(StorageLevel.DISK_ONLY)  # both tables come from one classification
     ok = rows.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if quarantine:
-        write_table(rows.where(F.col("reason").isNotNull()), quarantine, "overwrite", ["obs_date"])
+        write_table(by_day(rows.where(F.col("reason").isNotNull()), parts), quarantine, "overwrite", ["obs_date"])
     if output:
-        # Range partitions on (day, id) keep each task to a few consecutive days (one file per
-        # day and task) while a day with very many readings still spreads over several tasks.
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        write_table(ok.repartitionByRange(parts, "obs_date", "id"), output, "overwrite", ["obs_date"])
+        write_table(by_day(ok, parts), output, "overwrite", ["obs_date"])
         rows.unpersist()
         ok = read_written(spark, output, OBSERVATION_SCHEMA).select(*OBSERVATION_COLUMNS)
     return ok

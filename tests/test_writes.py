@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floodready.plans import feeds, intake, live, wards
+from floodready.sources.tables import SCHEMAS
 
 
 @pytest.fixture
@@ -105,6 +106,19 @@ def test_snapshot_and_ingest_write_and_rerun(spark, base, tmp_path):
     assert reasons <= {"negative amount", "unknown station"} and reasons
 
 
+def test_quarantined_days_are_not_cut_into_a_file_per_task(spark, tmp_path):
+    base, quar = str(tmp_path / "tables"), str(tmp_path / "quarantine")
+    days = 20  # 100 readings a day, all from a station that no table has
+    (spark.range(100 * days).selectExpr("id", "9L station_id", f"timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(int(id % {days})) observed_at",
+                                        "cast(1 as decimal(8,2)) rainfall_mm", "24 duration_hrs", "'IMD' source")
+          .write.parquet(f"{base}/rainfall_observations.parquet"))
+    spark.createDataFrame([], SCHEMAS["rainfall_stations"]).write.parquet(f"{base}/rainfall_stations.parquet")
+    assert intake.ingest_rainfall_observations(spark, base, output=str(tmp_path / "clean"), quarantine=quar).count() == 0
+    stored = spark.read.parquet(quar)
+    assert stored.count() == 100 * days
+    assert len(stored.inputFiles()) < days + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_ward_detail_for_a_set_of_ids(spark, base):
     every = {r["ward_id"]: tuple(r) for r in live.ward_detail(spark, base).collect()}
     ids = sorted(every)[:5] + [-1]
