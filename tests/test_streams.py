@@ -251,3 +251,17 @@ def test_repeated_payload_writes_its_alerts_once(spark, tmp_path):
     want = [(fetch_id, ward) for fetch_id in (7, 8) for ward in (1, 2)]
     assert sorted((r.fetch_id, r.ward_id) for r in spark.read.parquet(out).collect()) == want
     assert sorted((r.fetch_id, r.ward_id) for r in jobs.rescore_alerts_final(spark, out).collect()) == want
+
+
+def test_stream_quarantines_days_in_few_files(spark, tmp_path):
+    days = 20  # 100 readings a day, all from a station that no table has
+    live, clean, quar = (str(tmp_path / name) for name in ("live", "clean", "quar"))
+    (spark.range(100 * days).selectExpr("id", "9L station_id", f"timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(int(id % {days})) observed_at",
+                                        "cast(1 as decimal(8,2)) rainfall_mm", "24 duration_hrs", "'IMD' source")
+          .coalesce(1).write.parquet(live))
+    stations = spark.createDataFrame([(1, "Pune")], "id bigint, city string")
+    for q in jobs.ingest_observations_stream(spark, live, stations, clean, quar, str(tmp_path / "checkpoint")):
+        q.awaitTermination()
+    stored = spark.read.parquet(quar)
+    assert stored.count() == 100 * days
+    assert len(stored.inputFiles()) < days + spark.sparkContext.defaultParallelism
