@@ -30,6 +30,17 @@ def near_targets(points: DataFrame, point_id: str, targets: DataFrame, dims: lis
     up to ``slack`` are still included, so ties can be settled.  Rows with null, infinite or NaN
     coordinates join with nothing.
     """
+    front, held, keys = near_cells(points, point_id, targets, dims, count, cell, slack)
+    return front.join(held, keys).drop(*keys)
+
+
+def near_cells(points: DataFrame, point_id: str, targets: DataFrame, dims: list[str], count: int = 1,
+               cell: float = 250.0, slack: float = 0.01) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of ``near_targets``, each point once per cell and each target, and the columns to join them on.
+
+    In dense places the joined pairs are many times the rows of both sides.  A caller that can do with
+    totals of them joins the sides more than once rather than shuffle or keep the pairs.
+    """
     checkpoint_root(targets.sparkSession)
     keys = [f"_{d}" for d in dims]
     bounds = [f"{d}_{end}" for d in dims for end in ("lo", "hi")]
@@ -56,8 +67,7 @@ def near_targets(points: DataFrame, point_id: str, targets: DataFrame, dims: lis
         front = front.join(cells, [f"{k}_in" for k in keys])
         front = nearest_cells(front, point_id, dims, count, slack)
         front = front.drop(*[f"{k}_in" for k in keys], *bounds, "_n").withColumnsRenamed({k: f"{k}_in" for k in keys})
-    return front.join(held.withColumnsRenamed({k: f"{k}_in" for k in keys}), [f"{k}_in" for k in keys]).drop(
-        *[f"{k}_in" for k in keys])
+    return front, held.withColumnsRenamed({k: f"{k}_in" for k in keys}), [f"{k}_in" for k in keys]
 
 
 def finite(columns: list[str]) -> Column:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodready.functions.geo import EARTH_RADIUS_M, haversine_m, project_line
-from floodready.operators.nearest import near_targets
+from floodready.operators.nearest import near_cells, near_targets
 from floodready.operators.spatial import points_on_polygons
 from floodready.plans.analytics import parse_rainfall_sheet
 from floodready.sources.tables import Tables
@@ -14,6 +14,7 @@ from floodready.sources.tables import Tables
 OPEN_STATUS = ["SUBMITTED", "IN_PROGRESS"]
 SAME_DISTANCE_M = 0.001
 GAUGES_USED = 3
+NO_ID = -2 ** 63           # stands for a null id, which sorts first
 
 
 # ---------------------------------------------------------------- tickets
@@ -35,15 +36,26 @@ def nearest_drains(tickets: DataFrame, segments: DataFrame, zone: int = 43) -> D
         "segment_id", "drain_blocked", "a", "b",
         *[make(f"a.{d}", f"b.{d}").alias(f"{d}_{end}") for d in ("x", "y") for end, make in (("lo", F.least), ("hi", F.greatest))])
 
-    near = near_targets(at, "ticket", pieces, ["x", "y"], slack=10 * SAME_DISTANCE_M)
+    # Dense places give very many pairs of ticket and piece, so each pass over them adds up to a few numbers
+    # where it runs: the least distance by cell, then the lowest line so near.  Only these are shuffled.
+    cells, pieces, keys = near_cells(at, "ticket", pieces.withColumn("line", F.coalesce("segment_id", F.lit(NO_ID))),
+                                     ["x", "y"], slack=10 * SAME_DISTANCE_M)
+    least = (cells.join(pieces, keys).groupBy("ticket", "x", "y", *keys).agg(F.min(to_piece()).alias("least"))
+                  .withColumn("limit", F.min("least").over(Window.partitionBy("ticket")) + SAME_DISTANCE_M)
+                  .where(F.col("least") <= F.col("limit")))
+    lowest = (least.join(pieces, keys).where(to_piece() <= F.col("limit"))
+                   .groupBy("ticket", "x", "y").agg(F.min("line").alias("line")))
+    best = (lowest.join(pieces, "line").groupBy("ticket")
+                  .agg(F.min(F.struct("segment_id", to_piece().alias("distance_m"), "drain_blocked")).alias("best")))
+    return best.select(F.col("ticket").alias("id"), "best.*")
+
+
+def to_piece() -> Column:
+    """Distance from the point (x, y) to the straight piece from ``a`` to ``b``."""
     dx, dy = F.col("b.x") - F.col("a.x"), F.col("b.y") - F.col("a.y")
     px, py = F.col("x") - F.col("a.x"), F.col("y") - F.col("a.y")
     along = F.coalesce(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(px * dx + py * dy, dx * dx + dy * dy))), F.lit(0.0))
-    near = near.select("ticket", "segment_id", "drain_blocked", F.hypot(px - along * dx, py - along * dy).alias("distance_m"))
-    near = near.withColumn("least", F.min("distance_m").over(Window.partitionBy("ticket")))
-    best = (near.where(F.col("distance_m") <= F.col("least") + SAME_DISTANCE_M)
-                .groupBy("ticket").agg(F.min(F.struct("segment_id", "distance_m", "drain_blocked")).alias("best")))
-    return best.select(F.col("ticket").alias("id"), "best.*")
+    return F.hypot(px - along * dx, py - along * dy)
 
 
 def dispatched_tickets(reports: DataFrame, wards: DataFrame, segments: DataFrame, zone: int = 43) -> DataFrame:

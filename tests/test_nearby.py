@@ -55,6 +55,33 @@ def test_nearest_drain_equals_all_pairs(spark, lines):
         assert got[k]["distance_m"] == pytest.approx(apart[want], abs=1e-3)
 
 
+def rows_shuffled(plan):
+    """Rows that the exchanges of a plan that has run have written."""
+    kind = plan.getClass().getSimpleName()
+    inner = plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan() if kind.endswith("QueryStageExec") else None
+    written = plan.metrics().get("shuffleRecordsWritten")
+    below = [inner] if inner else [plan.children().apply(i) for i in range(plan.children().size())]
+    return (written.get().value() if written.isDefined() else 0) + sum(map(rows_shuffled, below))
+
+
+def test_dense_places_do_not_shuffle_every_pair(spark):
+    rng = random.Random(6)
+    spots = [(72.8 + rng.uniform(0, 0.001), 19.0 + rng.uniform(0, 0.001)) for _ in range(400)]
+    tickets = spark.createDataFrame([(k, {"lon": a, "lat": b}) for k, (a, b) in enumerate(spots)],
+                                    "id long, location struct<lon:double,lat:double>")
+    segments = spark.createDataFrame([(k, [{"lon": a, "lat": b}, {"lon": a + 0.002, "lat": b + 0.002}], None) for k, (a, b) in enumerate(spots)],
+                                     "id long, geometry array<struct<lon:double,lat:double>>, condition string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large for a broadcast
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+    try:
+        found = nearby.nearest_drains(tickets, segments)
+        assert len(found.collect()) == 400
+        assert rows_shuffled(found._jdf.queryExecution().executedPlan()) < 400 * 400 / 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
 def test_gauges_equal_all_pairs(spark):
     rng = random.Random(5)
     gauges = [(k, rng.uniform(68, 97), rng.uniform(8, 35), rng.uniform(50, 900)) for k in range(200)]
