@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from floodready.llm.storage import read_table, stored
 
 WINDOW = 10
-# Runs of digits, ASCII letters and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of digits, ASCII letters and all characters beyond ASCII.  The other characters are listed one by one:
+# Java finds them in a table then, while it tries ranges in turn at every character of the corpus.
+WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Windows are sent to all tasks up to this many; a larger set is joined by shuffling.
 BROADCAST_WINDOWS = 200_000

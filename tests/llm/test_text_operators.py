@@ -147,6 +147,14 @@ def test_contamination_equals_brute_force(spark, documents, texts, empty):
     assert decontamination.contamination(empty, benchmark).count() == 0
 
 
+def test_contamination_words_are_cut_by_table(spark):
+    # Java tries ranges in turn at every character, so the pattern lists single characters only.
+    assert "-" not in decontamination.WORD
+    text = "".join(f"a{chr(code)}" for code in [*range(0x300), 0x2028, 0x4E2D, 0xFFFD, 0x1F600])
+    found = spark.createDataFrame([(text,)], "text string").select(decontamination.words_of(F.col("text"))).first()[0]
+    assert found == re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)
+
+
 def test_contamination_by_shuffle_equals_broadcast(spark, documents, texts, monkeypatch):
     benchmark = spark.createDataFrame([(1, texts[9]), (2, "rain")], "item_id long, text string")
     few = {tuple(map(str, r)) for r in decontamination.contamination(documents, benchmark).collect()}
