@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodready.llm.encoding import piece_encoder, pieces, read_tokenizer
+from floodready.llm.encoding import read_tokenizer, text_encoder
 from floodready.llm.storage import read_table, shared_path
 
 FILE_SCHEMA = "part int, row long, doc_id long, n_tokens int, ids array<int>"
@@ -69,17 +70,15 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    learn = piece_encoder(definition, "ids", lambda ids: np.asarray(ids, "<i4").tobytes())
-    end = np.asarray([end_id], "<i4").tobytes()
+    encode = text_encoder(definition, "ids", lambda ids: array("i", ids).tobytes(), b"".join)
+    end = array("i", [end_id]).tobytes()
     written = 0
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             rows = batch.slice(at, 256)
-            texts = [pieces(text) for text in rows["text"].to_pylist()]
-            look_up = learn([piece for text in texts for piece in text])
-            packed = [b"".join(map(look_up, text)) + end for text in texts]
+            packed = [encode(text) + end for text in rows["text"].to_pylist()]
             lengths = np.fromiter((len(ids) // 4 for ids in packed), np.int32, len(packed))
-            ids = pa.array(np.frombuffer(b"".join(packed), "<i4"))
+            ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
             offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [rows["part"], pa.array(np.arange(written, written + rows.num_rows)), rows["doc_id"],

@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 
 from floodready.llm import (chat_format, decontamination, language_model, languages, near_duplicates, personal_data,
                             quality, source_mix, token_counts, token_files)
-from floodready.llm.encoding import piece_encoder, pieces, read_tokenizer
+from floodready.llm import encoding
+from floodready.llm.encoding import piece_encoder, pieces, read_tokenizer, text_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, extra string"
 WORDS = "river rain gauge drain ward flood level pump street water bridge canal sluice basin storm tide".split()
@@ -326,6 +327,21 @@ def test_plain_parts_have_the_ids_of_a_whole_call():
     assert [look_up(text) for text in texts] == whole
 
 
+def test_plain_texts_are_cut_once_and_keep_their_ids(monkeypatch):
+    rng, tokenizer = random.Random(4), Tokenizer.from_file(path_of("byte_bpe_50k.json"))
+    plain = [chr(code) for code in [*range(0x20, 0x7F), *range(0xA1, 0x250), *range(0x400, 0x482), *range(0x2010, 0x2028),
+                                    *range(0x2030, 0x205F), 0x20AC] if chr(code) not in "ª²³µ¹º¼½¾"]
+    often = [" ", " ", "  ", "\n", "\r\n", "\t", "'", "'s", "'ll", "n't", "rain", " Of", "7", ".", ","]
+    # Made-up texts of every plain character in changing company.
+    texts = ["".join(rng.choice(rng.choice((plain, often))) for _ in range(60)) for _ in range(3000)]
+    encode = text_encoder(read_tokenizer(path_of("byte_bpe_50k.json")), "texts", list, lambda ids: sum(ids, []))
+    for text in ["水 a", "x<|endoftext|> y", "a\u00a0 b", ""]:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(encoding, "pieces", None)
+    for text in texts:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_only_texts_that_may_be_trusted_are_joined(spark):
     documents = spark.range(20_000).selectExpr("id doc_id", "'text' text").unionByName(
         spark.createDataFrame([(None, "no id"), (7, "again")], "doc_id long, text string"))
